@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ..functions import pixels as P
+from ..session import ship_package
 
 IMAGE_FIELDS = ("height", "width", "nChannels", "data")
 
@@ -66,6 +67,7 @@ def pixel_vector(image: Column, size: int, fn: Optional[Callable[[np.ndarray], n
             out.append(fn(r) if fn else P.to_grey(r).ravel().astype(np.float32) / np.float32(255.0))
         return _float_lists(out)
 
+    ship_package()
     udf = F.arrow_udf(run, "array<float>")
     return udf(F.struct(*[image.getField(f).alias(f) for f in IMAGE_FIELDS]))
 
@@ -118,6 +120,7 @@ def recipe(image: Column, size: int, steps, clip_limit: float = 40.0, grid=(8, 8
                   pa.array(ms, pa.int32()), pa.array(ds, pa.binary())]
         return pa.StructArray.from_arrays(arrays, fields=list(out_type), mask=pa.array(mask, pa.bool_()))
 
+    ship_package()
     udf = F.arrow_udf(run, "struct<height:int, width:int, nChannels:int, mode:int, data:binary>")
     return udf(F.struct(*[image.getField(f).alias(f) for f in IMAGE_FIELDS]))
 
@@ -141,6 +144,7 @@ def augment(image: Column, params: Column) -> Column:
                   pa.field("nChannels", pa.int32()), pa.field("data", pa.binary())]
         return pa.StructArray.from_arrays(arrays, fields=fields, mask=pa.array(mask, pa.bool_()))
 
+    ship_package()
     udf = F.arrow_udf(run, "struct<height:int, width:int, nChannels:int, data:binary>")
     return udf(F.struct(*[image.getField(f).alias(f) for f in IMAGE_FIELDS]), params)
 

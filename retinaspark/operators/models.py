@@ -61,8 +61,10 @@ class GreyPixels(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable,
         return self._set(**self._input_kwargs)
 
     def _transform(self, df: DataFrame) -> DataFrame:
+        # The pixels are not needed once reduced; dropping them keeps later
+        # stages (and any cache a learner takes) free of image bytes.
         arr = pixel_vector(F.col(self.getInputCol()), self.getOrDefault(self.size))
-        return df.withColumn(self.getOutputCol(), array_to_vector(arr))
+        return df.withColumn(self.getOutputCol(), array_to_vector(arr)).drop(self.getInputCol())
 
 
 # ---------------------------------------------------------------- learners

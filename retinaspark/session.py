@@ -47,3 +47,48 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf).exists(p)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Python UDFs defined here refer to the package's modules, which executors
+    import. The package is zipped once per application into the shared folder
+    and added with ``addPyFile``.
+    """
+    import io
+    import os
+    import zipfile
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for d, _, files in os.walk(root):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(d, f)
+                    z.write(full, os.path.join("retinaspark", os.path.relpath(full, root)))
+    blob = buf.getvalue()
+    digest = hashlib.sha1(blob).hexdigest()[:12]
+    target = f"{shared_dir(spark)}/retinaspark/_package/retinaspark-{digest}.zip"
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(target)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        tmp = jvm.org.apache.hadoop.fs.Path(f"{target}.{app}.tmp")
+        out = fs.create(tmp, True)
+        out.write(bytearray(blob))
+        out.close()
+        fs.rename(tmp, p)
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(app)

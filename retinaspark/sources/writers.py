@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import ship_package
+
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
                 dynamic: bool = False) -> None:
@@ -96,5 +98,6 @@ def write_image_files(df: DataFrame, out_dir: str) -> DataFrame:
                 sizes.append(len(blob))
             yield pd.DataFrame({"path": b["path"], "out_path": outs, "n_bytes": sizes})
 
+    ship_package(df.sparkSession)
     return df.select("path", "name", "height", "width", "nChannels", "data").mapInPandas(
         write, "path string, out_path string, n_bytes bigint")
