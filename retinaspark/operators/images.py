@@ -17,6 +17,15 @@ from ..functions import pixels as P
 from ..session import ship_package
 
 IMAGE_FIELDS = ("height", "width", "nChannels", "data")
+IMAGE_STRUCT = "struct<height:int, width:int, nChannels:int, mode:int, data:binary>"
+_IMAGE_ARROW = pa.struct([("height", pa.int32()), ("width", pa.int32()), ("nChannels", pa.int32()),
+                          ("mode", pa.int32()), ("data", pa.binary())])
+
+
+def _image_structs(hs, ws, cs, ms, ds, mask) -> pa.Array:
+    arrays = [pa.array(hs, pa.int32()), pa.array(ws, pa.int32()), pa.array(cs, pa.int32()),
+              pa.array(ms, pa.int32()), pa.array(ds, pa.binary())]
+    return pa.StructArray.from_arrays(arrays, fields=list(_IMAGE_ARROW), mask=pa.array(mask, pa.bool_()))
 
 
 def _rows(image: pa.Array):
@@ -100,9 +109,6 @@ def apply_steps(a: np.ndarray, size: int, steps, clip_limit: float = 40.0, grid=
 
 def recipe(image: Column, size: int, steps, clip_limit: float = 40.0, grid=(8, 8)) -> Column:
     """Processed image struct (height, width, nChannels, mode, data) after resize and ``steps``."""
-    out_type = pa.struct([("height", pa.int32()), ("width", pa.int32()), ("nChannels", pa.int32()),
-                          ("mode", pa.int32()), ("data", pa.binary())])
-
     def run(img: pa.Array) -> pa.Array:
         hs, ws, cs, ms, ds, mask = [], [], [], [], [], []
         for ok, a in _rows(img):
@@ -116,36 +122,36 @@ def recipe(image: Column, size: int, steps, clip_limit: float = 40.0, grid=(8, 8
             hs.append(x.shape[0]); ws.append(x.shape[1]); cs.append(x.shape[2])
             ms.append({1: 0, 3: 16, 4: 24}[x.shape[2]]); ds.append(np.ascontiguousarray(x).tobytes())
             mask.append(False)
-        arrays = [pa.array(hs, pa.int32()), pa.array(ws, pa.int32()), pa.array(cs, pa.int32()),
-                  pa.array(ms, pa.int32()), pa.array(ds, pa.binary())]
-        return pa.StructArray.from_arrays(arrays, fields=list(out_type), mask=pa.array(mask, pa.bool_()))
+        return _image_structs(hs, ws, cs, ms, ds, mask)
 
     ship_package()
-    udf = F.arrow_udf(run, "struct<height:int, width:int, nChannels:int, mode:int, data:binary>")
+    udf = F.arrow_udf(run, IMAGE_STRUCT)
     return udf(F.struct(*[image.getField(f).alias(f) for f in IMAGE_FIELDS]))
 
 
 def augment(image: Column, params: Column) -> Column:
-    """Image struct warped by per-row params struct (angle, shift_y, shift_x, zoom_y, zoom_x)."""
+    """Image struct warped by per-row params struct (angle, shift_y, shift_x, zoom_y, zoom_x).
+
+    Returns the same struct shape as ``recipe`` (height, width, nChannels, mode, data).
+    """
     def run(img: pa.Array, prm: pa.Array) -> pa.Array:
         p = {n: prm.field(n).to_numpy(zero_copy_only=False) for n in
              ("angle", "shift_y", "shift_x", "zoom_y", "zoom_x")}
-        hs, ws, cs, ds, mask = [], [], [], [], []
+        hs, ws, cs, ms, ds, mask = [], [], [], [], [], []
         for i, (ok, a) in enumerate(_rows(img)):
             if not ok:
-                hs.append(None); ws.append(None); cs.append(None); ds.append(None); mask.append(True)
+                for col in (hs, ws, cs, ms, ds):
+                    col.append(None)
+                mask.append(True)
                 continue
             x = P.affine_warp(a, p["angle"][i], p["shift_y"][i], p["shift_x"][i], p["zoom_y"][i], p["zoom_x"][i])
             hs.append(x.shape[0]); ws.append(x.shape[1]); cs.append(x.shape[2])
+            ms.append({1: 0, 3: 16, 4: 24}[x.shape[2]])
             ds.append(np.ascontiguousarray(x).tobytes()); mask.append(False)
-        arrays = [pa.array(hs, pa.int32()), pa.array(ws, pa.int32()), pa.array(cs, pa.int32()),
-                  pa.array(ds, pa.binary())]
-        fields = [pa.field("height", pa.int32()), pa.field("width", pa.int32()),
-                  pa.field("nChannels", pa.int32()), pa.field("data", pa.binary())]
-        return pa.StructArray.from_arrays(arrays, fields=fields, mask=pa.array(mask, pa.bool_()))
+        return _image_structs(hs, ws, cs, ms, ds, mask)
 
     ship_package()
-    udf = F.arrow_udf(run, "struct<height:int, width:int, nChannels:int, data:binary>")
+    udf = F.arrow_udf(run, IMAGE_STRUCT)
     return udf(F.struct(*[image.getField(f).alias(f) for f in IMAGE_FIELDS]), params)
 
 
