@@ -23,7 +23,8 @@ def rank_rows(df: DataFrame, group: Sequence[str | Column], order: Sequence[str
 
     ``order`` must make rows unique within a group (add a unique column as a
     tie-breaker), so that the numbering is the same on every run and after a
-    task is retried.
+    task is retried. The rows are materialised once (``checkpoint``), so the
+    call runs a job.
     """
     group = [F.col(c) if isinstance(c, str) else c for c in group]
     order = [F.col(c) if isinstance(c, str) else c for c in order]
@@ -37,6 +38,11 @@ def rank_rows(df: DataFrame, group: Sequence[str | Column], order: Sequence[str
             .withColumn("_mid", F.monotonically_increasing_id()))
     part = part.withColumn("_task", F.shiftright("_mid", _SHIFT)).withColumn(
         "_local", F.col("_mid") - F.shiftleft(F.col("_task"), _SHIFT))
+    # The range bounds come from a sample whose seed depends on the RDD id, so
+    # two evaluations of ``part`` may split differently. It is evaluated once
+    # and kept in the shared checkpoint folder (which also survives the loss
+    # of an executor); counts and positions then come from the same rows.
+    part = part.checkpoint(eager=True)
     counts = part.groupBy("_task", *gnames).agg(F.min("_local").alias("_first"),
                                                   F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*gnames).orderBy("_task").rowsBetween(
