@@ -9,7 +9,7 @@ across batches, so a model can absorb new data without revisiting the old.
 from __future__ import annotations
 
 from pyspark import keyword_only
-from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC,
                                        LogisticRegression, MultilayerPerceptronClassifier,
                                        NaiveBayes, OneVsRest, RandomForestClassifier)
@@ -80,9 +80,72 @@ def multinomial_logistic(max_iter: int = 50, reg: float = 0.05, l1_ratio: float
                               elasticNetParam=l1_ratio, family="multinomial")
 
 
-def one_vs_rest(classifier, features: str = "vec", parallelism: int = 5) -> OneVsRest:
-    """One binary model per class; the highest raw score wins."""
-    return OneVsRest(classifier=classifier, featuresCol=features, parallelism=parallelism)
+class IndexToClass(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Pipeline stage mapping a dense class index in ``prediction`` back to its class id."""
+
+    classes = Param(Params._dummy(), "classes", "class id per index", typeConverter=TypeConverters.toListInt)
+    column = Param(Params._dummy(), "column", "prediction column", typeConverter=TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, classes=None, column: str = "prediction"):
+        super().__init__()
+        self._setDefault(column="prediction")
+        self._set(**self._input_kwargs)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        ids = F.array(*[F.lit(float(c)) for c in self.getOrDefault(self.classes)])
+        col = self.getOrDefault(self.column)
+        return df.withColumn(col, F.element_at(ids, F.col(col).cast("int") + 1))
+
+
+class ConstantClass(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Predicts the only class seen in training."""
+
+    value = Param(Params._dummy(), "value", "the class", typeConverter=TypeConverters.toFloat)
+    column = Param(Params._dummy(), "column", "prediction column", typeConverter=TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, value: float = 0.0, column: str = "prediction"):
+        super().__init__()
+        self._setDefault(column="prediction")
+        self._set(**self._input_kwargs)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(self.getOrDefault(self.column), F.lit(self.getOrDefault(self.value)))
+
+
+class PresentClassesOneVsRest(Estimator):
+    """One-vs-rest over the classes present in the training rows.
+
+    MLlib's one-vs-rest fits max(label) + 1 binary models, so a class missing
+    from the training rows yields a model trained on negatives only, which
+    some learners cannot score. Here present classes are re-indexed densely,
+    one binary model is fitted per present class (the highest raw score wins)
+    and the winning index is mapped back to its class id. The distinct labels
+    are the only rows brought to the driver.
+    """
+
+    def __init__(self, classifier, featuresCol: str = "vec", labelCol: str = "label",
+                 parallelism: int = 5):
+        super().__init__()
+        self.classifier, self.featuresCol, self.labelCol = classifier, featuresCol, labelCol
+        self.parallelism = parallelism
+
+    def _fit(self, df: DataFrame):
+        present = [int(r[0]) for r in df.select(self.labelCol).distinct().orderBy(self.labelCol).collect()]
+        if len(present) == 1:
+            return PipelineModel(stages=[ConstantClass(value=float(present[0]))])
+        idx = (F.array_position(F.array(*[F.lit(c) for c in present]), F.col(self.labelCol).cast("int"))
+               - 1).cast("double")
+        data = df.select(self.featuresCol, idx.alias("_class_index"))
+        ovr = OneVsRest(classifier=self.classifier, featuresCol=self.featuresCol,
+                        labelCol="_class_index", parallelism=self.parallelism)
+        return PipelineModel(stages=[ovr.fit(data), IndexToClass(classes=present)])
+
+
+def one_vs_rest(classifier, features: str = "vec", parallelism: int = 5) -> PresentClassesOneVsRest:
+    """One binary model per class present in training; the highest raw score wins."""
+    return PresentClassesOneVsRest(classifier, featuresCol=features, parallelism=parallelism)
 
 
 def learner(name: str, seed: int = 1, features: str = "vec"):
