@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.hashing import seeded_hash
 from ..functions.labels import NUM_CLASSES
 from ..operators import models as M
-from ..operators.images import pixel_vector
+from ..operators.images import pixel_vector, spread_for_pixels
 from ..operators.labelling import manifest_labelled
 from ..operators.metrics import accuracy_table, classification_metrics, row_cross_entropy
 from ..operators.sampling import holdout_split
@@ -202,7 +202,7 @@ def folder_classifier_train_test(spark: SparkSession, data_dir: str) -> DataFram
     The saved unit holds the pixel stage and the learner together.
     """
     bound_arrow_batches(spark, 2048)
-    imgs = _five_class_folder_images(spark, data_dir)
+    imgs = spread_for_pixels(_five_class_folder_images(spark, data_dir))
     nb = M.one_vs_rest(M.NaiveBayes(featuresCol="vec", smoothing=1.0, modelType="multinomial"))
     model = M.fit_pipeline(imgs.where(F.col("split") == "train"), M.GreyPixels(size=16), nb)
     M.save_model(model, folder_model_path(spark, data_dir))
@@ -218,7 +218,8 @@ def binary_folder_demo(spark: SparkSession, data_dir: str) -> DataFrame:
     bound_arrow_batches(spark, 2048)
     fl = read_table(spark, data_dir, "folder_labels").where(
         F.col("folder").isin("training/negative", "training/positive", "test/negative", "test/positive"))
-    imgs = class_folder_images(read_table(spark, data_dir, "fundus_images"), fl, keep_pixels=True)
+    imgs = spread_for_pixels(class_folder_images(read_table(spark, data_dir, "fundus_images"), fl,
+                                                 keep_pixels=True))
     model = M.fit_pipeline(imgs.where(F.col("split") == "train"), M.GreyPixels(size=16),
                            M.logistic(max_iter=20))
     M.save_model(model, f"{_models_dir(spark, data_dir)}/binary_logreg")
@@ -237,7 +238,8 @@ def manifest_pixel_rows(spark: SparkSession, data_dir: str, size: int = 16) -> D
     imgs = read_table(spark, data_dir, "fundus_images")
     man = read_table(spark, data_dir, "grade_manifest")
     labels = manifest_labelled(imgs, man).select("path", "image_id", "label")
-    px = imgs.where(F.col("image.height") > 0).select("path", pixel_vector(F.col("image"), size).alias("pixels"))
+    px = spread_for_pixels(imgs.where(F.col("image.height") > 0)).select(
+        "path", pixel_vector(F.col("image"), size).alias("pixels"))
     return labels.join(px, "path")
 
 
