@@ -33,18 +33,23 @@ def classification_metrics(pred: DataFrame, keys: Sequence[str] = (), label: str
 
 
 def metrics_from_confusion(conf: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """Metrics from a confusion table with columns keys, label, prediction, n."""
+    """Metrics from a confusion table with columns keys, label, prediction, n.
+
+    Each confusion cell counts once for its true class (actual, and tp on
+    the diagonal) and once for its predicted class (predicted), so per-class
+    totals come from one aggregation over the small confusion table, with no
+    join.
+    """
     keys = list(keys)
-    conf = conf.withColumn("_hit", F.when(F.col("label").cast("double") == F.col("prediction"), F.col("n"))
-                           .otherwise(F.lit(0)))
-    actual = (conf.groupBy(*keys, F.col("label").cast("double").alias("c"))
-              .agg(F.sum("n").alias("actual"), F.sum("_hit").alias("tp")))
-    predicted = conf.groupBy(*keys, F.col("prediction").alias("c")).agg(F.sum("n").alias("predicted"))
-    per_class = (actual.join(predicted, [*keys, "c"], "full")
-                 .select(*keys, "c",
-                         F.coalesce("actual", F.lit(0)).alias("actual"),
-                         F.coalesce("tp", F.lit(0)).alias("tp"),
-                         F.coalesce("predicted", F.lit(0)).alias("predicted")))
+    hit = F.when(F.col("label").cast("double") == F.col("prediction"), F.col("n")).otherwise(F.lit(0))
+    sides = F.explode(F.array(
+        F.struct(F.col("label").cast("double").alias("c"), F.col("n").alias("actual"), hit.alias("tp"),
+                 F.lit(0).cast("bigint").alias("predicted")),
+        F.struct(F.col("prediction").alias("c"), F.lit(0).cast("bigint").alias("actual"),
+                 F.lit(0).cast("bigint").alias("tp"), F.col("n").alias("predicted"))))
+    per_class = (conf.select(*keys, sides.alias("s")).select(*keys, "s.*")
+                 .groupBy(*keys, "c").agg(F.sum("actual").alias("actual"), F.sum("tp").alias("tp"),
+                                          F.sum("predicted").alias("predicted")))
     p = _safe_div(F.col("tp"), F.col("predicted"))
     r = _safe_div(F.col("tp"), F.col("actual"))
     per_class = per_class.select(*keys, "actual", "tp", p.alias("p"), r.alias("r"))

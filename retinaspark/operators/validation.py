@@ -28,9 +28,7 @@ def validate_manifest(manifest: DataFrame, images: DataFrame) -> DataFrame:
     m = m.withColumn("pre", pre)
     firsts = (m.where(F.col("pre").isNull())
               .groupBy("manifest", "key")
-              .agg(F.min(F.struct("seq", "label")).alias("f"))
-              .select("manifest", "key", F.col("f.seq").alias("first_seq"),
-                      F.col("f.label").alias("first_label")))
+              .agg(F.min("seq").alias("first_seq"), F.min_by("label", "seq").alias("first_label")))
     files = image_keys(images).select("folder", F.col("image_id").alias("key"),
                                       F.lit(True).alias("has_file"))
     joined = (m.join(firsts, ["manifest", "key"], "left")

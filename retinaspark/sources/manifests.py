@@ -74,9 +74,7 @@ def first_labels(manifest: DataFrame) -> DataFrame:
     """
     v = valid_lines(manifest)
     return (v.groupBy("manifest", "folder", "image_id")
-            .agg(F.min(F.struct("seq", "label")).alias("first"))
-            .select("manifest", "folder", "image_id",
-                    F.col("first.label").alias("label"), F.col("first.seq").alias("seq")))
+            .agg(F.min_by("label", "seq").alias("label"), F.min("seq").alias("seq")))
 
 
 def header_lines(manifest: DataFrame) -> DataFrame:

@@ -14,12 +14,15 @@ REGRESSOR = "tree_regressor"
 def scoring_events(log: DataFrame, *columns: str) -> DataFrame:
     """Each scoring event once, projected to ``columns`` (plus score_id).
 
-    Projecting before the de-duplication keeps the shuffle narrow; repeated
-    deliveries are identical, so keeping any copy is exact. The shuffle is
-    keyed by score_id, which is spread evenly even when one image dominates.
+    Repeated deliveries of an event are identical rows, so the distinct
+    projected rows are exactly the events. Projecting first keeps the shuffle
+    narrow, and a plain distinct runs as a hash aggregation with map-side
+    combining (keeping "any copy per score_id" would need a sort-based one).
+    The shuffle hashes on every projected column, score_id among them, so it
+    stays even when one image dominates the log.
     """
     cols = list(dict.fromkeys(["score_id", *columns])) if columns else log.columns
-    return log.select(*cols).dropDuplicates(["score_id"])
+    return log.select(*cols).distinct()
 
 
 def classifier_rows(events: DataFrame, splits=("train", "test")) -> DataFrame:
