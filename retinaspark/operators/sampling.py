@@ -99,9 +99,9 @@ def holdout_split(df: DataFrame, test_size: float = 0.2, seed: int = 4, id_col:
                   tie_cols: tuple[str, ...] = ("path",)) -> DataFrame:
     """Exactly ceil(test_size * n) rows, first by seeded hash, are 'test'; the rest 'train'."""
     import math
-    n = df.count()
-    n_test = math.ceil(round(test_size * n, 9))
     ranked = shuffle_rows(df, seed, id_col, tie_cols)
+    n = ranked.count()  # reads the materialised ranking, not the input again
+    n_test = math.ceil(round(test_size * n, 9))
     return (ranked.withColumn("split", F.when(F.col("position") < n_test, "test").otherwise("train"))
             .drop("position"))
 
@@ -112,11 +112,10 @@ def epoch_batches(df: DataFrame, batch_size: int = 8, epochs: int = 3, id_col: s
 
     Batches under ``batch_size`` are dropped, so each epoch has n div batch_size.
     """
-    n = df.count()
-    full = n // batch_size
     per_epoch = (df.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
                  .withColumn("_h", seeded_hash(F.col("epoch"), F.col(id_col))))
     ranked = rank_rows(per_epoch, ["epoch"], ["_h", id_col, *tie_cols], "_p")
+    full = ranked.where(F.col("epoch") == 0).count() // batch_size
     return (ranked.withColumn("batch", F.floor((F.col("_p") - 1) / batch_size).cast("bigint"))
             .where(F.col("batch") < full).drop("_h", "_p"))
 

@@ -223,10 +223,11 @@ def sampled_accuracy_estimate(spark: SparkSession, data_dir: str, fraction: floa
 
     Each event is kept or dropped by a seeded hash of its score_id, so both
     copies of a repeated delivery share the decision; sampling therefore
-    happens before de-duplication and only the sample is shuffled.
+    happens before de-duplication (copies are identical rows, so a distinct
+    removes them) and only the sample is shuffled.
     """
     log = _log(spark, data_dir).select("score_id", "model", "split", "label", "prediction")
-    sample = log.where(seeded_hash(seed, F.col("score_id")) < fraction).dropDuplicates(["score_id"])
+    sample = log.where(seeded_hash(seed, F.col("score_id")) < fraction).distinct()
     rows = sample.where((F.col("model") != REGRESSOR) & (F.col("split") == "test")
                         & F.col("label").isNotNull() & F.col("prediction").isNotNull())
     hit = (F.col("label").cast("double") == F.col("prediction")).cast("double")
