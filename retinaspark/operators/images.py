@@ -95,6 +95,24 @@ def pixel_vector(image: Column, size: int, fn: Optional[Callable[[np.ndarray], n
     return udf(F.struct(*[image.getField(f).alias(f) for f in IMAGE_FIELDS]))
 
 
+def flatten_pixels(image: Column) -> Column:
+    """An image's bytes as a row-major array<int> (interleaved channels, as stored)."""
+    def run(img: pa.Array) -> pa.Array:
+        out = []
+        for ok, a in _rows(img):
+            out.append(a.ravel().astype(np.int32) if ok else None)
+        lengths = np.array([0 if v is None else len(v) for v in out], dtype=np.int64)
+        offsets = np.zeros(len(out) + 1, dtype=np.int32)
+        np.cumsum(lengths, out=offsets[1:])
+        flat = np.concatenate([v for v in out if v is not None]) if offsets[-1] else np.zeros(0, np.int32)
+        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, type=pa.int32()),
+                                        mask=pa.array([v is None for v in out], type=pa.bool_()))
+
+    ship_package()
+    udf = F.arrow_udf(run, "array<int>")
+    return udf(F.struct(*[image.getField(f).alias(f) for f in IMAGE_FIELDS]))
+
+
 RECIPES = {
     # name: (size, steps); steps run in order on the resized image
     "color": (400, ("colour",)),

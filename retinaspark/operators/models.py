@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import NUM_CLASSES
-from .images import pixel_vector
+from .images import pixel_vector, recipe
 
 # ---------------------------------------------------------------- feature stages
 
@@ -67,6 +67,27 @@ class GreyPixels(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable,
         return df.withColumn(self.getOutputCol(), array_to_vector(arr)).drop(self.getInputCol())
 
 
+class ImageRecipe(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Pipeline stage: resize an image struct to size x size and run named steps in one Python pass.
+
+    Steps are any of 'grey', 'sharpen', 'clahe', 'colour', in order; the
+    output is an image struct (height, width, nChannels, mode, data).
+    """
+
+    size = Param(Params._dummy(), "size", "output side in pixels", typeConverter=TypeConverters.toInt)
+    steps = Param(Params._dummy(), "steps", "steps after resizing", typeConverter=TypeConverters.toListString)
+
+    @keyword_only
+    def __init__(self, inputCol: str = "image", outputCol: str = "image", size: int = 200, steps=None):
+        super().__init__()
+        self._setDefault(inputCol="image", outputCol="image", size=200, steps=[])
+        self._set(**self._input_kwargs)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        out = recipe(F.col(self.getInputCol()), self.getOrDefault(self.size), tuple(self.getOrDefault(self.steps)))
+        return df.withColumn(self.getOutputCol(), out)
+
+
 # ---------------------------------------------------------------- learners
 
 def logistic(max_iter: int = 50, reg: float = 0.05, l1_ratio: float = 0.3, features: str = "vec"):

@@ -60,6 +60,23 @@ def read_labels(manifest: DataFrame) -> DataFrame:
     return m.select("seq", "manifest", F.col("key").alias("image_id"), "label")
 
 
+def parse_labels(manifest: DataFrame, strict: bool = True) -> DataFrame:
+    """Name the two manifest columns and make the grade an integer.
+
+    ``strict`` fails the job on the first named line whose grade does not
+    read as an integer (header lines excepted); otherwise such grades are null.
+    """
+    m = manifest_lines(manifest)
+    label = F.col("label")
+    if strict:
+        bad = (F.col("label").isNull() & F.col("file_name").isNotNull()
+               & ~F.coalesce(is_header_line(F.col("file_name"), F.col("level")), F.lit(False)))
+        label = F.when(bad, F.raise_error(F.concat(F.lit("unreadable grade in "), F.col("manifest"),
+                                                   F.lit(" line "), F.col("seq").cast("string"))))\
+            .otherwise(F.col("label"))
+    return m.select("seq", "manifest", F.col("key").alias("image_id"), label.alias("label"))
+
+
 def valid_lines(manifest: DataFrame) -> DataFrame:
     """Usable lines only: seq, manifest, folder, image_id (the key), label."""
     return (manifest_lines(manifest).where("valid")

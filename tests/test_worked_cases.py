@@ -146,3 +146,41 @@ def test_metrics_agree_with_mllib_evaluator(spark):
                           ("weightedRecall", m.weighted_recall), ("f1", m.weighted_f1)):
         ev = MulticlassClassificationEvaluator(metricName=metric)
         assert abs(ev.evaluate(df) - value) < 1e-9, metric
+
+
+def test_strict_label_parsing_fails_and_lenient_gives_null(spark):
+    import pytest
+    from retinaspark.sources.manifests import parse_labels
+    man = manifest(spark, [(0, f"{D}/m.csv", "a", " 2 "), (1, f"{D}/m.csv", "image", "level"),
+                           (2, f"{D}/m.csv", "b", "2.0")])
+    assert [r.label for r in parse_labels(man, strict=False).orderBy("seq").collect()] == [2, None, None]
+    with pytest.raises(Exception):
+        parse_labels(man, strict=True).collect()
+    assert parse_labels(man.where("seq < 2"), strict=True).count() == 2
+
+
+def test_array_helpers(spark):
+    from retinaspark.functions.arrays import one_hot, scale_pixels, to_tensor
+    from retinaspark.operators.images import flatten_pixels
+    df = images(spark, [image_row(f"{D}/a.png", 1, 2, 3, 51)])
+    flat = df.select(flatten_pixels(F.col("image")).alias("p")).first().p
+    assert flat == [51] * 6
+    r = spark.range(1).select(scale_pixels(F.array(F.lit(0), F.lit(255))).alias("s"),
+                              one_hot(F.lit(3)).alias("o"),
+                              to_tensor(F.array(*[F.lit(1.0)] * 4), (2, 2, 1)).alias("t")).first()
+    assert r.s == [0.0, 1.0] and r.o == [0.0, 0.0, 0.0, 1.0, 0.0] and r.t.shape == [2, 2, 1]
+
+
+def test_recipe_stage_equals_its_steps(spark):
+    import numpy as np
+    from retinaspark.functions import pixels as P
+    from retinaspark.operators.models import ImageRecipe
+    rng = np.random.default_rng(3)
+    data = rng.integers(0, 256, 5 * 7 * 3, dtype=np.uint8)
+    df = spark.createDataFrame([("p", ("p", 5, 7, 3, 16, bytes(data)))],
+                               "path string, image struct<origin:string, height:int, width:int, "
+                               "nChannels:int, mode:int, data:binary>")
+    out = ImageRecipe(size=8, steps=["grey", "sharpen", "clahe", "colour"]).transform(df).first().image
+    a = data.reshape(5, 7, 3)
+    expected = P.to_colour(P.clahe(P.sharpen(P.to_grey(P.resize_nearest(a, 8, 8)))))
+    assert bytes(out.data) == expected.tobytes() and out.height == 8 and out.nChannels == 3
