@@ -32,14 +32,16 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
 
 
 def write_manifest(df: DataFrame, path: str, group: str = "manifest", mode: str = "overwrite") -> None:
-    """Write an output manifest (``image,level`` CSV) per ``group``, each with a single header line.
+    """Write an output manifest (``image,level`` CSV) per ``group``, one folder each.
 
-    Rows are clustered by ``group`` and sorted by ``seq``, so every group's
-    lines land in one file, in file order, under one header.
+    Rows are range-partitioned on (group, seq) and sorted, so each part file
+    holds a contiguous run of lines in file order under a single header line,
+    and a large group is written by many tasks rather than one. Read in name
+    order, the part files of a folder give the lines in file order.
     """
     out = (df.select(F.regexp_replace(F.col(group), r"[^A-Za-z0-9_.-]", "_").alias("source"),
                      "seq", F.col("image_id").alias("image"), F.col("label").alias("level"))
-           .repartition("source").sortWithinPartitions("source", "seq").drop("seq"))
+           .repartitionByRange("source", "seq").sortWithinPartitions("source", "seq").drop("seq"))
     out.write.mode(mode).partitionBy("source").option("header", True).csv(path)
 
 

@@ -68,8 +68,11 @@ def test_output_manifest_has_one_header_per_file(spark, scratch):
                                "seq bigint, manifest string, image_id string, label int")
     out = os.path.join(scratch, "man")
     write_manifest(df.repartition(6), out)
-    files = [os.path.join(dp, f) for dp, _, fs in os.walk(out) for f in fs if f.endswith(".csv")]
-    assert len(files) == 1
-    text = open(files[0]).read().splitlines()
-    assert text[0] == "image,level" and text.count("image,level") == 1 and len(text) == 31
-    assert text[1] == "k0,0"
+    files = sorted(os.path.join(dp, f) for dp, _, fs in os.walk(out) for f in fs if f.endswith(".csv"))
+    assert files
+    body = []
+    for f in files:
+        text = open(f).read().splitlines()
+        assert text[0] == "image,level" and text.count("image,level") == 1
+        body += text[1:]
+    assert body == [f"k{i},{i % 5}" for i in range(30)]
