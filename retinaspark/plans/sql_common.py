@@ -1,4 +1,4 @@
-"""Shared building blocks of the reference SQL (DuckDB dialect) that the tests compare jobs with.
+"""Shared building blocks of the SQL statements (DuckDB dialect) that state what jobs return; the tests compare both.
 
 Tables are registered as views under their own names. These fragments state
 the row-level rules in SQL: manifest line parsing, file keys, first labels

@@ -159,7 +159,9 @@ def compare_learners(spark: SparkSession, data_dir: str) -> DataFrame:
         M.save_model(model, f"{models_dir}/{name}")
         return model.transform(rows).select(F.lit(name).alias("model"), "split", "label", "prediction")
 
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    # each fit is a sequence of small jobs; running the learners side by side
+    # keeps the cluster busy between one learner's iterations
+    with ThreadPoolExecutor(max_workers=len(M.LEARNERS)) as pool:
         preds = list(pool.map(run, M.LEARNERS))
     allp = preds[0]
     for p in preds[1:]:

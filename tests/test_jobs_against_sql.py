@@ -1,4 +1,4 @@
-"""Every job whose result can be stated in SQL equals its reference SQL (DuckDB) on real and odd data."""
+"""Every job whose result can be stated in SQL equals that SQL (run by DuckDB) on real and dirty data."""
 
 import pytest
 
@@ -57,7 +57,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_equals_reference_sql(spark, folder, job, sql):
+def test_job_equals_its_sql(spark, folder, job, sql):
     d = f"{data_root()}/{folder}"
     got = as_rows(job(spark, d).collect())
     expected = as_rows(duck(d).execute(sql).fetchall())
