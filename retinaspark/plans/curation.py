@@ -186,8 +186,8 @@ def validate_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status of every manifest line; clean lines and quarantined lines are written as two tables."""
     out = validate_lines(_manifest(spark, data_dir), _images(spark, data_dir)).checkpoint(eager=True)
     base = job_dir(spark, "validate_manifest", data_dir)
-    write_table(out.where(F.col("status") == "ok"), f"{base}/clean")
-    write_table(out.where(F.col("status") != "ok"), f"{base}/quarantine")
+    write_table(out.where(F.col("status") == "ok"), f"{base}/clean", mode="overwrite")
+    write_table(out.where(F.col("status") != "ok"), f"{base}/quarantine", mode="overwrite")
     return out
 
 
@@ -380,7 +380,7 @@ def write_images(spark: SparkSession, data_dir: str) -> DataFrame:
     out = imgs.select("path", "image_id", "split", "label", "image.height", "image.width",
                       "image.nChannels", "image.mode", "image.data")
     target = f"{job_dir(spark, 'write_images', data_dir)}/images"
-    write_table(out, target, partition_by=["split", "label"])
+    write_table(out, target, partition_by=["split", "label"], mode="overwrite")
     return spark.read.parquet(target).select("path", "image_id", "split", "label", "height", "width",
                                              "nChannels", "mode", "data")
 
@@ -408,13 +408,14 @@ def extract_class_subset(spark: SparkSession, data_dir: str) -> DataFrame:
            .select("seq", "manifest", "image_id", "label", F.coalesce("found", F.lit(False)).alias("found"))
            ).checkpoint(eager=True)
     base = job_dir(spark, "extract_class_subset", data_dir)
-    write_manifest(out, f"{base}/manifest")
-    write_table(out.where(~F.col("found")), f"{base}/missing")
+    write_manifest(out, f"{base}/manifest", mode="overwrite")
+    write_table(out.where(~F.col("found")), f"{base}/missing", mode="overwrite")
     wanted = (out.where("found").join(folders, "manifest")
               .select("folder", "image_id", "label").distinct())
     files = imgs.select("path", F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("folder"),
                         file_key(F.col("path")).alias("image_id"), "image")
-    copy_images(files.join(wanted, ["folder", "image_id"]).select("path", "label", "image"), f"{base}/images")
+    copy_images(files.join(wanted, ["folder", "image_id"]).select("path", "label", "image"), f"{base}/images",
+                mode="overwrite")
     return out
 
 
@@ -434,8 +435,9 @@ def resume_class_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
                                read_table(spark, data_dir, "class_quotas")).checkpoint(eager=True)
     base = job_dir(spark, "resume_class_extraction", data_dir)
     write_table(batch.withColumn("_m", F.col("manifest")), f"{base}/batches",
-                partition_by=["_m", "label", "batch_id"], dynamic=True)
-    write_table(S.new_cursors(batch), f"{base}/cursor_updates", partition_by=["batch_id"], dynamic=True)
+                partition_by=["_m", "label", "batch_id"], dynamic=True, mode="overwrite")
+    write_table(S.new_cursors(batch).withColumn("_m", F.col("manifest")), f"{base}/cursor_updates",
+                partition_by=["_m", "label", "batch_id"], dynamic=True, mode="overwrite")
     return batch
 
 

@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from ..session import ship_package
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite",
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists",
                 dynamic: bool = False) -> None:
-    """Write Parquet; ``dynamic`` replaces only the partitions present in ``df``."""
+    """Write Parquet. An existing table is replaced only with ``mode='overwrite'``;
+    ``dynamic`` then replaces only the partitions present in ``df``."""
     w = df.write.mode(mode)
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
@@ -31,7 +32,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
     w.parquet(path)
 
 
-def write_manifest(df: DataFrame, path: str, group: str = "manifest", mode: str = "overwrite") -> None:
+def write_manifest(df: DataFrame, path: str, group: str = "manifest", mode: str = "errorifexists") -> None:
     """Write an output manifest (``image,level`` CSV) per ``group``, one folder each.
 
     Rows are range-partitioned on (group, seq) and sorted, so each part file
@@ -45,9 +46,10 @@ def write_manifest(df: DataFrame, path: str, group: str = "manifest", mode: str
     out.write.mode(mode).partitionBy("source").option("header", True).csv(path)
 
 
-def copy_images(images: DataFrame, path: str, partition_by: Sequence[str] = ("label",)) -> None:
+def copy_images(images: DataFrame, path: str, partition_by: Sequence[str] = ("label",),
+                mode: str = "errorifexists") -> None:
     """Copy image rows byte for byte into a table with one folder per ``partition_by`` value."""
-    images.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    images.write.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
 def _png_chunk(tag: bytes, body: bytes) -> bytes:
