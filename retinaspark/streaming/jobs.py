@@ -42,7 +42,9 @@ def stream_windowed_accuracy(spark: SparkSession, data_dir: str, lateness: str =
     Rows whose ingest_time is more than ``lateness`` after event_time are left
     out. The event-time watermark trails by the same delay, so a day's window
     stops changing (and its state is dropped) once the stream is a day past it.
-    The table keeps the latest value of every window.
+    Two tables are kept: ``final_windows`` receives each window once, when it
+    can no longer change; ``windows`` holds the latest value of every window,
+    including the days still open, and is what the job returns.
     """
     base = job_dir(spark, "stream_windowed_accuracy", data_dir)
     src = table_stream(spark, data_dir, "scoring_log")
@@ -55,6 +57,9 @@ def stream_windowed_accuracy(spark: SparkSession, data_dir: str, lateness: str =
              .groupBy("model", F.window("event_time", "1 day").alias("w"))
              .agg(F.count(F.lit(1)).alias("n"), F.sum(hit).alias("correct")))
     out = daily.select("model", F.col("w.start").alias("window_start"), "n", "correct")
+    # final windows: appended exactly once, when the watermark has passed them
+    append_files(out, f"{base}/final_windows", f"{base}/checkpoint_final")
+    # current windows: every change, keyed by (model, window_start)
     upsert_stream(out, f"{base}/windows", f"{base}/checkpoint")
     cur = read_current(spark, f"{base}/windows", ["model", "window_start"],
                        "model string, window_start timestamp, n bigint, correct bigint, batch_id int")

@@ -62,3 +62,16 @@ def test_image_scoring_stream_over_many_batches(spark, scratch):
     assert all(r.prediction in (0.0, 1.0, 2.0, 3.0, 4.0) for r in first)
     again = streams.stream_score_new_images(spark, d).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, first))
+
+
+def test_final_windows_are_written_once_and_agree(spark, scratch):
+    src = f"{data_root()}/sf0.01"
+    d = f"{scratch}/data"
+    _arriving(src, d, "scoring_log", "ingest_time", 6)
+    current = {(r.model, r.window_start): (r.n, r.correct) for r in streams.stream_windowed_accuracy(spark, d).collect()}
+    from retinaspark.session import job_dir
+    final = spark.read.parquet(f"{job_dir(spark, 'stream_windowed_accuracy', d)}/final_windows").collect()
+    keys = [(r.model, r.window_start) for r in final]
+    assert final and len(keys) == len(set(keys))
+    for r in final:
+        assert current[(r.model, r.window_start)] == (r.n, r.correct)
