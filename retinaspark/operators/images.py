@@ -196,3 +196,82 @@ def conv_vector(image: Column, size: int = 200, seed: int = 0, filters: int = 32
         return P.conv_front(g, weights)
 
     return pixel_vector(image, size, front)
+
+
+# ---------------------------------------------------------------- DataFrame-level transforms
+# Each replaces the ``image`` column of an image table (path, image) in one
+# Python pass; chain steps through ``apply_recipe`` rather than calling these
+# one after another, so that a recipe costs a single pass.
+
+def apply_recipe(df, size: int, steps, image: str = "image", clip_limit: float = 40.0, grid=(8, 8)):
+    """Resize ``image`` to size x size and run ``steps`` ('grey', 'sharpen', 'clahe', 'colour')."""
+    return df.withColumn(image, recipe(F.col(image), size, tuple(steps), clip_limit, grid))
+
+
+def resize(df, width: int, height: int, image: str = "image"):
+    """Nearest-neighbour resize, aspect ratio ignored (square sizes; use ``apply_recipe`` to add steps)."""
+    if width != height:
+        raise ValueError("resize takes square sizes")
+    return apply_recipe(df, width, (), image)
+
+
+def to_grey(df, size: int, image: str = "image"):
+    """Resize and convert to one 8-bit luma channel."""
+    return apply_recipe(df, size, ("grey",), image)
+
+
+def to_colour(df, size: int, image: str = "image"):
+    """Resize and make three channels (grey repeated, alpha dropped)."""
+    return apply_recipe(df, size, ("colour",), image)
+
+
+def sharpen(df, size: int, image: str = "image"):
+    """Resize, grey, 3x3 sharpen."""
+    return apply_recipe(df, size, ("grey", "sharpen"), image)
+
+
+def clahe(df, size: int, clip_limit: float = 40.0, grid=(8, 8), image: str = "image"):
+    """Resize, grey, contrast-limited adaptive histogram equalisation."""
+    return apply_recipe(df, size, ("grey", "clahe"), image, clip_limit, grid)
+
+
+def prep_color(df, image: str = "image"):
+    """400x400, three channels."""
+    return apply_recipe(df, *RECIPES["color"], image=image)
+
+
+def prep_gray(df, image: str = "image"):
+    """400x400, grey, three equal channels."""
+    return apply_recipe(df, *RECIPES["gray"], image=image)
+
+
+def prep_sharp(df, image: str = "image"):
+    """200x200, grey, sharpen, three equal channels."""
+    return apply_recipe(df, *RECIPES["sharp"], image=image)
+
+
+def prep_equalized(df, image: str = "image"):
+    """200x200, grey, sharpen, CLAHE, three equal channels."""
+    return apply_recipe(df, *RECIPES["equalized"], image=image)
+
+
+def augment_copies(df, copies: int, key: str = "image_id", image: str = "image", rotation: float = 15.0,
+                   shift: float = 0.1, zoom: float = 0.1, seed: int = 0):
+    """``copies`` randomly warped copies of every row (column ``copy`` from 1), plus nothing else.
+
+    Parameters come from seeded hashes of (key, copy): rotation within
+    +-``rotation`` degrees, shift within +-``shift`` of the size and zoom
+    within 1 +- ``zoom`` per axis. Apply to training rows only, after splitting.
+    """
+    from ..functions.hashing import seeded_hash
+
+    tag = F.concat(F.col(key).cast("string"), F.lit("#"), F.col("copy").cast("string"))
+
+    def u(i):
+        return seeded_hash(seed * 16 + i, tag) * 2 - 1
+
+    params = F.struct((u(1) * rotation).alias("angle"), (u(2) * shift).alias("shift_y"),
+                      (u(3) * shift).alias("shift_x"), (1 + u(4) * zoom).alias("zoom_y"),
+                      (1 + u(5) * zoom).alias("zoom_x"))
+    out = df.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+    return out.withColumn(image, augment(F.col(image), params))

@@ -7,10 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.hashing import seeded_hash
 from ..functions.paths import file_key, parent_folder
 from ..operators.featurizers import deep_features as embed
-from ..operators.images import augment, pixel_vector, recipe, spread_for_pixels
+from ..operators.images import augment_copies, pixel_vector, recipe, spread_for_pixels
 from ..operators.sampling import holdout_split, next_class_batch
 from ..session import read_table
 from .training import bound_arrow_batches, fit_mlp_report
@@ -34,19 +33,6 @@ def deep_features(spark: SparkSession, data_dir: str, model_path: str | None = N
     return imgs.select("path", embed(F.col("image"), model_path or sample_network_path()).alias("features"))
 
 
-def augmentation_params(key, copy, rotation: float = 15.0, shift: float = 0.1, zoom: float = 0.1,
-                        seed: int = 0):
-    """Per-copy random warp parameters from seeded hashes of (key, copy): rotation, shifts, zooms."""
-    tag = F.concat(key, F.lit("#"), copy.cast("string"))
-
-    def u(i):
-        return seeded_hash(seed * 16 + i, tag) * 2 - 1
-
-    return F.struct((u(1) * rotation).alias("angle"), (u(2) * shift).alias("shift_y"),
-                    (u(3) * shift).alias("shift_x"), (1 + u(4) * zoom).alias("zoom_y"),
-                    (1 + u(5) * zoom).alias("zoom_x"))
-
-
 def curate_and_train_network(spark: SparkSession, data_dir: str, copies: int = 2, size: int = 16) -> DataFrame:
     """Resume extraction, label and hold out the chosen images, augment training images, train, evaluate.
 
@@ -68,8 +54,7 @@ def curate_and_train_network(spark: SparkSession, data_dir: str, copies: int = 2
     labelled = small.join(chosen, ["folder", "image_id"]).drop("folder")
     split = holdout_split(labelled, 0.2, seed=4).checkpoint(eager=True)
     train = split.where(F.col("split") == "train")
-    copies_df = (train.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
-                 .withColumn("small", augment(F.col("small"), augmentation_params(F.col("image_id"), F.col("copy")))))
+    copies_df = augment_copies(train, copies, key="image_id", image="small")
     rows = (split.select("path", "image_id", "label", "split", "small")
             .unionByName(copies_df.select("path", "image_id", "label", "split", "small"))
             .select("path", "image_id", "label", "split", pixel_vector(F.col("small"), size).alias("pixels")))

@@ -184,3 +184,22 @@ def test_recipe_stage_equals_its_steps(spark):
     a = data.reshape(5, 7, 3)
     expected = P.to_colour(P.clahe(P.sharpen(P.to_grey(P.resize_nearest(a, 8, 8)))))
     assert bytes(out.data) == expected.tobytes() and out.height == 8 and out.nChannels == 3
+
+
+def test_dataframe_image_transforms(spark):
+    import numpy as np
+    from retinaspark.functions import pixels as P
+    from retinaspark.operators import images as I
+    rng = np.random.default_rng(5)
+    data = rng.integers(0, 256, 6 * 4 * 3, dtype=np.uint8)
+    df = spark.createDataFrame([("p", "k", ("p", 6, 4, 3, 16, bytes(data)))],
+                               "path string, image_id string, image struct<origin:string, height:int, "
+                               "width:int, nChannels:int, mode:int, data:binary>")
+    a = data.reshape(6, 4, 3)
+    g = I.to_grey(df, 5).first().image
+    assert bytes(g.data) == P.to_grey(P.resize_nearest(a, 5, 5)).tobytes() and g.nChannels == 1
+    aug = I.augment_copies(df, 3, rotation=0.0, shift=0.0, zoom=0.0).collect()
+    assert [r.copy for r in aug] == [1, 2, 3]
+    assert all(bytes(r.image.data) == bytes(data) for r in aug)  # zero ranges change nothing
+    warped = I.augment_copies(df, 2, seed=1).collect()
+    assert bytes(warped[0].image.data) != bytes(warped[1].image.data)
