@@ -509,3 +509,62 @@ r AS (SELECT e.epoch, l.*, ROW_NUMBER() OVER (PARTITION BY e.epoch
       FROM labelled l, e)
 SELECT epoch, CAST(p // 8 AS BIGINT) AS batch, path, image_id, label FROM r WHERE p // 8 < n // 8
 """
+
+
+# ---------------------------------------------------------------- curation monitoring
+
+def extraction_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per manifest and class: usable lines, lines already taken by the latest cursor, pending lines,
+    the quota, and how many lines the next batch will take.
+
+    The cursor is the (manifest, class) row with the highest batch_id; a pair
+    without one has taken nothing. A quota of 0 takes none, a negative quota
+    takes every pending line.
+    """
+    lines = valid_lines(_manifest(spark, data_dir))
+    cursor = (read_table(spark, data_dir, "extract_cursor").groupBy("manifest", "label")
+              .agg(F.max("batch_id").alias("batch_id"), F.max_by("last_seq", "batch_id").alias("last_seq"))
+              .select("manifest", F.col("label").cast("int").alias("label"), "batch_id", "last_seq"))
+    quotas = F.broadcast(read_table(spark, data_dir, "class_quotas")
+                         .select(F.col("label").cast("int").alias("label"), "quota"))
+    per = (lines.join(cursor, ["manifest", "label"], "left")
+           .groupBy("manifest", "label")
+           .agg(F.count(F.lit(1)).alias("lines"),
+                F.count(F.when(F.col("seq") <= F.col("last_seq"), 1)).alias("taken"),
+                F.coalesce(F.max("batch_id"), F.lit(0)).cast("bigint").alias("batches")))
+    out = per.join(quotas, "label", "left").withColumn("pending", F.col("lines") - F.col("taken"))
+    nxt = (F.when(F.col("quota").isNull() | (F.col("quota") == 0), F.lit(0))
+           .when(F.col("quota") < 0, F.col("pending"))
+           .otherwise(F.least(F.col("quota").cast("bigint"), F.col("pending"))))
+    return out.select("manifest", "label", "lines", "taken", "pending", "batches",
+                      F.col("quota").cast("int").alias("quota"), nxt.cast("bigint").alias("next_batch"))
+
+
+EXTRACTION_PROGRESS_SQL = with_ctes(LINES_CTE) + r"""
+, cur AS (SELECT manifest, label, MAX(batch_id) AS b, arg_max(last_seq, batch_id) AS ls
+          FROM extract_cursor GROUP BY manifest, label),
+per AS (SELECT v.manifest, v.label, COUNT(*) AS lines,
+               COUNT(*) FILTER (WHERE v.seq <= c.ls) AS taken, CAST(COALESCE(MAX(c.b), 0) AS BIGINT) AS batches
+        FROM valid v LEFT JOIN cur c ON v.manifest = c.manifest AND v.label = c.label
+        GROUP BY v.manifest, v.label)
+SELECT p.manifest, p.label, p.lines, p.taken, p.lines - p.taken AS pending, p.batches, q.quota,
+       CAST(CASE WHEN q.quota IS NULL OR q.quota = 0 THEN 0 WHEN q.quota < 0 THEN p.lines - p.taken
+                 ELSE LEAST(q.quota, p.lines - p.taken) END AS BIGINT) AS next_batch
+FROM per p LEFT JOIN class_quotas q ON p.label = q.label
+"""
+
+
+def manifest_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys graded more than one way by the usable lines of one manifest: lines, grades (sorted), first grade."""
+    lines = valid_lines(_manifest(spark, data_dir))
+    g = lines.groupBy("manifest", "image_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.array_sort(F.collect_set("label")).alias("grades"),
+        F.min_by("label", "seq").alias("first_label"))
+    return g.where(F.size("grades") > 1)
+
+
+MANIFEST_CONFLICTS_SQL = with_ctes(LINES_CTE) + r"""
+SELECT manifest, key AS image_id, COUNT(*) AS lines, list_sort(list_distinct(list(label))) AS grades,
+       arg_min(label, seq) AS first_label
+FROM valid GROUP BY manifest, key HAVING COUNT(DISTINCT label) > 1
+"""

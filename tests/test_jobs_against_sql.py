@@ -46,6 +46,8 @@ CASES = [
     (curation.holdout_split, curation.HOLDOUT_SPLIT_SQL),
     (curation.shuffle_rows, curation.SHUFFLE_ROWS_SQL),
     (curation.epoch_batches, curation.EPOCH_BATCHES_SQL),
+    (curation.extraction_progress, curation.EXTRACTION_PROGRESS_SQL),
+    (curation.manifest_conflicts, curation.MANIFEST_CONFLICTS_SQL),
     (features.materialize_features, features.MATERIALIZE_FEATURES_SQL),
     (features.latest_features, features.LATEST_FEATURES_SQL),
     (training.fit_naive_bayes, training.FIT_NAIVE_BAYES_SQL),
