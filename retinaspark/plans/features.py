@@ -59,3 +59,41 @@ LATEST_FEATURES_SQL = r"""
 SELECT image_id, featurizer, arg_max_null(features, computed_at) AS features, MAX(computed_at) AS computed_at
 FROM image_features GROUP BY image_id, featurizer
 """
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per featurizer, UTC day of computed_at and vector width: rows, and mean and population spread
+    of every vector position, to catch a featurizer that changed between runs.
+
+    Repeated rows count once; null vectors and vectors holding NaN are left
+    out. Positions are aggregated map-side, so only (featurizer, day, width,
+    position) partial sums cross the network.
+    """
+    from ..sources.scores import event_day
+
+    rows = (read_table(spark, data_dir, "image_features")
+            .select("image_id", "featurizer", "computed_at", "features").distinct()
+            .where(F.col("features").isNotNull() & ~F.exists("features", lambda x: F.isnan(x) | x.isNull()))
+            .select("featurizer", event_day("computed_at").alias("day"),
+                    F.size("features").alias("width"), F.posexplode("features").alias("pos", "x")))
+    per_pos = rows.groupBy("featurizer", "day", "width", "pos").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("x").alias("mean"), F.stddev_pop("x").alias("std"))
+    return (per_pos.groupBy("featurizer", "day", "width")
+            .agg(F.max("n").alias("n"),
+                 F.array_sort(F.collect_list(F.struct("pos", "mean", "std"))).alias("p"))
+            .select("featurizer", "day", F.col("width").cast("int").alias("width"), "n",
+                    F.transform("p", lambda s: s["mean"]).alias("mean"),
+                    F.transform("p", lambda s: s["std"]).alias("std")))
+
+
+FEATURE_DRIFT_SQL = r"""
+WITH r AS (SELECT DISTINCT image_id, featurizer, computed_at, features FROM image_features
+           WHERE features IS NOT NULL
+             AND NOT list_bool_or(list_transform(features, lambda x: isnan(x) OR x IS NULL))),
+e AS (SELECT featurizer, CAST(computed_at AT TIME ZONE 'UTC' AS DATE) AS day, CAST(len(features) AS INTEGER) AS width,
+             generate_subscripts(features, 1) AS pos, unnest(features) AS x FROM r),
+p AS (SELECT featurizer, day, width, pos, COUNT(*) AS n, AVG(x) AS mean, STDDEV_POP(x) AS std
+      FROM e GROUP BY ALL)
+SELECT featurizer, day, width, MAX(n) AS n, list(mean ORDER BY pos) AS mean, list(std ORDER BY pos) AS std
+FROM p GROUP BY featurizer, day, width
+"""

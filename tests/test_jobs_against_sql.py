@@ -50,6 +50,7 @@ CASES = [
     (curation.manifest_conflicts, curation.MANIFEST_CONFLICTS_SQL),
     (features.materialize_features, features.MATERIALIZE_FEATURES_SQL),
     (features.latest_features, features.LATEST_FEATURES_SQL),
+    (features.feature_drift, features.FEATURE_DRIFT_SQL),
     (training.fit_naive_bayes, training.FIT_NAIVE_BAYES_SQL),
     (streams.stream_dedup_scores, streams.STREAM_DEDUP_SCORES_SQL),
     (streams.stream_windowed_accuracy, streams.STREAM_WINDOWED_ACCURACY_SQL),
