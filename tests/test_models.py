@@ -96,3 +96,16 @@ def test_stream_dedup_restart_neither_loses_nor_repeats(spark):
     first = streams.stream_dedup_scores(spark, d).count()
     again = streams.stream_dedup_scores(spark, d)
     assert again.count() == first == again.select("score_id").distinct().count()
+
+
+def test_feature_merge_in_batches_equals_one_merge(spark, scratch):
+    from retinaspark.sources.features import latest_features, merge_latest
+    rows = spark.read.parquet(f"{data_root()}/odd/image_features.parquet")
+    target = f"{scratch}/current"
+    parts = rows.randomSplit([0.3, 0.3, 0.4], seed=3)
+    for p in parts[::-1]:
+        merge_latest(spark, target, p, buckets=8)
+    merge_latest(spark, target, rows, buckets=8)  # merging everything again changes nothing
+    got = sorted((r.image_id, r.featurizer, r.computed_at) for r in spark.read.parquet(target).collect())
+    exp = sorted((r.image_id, r.featurizer, r.computed_at) for r in latest_features(rows).collect())
+    assert got == exp
