@@ -37,8 +37,10 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     The input path is part of the name so that runs over different inputs
     never share models, stream checkpoints or outputs.
     """
+    from . import STORAGE_LAYOUT
+
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/retinaspark/{job}/{tag}"
+    return f"{shared_dir(spark)}/retinaspark/layout-{STORAGE_LAYOUT}/{job}/{tag}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

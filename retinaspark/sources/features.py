@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import path_exists
+from .keyed import read_keyed, upsert_latest
 
 FEATURE_WIDTH = 32
 DEFAULT_FEATURIZER = "pooled_cnn_v1"
@@ -43,36 +43,12 @@ def current_vectors(rows: DataFrame, featurizer: str = DEFAULT_FEATURIZER,
 
 
 def merge_latest(spark: SparkSession, target: str, incoming: DataFrame, buckets: int = 64) -> DataFrame:
-    """Upsert feature rows into the table at ``target``, the latest run winning.
+    """Upsert feature rows into the keyed table at ``target``, the latest run winning.
 
-    The target is partitioned by featurizer and a hash bucket of the image id.
-    Only the (featurizer, bucket) partitions that incoming rows touch are read
-    back, merged and replaced (dynamic partition overwrite), so a merge costs
-    in proportion to what arrives, not to the size of the table. The merged
-    rows are checkpointed before the partitions they came from are replaced.
-    Merging the same rows again, in any order or in batches, changes nothing.
-    The touched (featurizer, bucket) pairs, at most featurizers x ``buckets``,
-    are the only rows brought to the driver.
+    Keyed by (image_id, featurizer); only the hash buckets the incoming rows
+    touch are read and replaced (see ``keyed.upsert_latest``). Merging the
+    same rows again, in any order or in batches, changes nothing.
     """
     cols = ["image_id", "featurizer", "features", "computed_at"]
-    bucket = F.pmod(F.xxhash64("image_id"), F.lit(buckets)).cast("int")
-    new = incoming.select(*cols).withColumn("bucket", bucket)
-    merged, dynamic = new, True
-    if path_exists(spark, target):
-        old = spark.read.parquet(target)
-        if "bucket" not in old.columns:
-            # a table in the unbucketed layout is merged whole and rewritten once
-            merged, dynamic = old.select(*cols).withColumn("bucket", bucket).unionByName(new), False
-        else:
-            touched = [(r.featurizer, r.bucket) for r in new.select("featurizer", "bucket").distinct().collect()]
-            cond = F.lit(False)
-            for fz, b in touched:
-                cond = cond | ((F.col("featurizer") == fz) & (F.col("bucket") == b))
-            merged = old.where(cond).select(*cols, "bucket").unionByName(new)
-    result = (latest_features(merged.drop("bucket")).withColumn("bucket", bucket)
-              .checkpoint(eager=True))
-    w = result.write.mode("overwrite")
-    if dynamic:
-        w = w.option("partitionOverwriteMode", "dynamic")
-    w.partitionBy("featurizer", "bucket").parquet(target)
-    return spark.read.parquet(target).select(*cols)
+    upsert_latest(spark, target, incoming.select(*cols), ["image_id", "featurizer"], "computed_at", buckets)
+    return read_keyed(spark, target).select(*cols)

@@ -60,9 +60,8 @@ def stream_windowed_accuracy(spark: SparkSession, data_dir: str, lateness: str =
     # final windows: appended exactly once, when the watermark has passed them
     append_files(out, f"{base}/final_windows", f"{base}/checkpoint_final")
     # current windows: every change, keyed by (model, window_start)
-    upsert_stream(out, f"{base}/windows", f"{base}/checkpoint")
-    cur = read_current(spark, f"{base}/windows", ["model", "window_start"],
-                       "model string, window_start timestamp, n bigint, correct bigint, batch_id int")
+    upsert_stream(out, f"{base}/windows", f"{base}/checkpoint", keys=["model", "window_start"])
+    cur = read_current(spark, f"{base}/windows", "model string, window_start timestamp, n bigint, correct bigint")
     return cur.select("model", "window_start", "n", "correct",
                       (F.col("correct") / F.col("n")).alias("accuracy"))
 
@@ -85,9 +84,8 @@ def stream_label_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     firsts = (typed.where("valid").groupBy("manifest", "image_id")
               .agg(F.min(F.struct("seq", "label")).alias("f"))
               .select("manifest", "image_id", F.col("f.label").alias("label"), F.col("f.seq").alias("seq")))
-    upsert_stream(firsts, f"{base}/labels", f"{base}/checkpoint_labels")
-    cur = read_current(spark, f"{base}/labels", ["manifest", "image_id"],
-                       "manifest string, image_id string, label int, seq bigint, batch_id int")
+    upsert_stream(firsts, f"{base}/labels", f"{base}/checkpoint_labels", keys=["manifest", "image_id"])
+    cur = read_current(spark, f"{base}/labels", "manifest string, image_id string, label int, seq bigint")
     return cur.select("manifest", "image_id", "label", "seq")
 
 
@@ -113,9 +111,9 @@ def stream_score_new_images(spark: SparkSession, data_dir: str) -> DataFrame:
         return model.transform(batch.select("path", "image")).select(
             "path", file_key(F.col("path")).alias("image_id"), "prediction")
 
-    upsert_stream(src, f"{base}/predictions", f"{base}/checkpoint", output_mode="append", transform=score)
-    cur = read_current(spark, f"{base}/predictions", ["path"],
-                       "path string, image_id string, prediction double, batch_id int")
+    upsert_stream(src, f"{base}/predictions", f"{base}/checkpoint", keys=["path"], output_mode="append",
+                  transform=score)
+    cur = read_current(spark, f"{base}/predictions", "path string, image_id string, prediction double")
     return cur.select("path", "image_id", "prediction")
 
 
