@@ -26,7 +26,8 @@ def upsert_latest(spark: SparkSession, target: str, incoming: DataFrame, keys: S
     The table is partitioned by a hash bucket of the key. Only the buckets
     that incoming rows touch are read back, merged and replaced (dynamic
     partition overwrite), so an upsert costs in proportion to what arrives.
-    The merged rows are checkpointed before their partitions are replaced.
+    When old partitions are read back, the merged rows are checkpointed before
+    those partitions are replaced.
     Applying the same rows again changes nothing, so a replayed micro-batch
     is harmless. The touched bucket numbers (at most ``buckets``) are the only
     rows brought to the driver.
@@ -34,8 +35,9 @@ def upsert_latest(spark: SparkSession, target: str, incoming: DataFrame, keys: S
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
     cols = [c for c in incoming.columns if c != BUCKET]
     new = incoming.select(*cols).withColumn(BUCKET, bucket)
-    merged, dynamic = new, True
+    merged, dynamic, reread = new, True, False
     if path_exists(spark, target):
+        reread = True
         old = spark.read.parquet(target)
         if BUCKET not in old.columns:
             # a table written without buckets is merged whole and rewritten once
@@ -43,7 +45,10 @@ def upsert_latest(spark: SparkSession, target: str, incoming: DataFrame, keys: S
         else:
             touched = [r[0] for r in new.select(BUCKET).distinct().collect()]
             merged = old.where(F.col(BUCKET).isin(touched)).select(*cols, BUCKET).unionByName(new)
-    result = latest_per_key(merged.drop(BUCKET), keys, order).withColumn(BUCKET, bucket).checkpoint(eager=True)
+    result = latest_per_key(merged.drop(BUCKET), keys, order).withColumn(BUCKET, bucket)
+    if reread:
+        # the partitions being replaced are also being read: materialise first
+        result = result.checkpoint(eager=True)
     w = result.write.mode("overwrite")
     if dynamic:
         w = w.option("partitionOverwriteMode", "dynamic")
