@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import seeded_hash
-from ..functions.labels import NUM_CLASSES
 from ..operators import models as M
 from ..operators.images import pixel_vector, spread_for_pixels
 from ..operators.labelling import manifest_labelled
