@@ -568,3 +568,4 @@ SELECT manifest, key AS image_id, COUNT(*) AS lines, list_sort(list_distinct(lis
        arg_min(label, seq) AS first_label
 FROM valid GROUP BY manifest, key HAVING COUNT(DISTINCT label) > 1
 """
+

@@ -237,3 +237,33 @@ def sampled_accuracy_estimate(spark: SparkSession, data_dir: str, fraction: floa
     est = rows.groupBy("model").agg(F.count(F.lit(1)).alias("sampled"), F.avg(hit).alias("estimate"))
     return (models.join(est, "model", "left")
             .select("model", F.coalesce("sampled", F.lit(0)).cast("bigint").alias("sampled"), "estimate"))
+
+
+def delivery_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model and UTC day of event_time: events by delivery delay (ingest_time - event_time).
+
+    Columns: n, under_1h, from_1h (1 to 24 hours), from_24h (24 to 72 hours),
+    from_72h, max_delay_hours. The profile sizes the lateness that streaming
+    jobs must accept.
+    """
+    ev = scoring_events(_log(spark, data_dir), "model", "event_time", "ingest_time")
+    hours = (F.unix_micros("ingest_time") - F.unix_micros("event_time")) / F.lit(3_600_000_000.0)
+    rows = ev.select("model", event_day().alias("day"), hours.alias("h"))
+    return rows.groupBy("model", "day").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count(F.when(F.col("h") < 1, 1)).alias("under_1h"),
+        F.count(F.when((F.col("h") >= 1) & (F.col("h") < 24), 1)).alias("from_1h"),
+        F.count(F.when((F.col("h") >= 24) & (F.col("h") < 72), 1)).alias("from_24h"),
+        F.count(F.when(F.col("h") >= 72, 1)).alias("from_72h"),
+        F.max("h").alias("max_delay_hours"))
+
+
+DELIVERY_DELAY_PROFILE_SQL = """
+WITH ev AS (SELECT DISTINCT ON (score_id) * FROM scoring_log),
+r AS (SELECT model, CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day,
+             (epoch_us(ingest_time) - epoch_us(event_time)) / 3600000000.0 AS h FROM ev)
+SELECT model, day, COUNT(*) AS n, COUNT(*) FILTER (WHERE h < 1) AS under_1h,
+       COUNT(*) FILTER (WHERE h >= 1 AND h < 24) AS from_1h, COUNT(*) FILTER (WHERE h >= 24 AND h < 72) AS from_24h,
+       COUNT(*) FILTER (WHERE h >= 72) AS from_72h, MAX(h) AS max_delay_hours
+FROM r GROUP BY model, day
+"""

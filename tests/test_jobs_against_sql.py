@@ -48,6 +48,7 @@ CASES = [
     (curation.epoch_batches, curation.EPOCH_BATCHES_SQL),
     (curation.extraction_progress, curation.EXTRACTION_PROGRESS_SQL),
     (curation.manifest_conflicts, curation.MANIFEST_CONFLICTS_SQL),
+    (score_reports.delivery_delay_profile, score_reports.DELIVERY_DELAY_PROFILE_SQL),
     (features.materialize_features, features.MATERIALIZE_FEATURES_SQL),
     (features.latest_features, features.LATEST_FEATURES_SQL),
     (features.feature_drift, features.FEATURE_DRIFT_SQL),

@@ -203,3 +203,23 @@ def test_dataframe_image_transforms(spark):
     assert all(bytes(r.image.data) == bytes(data) for r in aug)  # zero ranges change nothing
     warped = I.augment_copies(df, 2, seed=1).collect()
     assert bytes(warped[0].image.data) != bytes(warped[1].image.data)
+
+
+def test_manifest_conflicts_and_extraction_progress(spark, scratch):
+    import os
+    from retinaspark.plans import curation
+    d = os.path.join(scratch, "tables")
+    os.makedirs(d)
+    m = f"{D}/m.csv"
+    manifest(spark, [(0, m, "a", "1"), (1, m, "a", "2"), (2, m, "a", "1"), (3, m, "b", "0"),
+                     (4, m, "b", "0"), (5, m, "c", "x"), (6, m, "c", "3")]).write.parquet(f"{d}/grade_manifest.parquet")
+    spark.createDataFrame([(0, 1), (1, -1), (2, 0), (3, 5)], "label int, quota int").write.parquet(
+        f"{d}/class_quotas.parquet")
+    spark.createDataFrame([(m, 1, 1, 0, "a")], "manifest string, label int, batch_id bigint, last_seq bigint, "
+                          "last_image_id string").write.parquet(f"{d}/extract_cursor.parquet")
+    conflicts = curation.manifest_conflicts(spark, d).collect()
+    assert [(r.image_id, r.lines, r.grades, r.first_label) for r in conflicts] == [("a", 3, [1, 2], 1)]
+    prog = {r.label: r for r in curation.extraction_progress(spark, d).collect()}
+    assert (prog[1].lines, prog[1].taken, prog[1].pending, prog[1].next_batch) == (2, 1, 1, 1)
+    assert (prog[0].lines, prog[0].taken, prog[0].next_batch) == (2, 0, 1)
+    assert prog[2].next_batch == 0 and prog[3].next_batch == 1
