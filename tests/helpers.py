@@ -1,4 +1,7 @@
-"""Builders of small image listings and manifests for tests."""
+"""Builders of small image listings and manifests for tests.
+
+Paths, ids, pixels and grades built here are made up for the tests.
+"""
 
 import numpy as np
 

@@ -26,6 +26,7 @@ def test_image_folder_decodes_colour_grey_and_keeps_invalid(spark, scratch):
     _png(os.path.join(d, "c.png"), np.full((2, 3, 3), (10, 20, 30), np.uint8))
     _png(os.path.join(d, "g x.png"), np.full((2, 2), 7, np.uint8))
     _png(os.path.join(d, "noext"), np.full((1, 1, 3), 5, np.uint8))
+    # a non-image file among the images, made up for the test
     with open(os.path.join(d, "labels.csv"), "w") as f:
         f.write("image,level\nc,1\n")
     df = read_image_folder(spark, d)
@@ -51,6 +52,7 @@ def test_png_writer_round_trips_through_image_source(spark, scratch):
 
 def test_manifest_csv_keeps_file_order_and_parses_leniently(spark, scratch):
     p = os.path.join(scratch, "m.csv")
+    # made-up manifest lines, with a repeated header and unreadable grades on purpose
     lines = ["image,level"] + [f"{i}_left,{i % 5}" for i in range(200)] + ["image,level", "x , 2 ", "y,2.0"]
     with open(p, "w") as f:
         f.write("\n".join(lines) + "\n")

@@ -15,7 +15,10 @@ TABLES = ["fundus_images", "grade_manifest", "folder_labels", "class_quotas", "e
 
 
 def _arriving(src: str, dst: str, table: str, order: str, parts: int) -> None:
-    """Copy ``src`` into ``dst`` with ``table`` split into ``parts`` files in ``order``, oldest first."""
+    """Copy ``src`` into ``dst`` with ``table`` split into ``parts`` files in ``order``, oldest first.
+
+    The file times are set by the test to stage an arrival order.
+    """
     os.makedirs(dst, exist_ok=True)
     for t in TABLES:
         if t != table:
