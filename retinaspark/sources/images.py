@@ -30,6 +30,27 @@ def read_image_folder(spark: SparkSession, path: str, drop_invalid: bool = False
     return df.select(plain.alias("path"), "image")
 
 
+def list_image_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """List the files under ``path`` without decoding or reading them: path, image_id, length.
+
+    Uses the ``binaryFile`` source with the content column pruned, so only
+    file metadata is read; use it to plan work over large folders.
+    """
+    r = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    if glob:
+        r = r.option("pathGlobFilter", glob)
+    df = r.load(path).select("path", "length", "modificationTime")
+    return df.select("path", file_key(F.col("path")).alias("image_id"), "length", "modificationTime")
+
+
+def read_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """Files under ``path`` with their raw bytes: path, image_id, content."""
+    r = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    if glob:
+        r = r.option("pathGlobFilter", glob)
+    return r.load(path).select("path", file_key(F.col("path")).alias("image_id"), "content")
+
+
 def is_valid(image: str = "image") -> Column:
     """A decodable image: positive height."""
     return F.col(f"{image}.height") > 0

@@ -105,3 +105,32 @@ def write_image_files(df: DataFrame, out_dir: str) -> DataFrame:
     ship_package(df.sparkSession)
     return df.select("path", "name", "height", "width", "nChannels", "data").mapInPandas(
         write, "path string, out_path string, n_bytes bigint")
+
+
+def copy_files(df: DataFrame, out_dir: str, group: str = "label") -> DataFrame:
+    """Copy raw files byte for byte to ``out_dir``/<group value>/<base name>; return (path, out_path, n_bytes).
+
+    ``df`` needs path, content (e.g. from ``images.read_files``) and ``group``.
+    Executors write to a temporary name and rename, so a retried task
+    replaces rather than duplicates. ``out_dir`` must be mounted on every
+    executor.
+    """
+    root = _local_path(out_dir)
+
+    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            outs, sizes = [], []
+            for p, content, g in zip(b["path"], b["content"], b[group]):
+                target_dir = os.path.join(root, str(g))
+                os.makedirs(target_dir, exist_ok=True)
+                target = os.path.join(target_dir, os.path.basename(_local_path(p)))
+                tmp = f"{target}.tmp-{os.getpid()}"
+                with open(tmp, "wb") as fh:
+                    fh.write(bytes(content))
+                os.replace(tmp, target)
+                outs.append("file:" + target)
+                sizes.append(len(content))
+            yield pd.DataFrame({"path": b["path"], "out_path": outs, "n_bytes": sizes})
+
+    ship_package(df.sparkSession)
+    return df.select("path", "content", group).mapInPandas(write, "path string, out_path string, n_bytes bigint")

@@ -78,3 +78,22 @@ def test_output_manifest_has_one_header_per_file(spark, scratch):
         assert text[0] == "image,level" and text.count("image,level") == 1
         body += text[1:]
     assert body == [f"k{i},{i % 5}" for i in range(30)]
+
+
+def test_listing_and_byte_copy_of_selected_files(spark, scratch):
+    from retinaspark.sources.images import list_image_files, read_files
+    from retinaspark.sources.writers import copy_files
+    d = os.path.join(scratch, "in")
+    os.makedirs(d)
+    blobs = {"10_left.jpeg": b"\xff\xd8made-up", "11_right.png": b"\x89PNGmade-up", "12_left": b"raw"}
+    for name, blob in blobs.items():
+        with open(os.path.join(d, name), "wb") as f:
+            f.write(blob)
+    listing = {r.image_id: r.length for r in list_image_files(spark, d).collect()}
+    assert listing == {name.split(".")[0]: len(blob) for name, blob in blobs.items()}
+    chosen = read_files(spark, d).where(F.col("image_id") != "12_left").withColumn("label", F.lit(2))
+    out = os.path.join(scratch, "out")
+    copied = copy_files(chosen, out).collect()
+    assert len(copied) == 2
+    for name in ("10_left.jpeg", "11_right.png"):
+        assert open(os.path.join(out, "2", name), "rb").read() == blobs[name]
