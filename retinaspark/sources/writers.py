@@ -68,7 +68,14 @@ def encode_png(data: bytes, height: int, width: int, channels: int) -> bytes:
             + _png_chunk(b"IDAT", zlib.compress(raw.tobytes(), 6)) + _png_chunk(b"IEND", b""))
 
 
+def is_mounted_path(path: str) -> bool:
+    """True for a plain or ``file:`` path, which executors can write with ordinary file calls."""
+    return path.startswith("file:") or "://" not in path
+
+
 def _local_path(path: str) -> str:
+    if not is_mounted_path(path):
+        raise ValueError(f"per-image files need a file system mounted on every executor; got {path}")
     for prefix in ("file://", "file:"):
         if path.startswith(prefix):
             return path[len(prefix):]

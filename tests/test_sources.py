@@ -97,3 +97,13 @@ def test_listing_and_byte_copy_of_selected_files(spark, scratch):
     assert len(copied) == 2
     for name in ("10_left.jpeg", "11_right.png"):
         assert open(os.path.join(out, "2", name), "rb").read() == blobs[name]
+
+
+def test_loose_file_writers_refuse_unmounted_storage(spark):
+    import pytest
+    from retinaspark.sources.writers import is_mounted_path, write_image_files
+    assert is_mounted_path("file:/x") and is_mounted_path("/x") and not is_mounted_path("hdfs://nn/x")
+    df = spark.createDataFrame([("file:/a/x.jpeg", "x", 1, 1, 1, b"\x00")],
+                               "path string, name string, height int, width int, nChannels int, data binary")
+    with pytest.raises(ValueError):
+        write_image_files(df, "hdfs://namenode/out")
