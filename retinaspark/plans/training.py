@@ -22,7 +22,8 @@ from ..operators.metrics import accuracy_table, classification_metrics, row_cros
 from ..operators.sampling import holdout_split
 from ..session import job_dir, path_exists, read_table
 from ..sources.features import FEATURE_WIDTH
-from ..sources.images import class_folder_images
+from ..sources.images import class_folder_images, valid_images
+from ..sources.manifests import first_labels
 from .features import feature_table, joined_feature_rows
 from .sql_common import IMAGES_CTE, LABELLED_CTE, LINES_CTE, seeded_hash_sql, with_ctes
 
@@ -233,15 +234,15 @@ def binary_folder_demo(spark: SparkSession, data_dir: str) -> DataFrame:
 def manifest_pixel_rows(spark: SparkSession, data_dir: str, size: int = 16) -> DataFrame:
     """Manifest-labelled images as grey size x size vectors: path, image_id, label, pixels.
 
-    Pixels are reduced where they are read; the label join then moves only
-    small vectors.
+    Pixels are reduced where they are read, and the reduced rows meet the
+    first-line labels in a single join on (folder, id): one scan of the image
+    table, and only small vectors cross the network.
     """
     imgs = read_table(spark, data_dir, "fundus_images")
-    man = read_table(spark, data_dir, "grade_manifest")
-    labels = manifest_labelled(imgs, man).select("path", "image_id", "label")
-    px = spread_for_pixels(imgs.where(F.col("image.height") > 0)).select(
-        "path", pixel_vector(F.col("image"), size).alias("pixels"))
-    return labels.join(px, "path")
+    labels = first_labels(read_table(spark, data_dir, "grade_manifest")).select("folder", "image_id", "label")
+    px = spread_for_pixels(valid_images(imgs)).select(
+        "path", "folder", "image_id", pixel_vector(F.col("image"), size).alias("pixels"))
+    return px.join(labels, ["folder", "image_id"]).select("path", "image_id", "label", "pixels")
 
 
 def fit_mlp_report(rows: DataFrame, model_name: str = "mlp_pixels") -> DataFrame:
