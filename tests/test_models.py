@@ -109,3 +109,28 @@ def test_feature_merge_in_batches_equals_one_merge(spark, scratch):
     got = sorted((r.image_id, r.featurizer, r.computed_at) for r in spark.read.parquet(target).collect())
     exp = sorted((r.image_id, r.featurizer, r.computed_at) for r in latest_features(rows).collect())
     assert got == exp
+
+
+def test_learner_jobs_clear_their_floors(spark):
+    d = _sf()
+    mlp = {r.split: r for r in training.fit_neural_classifier(spark, d).collect()}
+    assert mlp["test"].n >= 50 and mlp["test"].accuracy >= 0.8
+    folds = training.cross_validated_accuracy(spark, d).collect()
+    assert len(folds) == 5 and all(r.accuracy >= 0.8 for r in folds if r.n >= 50)
+    assert abs(folds[0].mean_accuracy - np.mean([r.accuracy for r in folds])) < 1e-12
+    tree = {r.split: r for r in training.fit_tree_regressor(spark, d).collect()}
+    assert tree["test"].n >= 50 and tree["test"].rmse <= 1.0 and tree["test"].accuracy >= 0.7
+    demo = {r.split: r for r in training.binary_folder_demo(spark, d).collect()}
+    assert demo["test"].accuracy >= 0.8
+
+
+def test_compare_learners_floors_and_saved_models(spark):
+    d = _sf()
+    rows = training.compare_learners(spark, d).collect()
+    assert {r.model for r in rows} == set(M.LEARNERS)
+    for r in rows:
+        assert abs(r.weighted_recall - r.accuracy) < 1e-12
+        if r.split == "test" and r.n >= 50:
+            assert r.accuracy >= (0.7 if r.model == "ovr_tree" else 0.8), r.model
+    for name in M.LEARNERS:
+        assert M.load_model(f"{training._models_dir(spark, d)}/{name}") is not None
