@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import seeded_hash
 from ..sources.manifests import valid_lines
+from .joins import small_side
 from .ranking import rank_rows
 
 
@@ -30,11 +31,11 @@ def class_quota(manifest: DataFrame, quotas: DataFrame) -> DataFrame:
 
     quota 0 takes none, a negative quota takes all, a short class gives what
     it has; repeated lines each use quota. Columns: seq, manifest, label,
-    image_id, rank. ``quotas`` is the small per-class table and is broadcast.
+    image_id, rank. ``quotas`` is the small per-class table, broadcast after a size check.
     """
     lines = valid_lines(manifest)
     ranked = rank_rows(lines, ["manifest", "label"], ["seq"], "rank")
-    q = F.broadcast(quotas.select(F.col("label").cast("int").alias("label"), "quota"))
+    q = small_side(quotas.select(F.col("label").cast("int").alias("label"), "quota"))
     taken = ranked.join(q, "label").where((F.col("quota") < 0) | (F.col("rank") <= F.col("quota")))
     return taken.select("seq", "manifest", "label", "image_id", "rank")
 
@@ -62,7 +63,7 @@ def next_class_batch(manifest: DataFrame, cursor: DataFrame, quotas: DataFrame)
     pending = (lines.where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
                .withColumn("batch_id", F.coalesce(F.col("cur_batch"), F.lit(0)).cast("bigint") + 1))
     ranked = rank_rows(pending, ["manifest", "label"], ["seq"], "rank")
-    q = F.broadcast(quotas.select(F.col("label").cast("int").alias("label"), "quota"))
+    q = small_side(quotas.select(F.col("label").cast("int").alias("label"), "quota"))
     taken = ranked.join(q, "label").where((F.col("quota") < 0) | (F.col("rank") <= F.col("quota")))
     return taken.select("seq", "manifest", "label", "batch_id", "image_id")
 

@@ -103,8 +103,8 @@ def class_folder_images(images: DataFrame, folder_labels: DataFrame,
 
     The last two folder names of the path (``train/tr3``) are looked up in the
     folder-to-label map; other files give no row, and a file copied into two
-    class folders gives one row per copy. The map is a small, fixed table, so
-    it is broadcast and the image side never shuffles.
+    class folders gives one row per copy. The map is a small table; it is
+    broadcast once its size is checked, so the image side never shuffles.
     """
     cols = ["path", file_key(F.col("path")).alias("image_id"),
             class_folder(F.col("path")).alias("folder")]
@@ -112,4 +112,6 @@ def class_folder_images(images: DataFrame, folder_labels: DataFrame,
         cols.append("image")
     imgs = images.where(is_valid()).select(*cols)
     fl = folder_labels.select("folder", F.col("label").cast("int").alias("label"), "split")
-    return imgs.join(F.broadcast(fl), "folder").drop("folder")
+    from ..operators.joins import small_side
+
+    return imgs.join(small_side(fl), "folder").drop("folder")
