@@ -28,6 +28,16 @@ def _image_structs(hs, ws, cs, ms, ds, mask) -> pa.Array:
     return pa.StructArray.from_arrays(arrays, fields=list(_IMAGE_ARROW), mask=pa.array(mask, pa.bool_()))
 
 
+def bound_arrow_batches(spark, rows: int) -> None:
+    """Cap rows per Arrow batch (a session setting) so batches of large pixel rows fit in a Python worker.
+
+    Only ever lowers the setting, never raises it.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(key, "10000")) > rows:
+        spark.conf.set(key, str(rows))
+
+
 def spread_for_pixels(df, key: str = "path"):
     """Spread rows over all cores before per-image Python work, when the scan gives too few splits.
 

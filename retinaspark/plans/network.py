@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from ..functions.paths import file_key, parent_folder
 from ..operators.featurizers import deep_features as embed
-from ..operators.images import augment_copies, pixel_vector, recipe, spread_for_pixels
+from ..operators.images import augment_copies, bound_arrow_batches, pixel_vector, recipe, spread_for_pixels
 from ..operators.sampling import holdout_split, next_class_batch
 from ..session import read_table
-from .training import bound_arrow_batches, fit_mlp_report
+from .training import fit_mlp_report
 
 
 def sample_network_path() -> str:

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import seeded_hash
 from ..operators import models as M
-from ..operators.images import pixel_vector, spread_for_pixels
-from ..operators.labelling import manifest_labelled
+from ..operators.images import bound_arrow_batches, pixel_vector, spread_for_pixels
 from ..operators.metrics import accuracy_table, classification_metrics, row_cross_entropy
 from ..operators.sampling import holdout_split
 from ..session import job_dir, path_exists, read_table
@@ -31,7 +30,7 @@ TRAIN_SHARE = 0.6
 
 
 def _models_dir(spark, data_dir):
-    return f"{job_dir(spark, 'models', data_dir)}"
+    return job_dir(spark, "models", data_dir)
 
 
 def _train_test(df: DataFrame, seed: int = 0) -> DataFrame:
@@ -39,13 +38,6 @@ def _train_test(df: DataFrame, seed: int = 0) -> DataFrame:
                          .otherwise("test"))
 
 
-def bound_arrow_batches(spark: SparkSession, rows: int) -> None:
-    """Cap rows per Arrow batch so batches of large pixel vectors fit in a Python worker."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if int(spark.conf.get(key, "10000")) > rows:
-        spark.conf.set(key, str(rows))
-
-
 # ---------------------------------------------------------------- naive Bayes as statistics
 
 def fit_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
