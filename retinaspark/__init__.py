@@ -18,4 +18,4 @@ __version__ = "0.2.0"
 #: Version of the on-disk layout of job folders (models, keyed tables, stream
 #: checkpoints); job folders are namespaced by it so a layout change never
 #: resumes from state written in another layout.
-STORAGE_LAYOUT = "2"
+STORAGE_LAYOUT = "3"
