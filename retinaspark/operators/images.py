@@ -197,9 +197,17 @@ def augment(image: Column, params: Column) -> Column:
     return udf(F.struct(*[image.getField(f).alias(f) for f in IMAGE_FIELDS]), params)
 
 
-def conv_vector(image: Column, size: int = 200, seed: int = 0, filters: int = 32) -> Column:
-    """The convolutional front half on the grey size x size image scaled to [0, 1]."""
-    weights = P.conv_weights(seed, filters, 1)
+def conv_vector(image: Column, size: int = 200, seed: int = 0, filters: int = 32, weights=None) -> Column:
+    """The convolutional front half on the grey size x size image scaled to [0, 1].
+
+    ``weights`` is (w1, b1, w2, b2) with w1 of shape (3, 3, 1, filters) and w2
+    of shape (3, 3, filters, filters), e.g. taken from a trained network;
+    without it, seeded He-normal weights are used.
+    """
+    if weights is None:
+        weights = P.conv_weights(seed, filters, 1)
+    else:
+        weights = tuple(np.asarray(w, dtype=np.float32) for w in weights)
 
     def front(r: np.ndarray) -> np.ndarray:
         g = P.to_grey(r).astype(np.float32)[..., None] / np.float32(255.0)

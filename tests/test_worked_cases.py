@@ -223,3 +223,19 @@ def test_manifest_conflicts_and_extraction_progress(spark, scratch):
     assert (prog[1].lines, prog[1].taken, prog[1].pending, prog[1].next_batch) == (2, 1, 1, 1)
     assert (prog[0].lines, prog[0].taken, prog[0].next_batch) == (2, 0, 1)
     assert prog[2].next_batch == 0 and prog[3].next_batch == 1
+
+
+def test_conv_vector_with_supplied_weights(spark):
+    import numpy as np
+    from retinaspark.functions import pixels as P
+    from retinaspark.operators.images import conv_vector
+    rng = np.random.default_rng(2)
+    data = rng.integers(0, 256, 8 * 8, dtype=np.uint8)
+    df = spark.createDataFrame([("p", ("p", 8, 8, 1, 0, bytes(data)))],
+                               "path string, image struct<origin:string, height:int, width:int, "
+                               "nChannels:int, mode:int, data:binary>")
+    w = (rng.normal(size=(3, 3, 1, 4)), np.zeros(4), rng.normal(size=(3, 3, 4, 4)), np.zeros(4))
+    got = np.array(df.select(conv_vector(F.col("image"), 8, weights=w).alias("f")).first().f, np.float32)
+    x = data.reshape(8, 8, 1).astype(np.float32) / np.float32(255)
+    expected = P.conv_front(x, tuple(np.asarray(a, np.float32) for a in w))
+    assert got.shape == (2 * 2 * 4,) and np.allclose(got, expected, atol=1e-5)
