@@ -54,3 +54,42 @@ def test_epoch_batches_are_full_and_reshuffled(spark):
     e0 = [r.image_id for r in b.where("epoch = 0").orderBy("batch", "image_id").collect()]
     e1 = [r.image_id for r in b.where("epoch = 1").orderBy("batch", "image_id").collect()]
     assert e0 != e1
+
+
+def test_rank_rows_with_null_groups(spark):
+    df = spark.createDataFrame([(None, 3), (None, 1), ("a", 2), ("a", 1), (None, 2)], "g string, o int")
+    got = [(r.g, r.o, r.r) for r in rank_rows(df, ["g"], ["o"], "r", num_partitions=3).collect()]
+    assert sorted(got, key=repr) == sorted([(None, 1, 1), (None, 2, 2), (None, 3, 3), ("a", 1, 1), ("a", 2, 2)],
+                                           key=repr)
+
+
+def _python_level(s):
+    # the rule in plain Python: trimmed, optional sign, digits only, fits an int
+    if s is None:
+        return None
+    t = s.strip(" \t\n\r\f\v")
+    body = t[1:] if t[:1] in "+-" else t
+    if not body or not body.isascii() or not body.isdigit():
+        return None
+    v = int(t)
+    return v if -2 ** 31 <= v < 2 ** 31 else None
+
+
+def test_grade_parsing_matches_the_rule(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from retinaspark.functions.labels import parse_level
+
+    words = st.sampled_from(["level", "2.0", "07", " 3 ", "-1", "+4", "99999999999", ""])
+    texts = st.lists(st.one_of(st.none(), words, st.text("0123456789+-. xX\t", max_size=6)),
+                     min_size=1, max_size=40)
+
+    @settings(max_examples=15, deadline=None)
+    @given(texts)
+    def check(values):
+        df = spark.createDataFrame([(v,) for v in values], "l string")
+        got = [r[0] for r in df.select(parse_level(F.col("l"))).collect()]
+        assert got == [_python_level(v) for v in values]
+
+    check()
