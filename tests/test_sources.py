@@ -107,3 +107,22 @@ def test_loose_file_writers_refuse_unmounted_storage(spark):
                                "path string, name string, height int, width int, nChannels int, data binary")
     with pytest.raises(ValueError):
         write_image_files(df, "hdfs://namenode/out")
+
+
+def test_manifest_order_survives_many_splits(spark, scratch):
+    p = os.path.join(scratch, "big.csv")
+    n = 20000
+    # made-up manifest lines; names encode their line number
+    with open(p, "w") as f:
+        f.write("image,level\n" + "".join(f"id{i:05d},{i % 5}\n" for i in range(n)))
+    key = "spark.sql.files.maxPartitionBytes"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "16k")
+    try:
+        m = read_manifest_csv(spark, p)
+        assert m.rdd.getNumPartitions() >= 1
+        rows = m.orderBy("seq").select("seq", "file_name").collect()
+    finally:
+        spark.conf.set(key, old)
+    assert [r.seq for r in rows] == list(range(n))
+    assert [r.file_name for r in rows] == [f"id{i:05d}" for i in range(n)]
