@@ -71,7 +71,8 @@ def test_final_windows_are_written_once_and_agree(spark, scratch):
     src = f"{data_root()}/sf0.01"
     d = f"{scratch}/data"
     _arriving(src, d, "scoring_log", "ingest_time", 6)
-    current = {(r.model, r.window_start): (r.n, r.correct) for r in streams.stream_windowed_accuracy(spark, d).collect()}
+    current = {(r.model, r.window_start): (r.n, r.correct)
+               for r in streams.stream_windowed_accuracy(spark, d).collect()}
     from retinaspark.session import job_dir
     final = spark.read.parquet(f"{job_dir(spark, 'stream_windowed_accuracy', d)}/final_windows").collect()
     keys = [(r.model, r.window_start) for r in final]
