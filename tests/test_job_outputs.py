@@ -74,3 +74,26 @@ def test_image_table_is_partitioned_and_rerun_replaces(spark):
     assert any(n.startswith("split=") for n in os.listdir(base))
     split_dir = [n for n in os.listdir(base) if n.startswith("split=")][0]
     assert any(n.startswith("label=") for n in os.listdir(os.path.join(base, split_dir)))
+
+
+def test_saved_units_and_listings(spark):
+    from retinaspark.operators import models as M
+    from retinaspark.plans import preprocessing, training
+
+    d = _d()
+    training.train_ovr_from_manifest(spark, d)
+    unit = M.load_model(f"{job_dir(spark, 'models', d)}/ovr_logreg")
+    assert isinstance(unit.stages[0], M.StoredVectors) and len(unit.stages) == 2
+
+    demo = {r.split: r for r in training.binary_folder_demo(spark, d).collect()}
+    listed = spark.read.parquet(f"{job_dir(spark, 'binary_folder_demo', d)}/test_predictions")
+    assert listed.count() == demo["test"].n and listed.columns == ["path", "prediction"]
+
+    table = preprocessing.preprocess_sharp_folder(spark, d)
+    files = spark.read.parquet(f"{job_dir(spark, 'preprocess_sharp', d)}/files_written").collect()
+    assert len(files) == table.count()
+    assert all(os.path.exists(f.out_path.replace("file:", "")) and f.out_path.endswith(".png") for f in files)
+
+    training.update_naive_bayes(spark, d)
+    state = spark.read.parquet(f"{job_dir(spark, 'update_naive_bayes', d)}/state_after_batch_1")
+    assert sorted(r.label for r in state.collect()) == [0, 1, 2, 3, 4]
