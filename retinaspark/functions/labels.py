@@ -32,8 +32,8 @@ def line_key(file_name: Column) -> Column:
 
 
 def is_valid_line(file_name: Column, label: Column) -> Column:
-    """A usable line: a file name and a grade within 0-4."""
-    return file_name.isNotNull() & label.between(MIN_LEVEL, MAX_LEVEL)
+    """A usable line: a file name and a grade within 0-4. Never null, so its negation selects the rest."""
+    return file_name.isNotNull() & F.coalesce(label.between(MIN_LEVEL, MAX_LEVEL), F.lit(False))
 
 
 def is_header_line(file_name: Column, level: Column) -> Column:

@@ -53,6 +53,12 @@ def test_label_stream_over_many_batches(spark, scratch):
     got = as_rows(streams.stream_label_upsert(spark, d).collect())
     assert got == as_rows(duck(src).execute(streams.STREAM_LABEL_UPSERT_SQL).fetchall())
     assert as_rows(streams.stream_label_upsert(spark, d).collect()) == got
+    from retinaspark.plans.sql_common import LINES_CTE, with_ctes
+    from retinaspark.session import job_dir
+    invalid = {r[0] for r in duck(src).execute(with_ctes(LINES_CTE) + "SELECT seq FROM lines EXCEPT SELECT seq FROM valid")
+               .fetchall()}
+    quarantine = spark.read.parquet(f"{job_dir(spark, 'stream_label_upsert', d)}/quarantine").collect()
+    assert sorted(r.seq for r in quarantine) == sorted(invalid)
 
 
 def test_image_scoring_stream_over_many_batches(spark, scratch):
