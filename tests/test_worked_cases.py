@@ -239,3 +239,13 @@ def test_conv_vector_with_supplied_weights(spark):
     x = data.reshape(8, 8, 1).astype(np.float32) / np.float32(255)
     expected = P.conv_front(x, tuple(np.asarray(a, np.float32) for a in w))
     assert got.shape == (2 * 2 * 4,) and np.allclose(got, expected, atol=1e-5)
+
+
+def test_zip_labels_pairs_by_position_and_drops_extras(spark):
+    imgs = images(spark, [image_row(f"{D}/c.jpeg"), image_row(f"{D}/a.jpeg"), image_row(f"{D}/b.png"),
+                          image_row(f"{D}/bad.jpeg", h=-1)])
+    man = manifest(spark, [(5, f"{D}/m.csv", "x", "3"), (2, f"{D}/m.csv", "y", "bad"),
+                           (1, f"{D}/m.csv", "z", "1")])
+    got = [(r.position, r.path.rsplit("/", 1)[1], r.seq, r.label)
+           for r in L.zip_labels(imgs, man).orderBy("position").collect()]
+    assert got == [(1, "a.jpeg", 1, 1), (2, "b.png", 5, 3)]
