@@ -249,3 +249,20 @@ def test_zip_labels_pairs_by_position_and_drops_extras(spark):
     got = [(r.position, r.path.rsplit("/", 1)[1], r.seq, r.label)
            for r in L.zip_labels(imgs, man).orderBy("position").collect()]
     assert got == [(1, "a.jpeg", 1, 1), (2, "b.png", 5, 3)]
+
+
+def test_split_leakage_same_and_different_pixels(spark, scratch):
+    import os
+    from retinaspark.plans import curation
+    d = os.path.join(scratch, "tables")
+    os.makedirs(d)
+    root = "file:/x/set_a"
+    images(spark, [image_row(f"{root}/train/l0/1_left.jpeg", fill=9), image_row(f"{root}/test/tl0/1_left.jpeg", fill=9),
+                   image_row(f"{root}/train/l1/2_left.jpeg", fill=9), image_row(f"{root}/test/tl1/2_left.png", fill=8),
+                   image_row(f"{root}/train/l0/3_left.jpeg")]).write.parquet(f"{d}/fundus_images.parquet")
+    spark.createDataFrame([("train/l0", 0, "train"), ("train/l1", 1, "train"), ("test/tl0", 0, "test"),
+                           ("test/tl1", 1, "test")], "folder string, label int, split string").write.parquet(
+        f"{d}/folder_labels.parquet")
+    got = sorted((r.collection, r.image_id, r.train_paths, r.test_paths, r.same_pixels)
+                 for r in curation.split_leakage_check(spark, d).collect())
+    assert got == [(root, "1_left", 1, 1, True), (root, "2_left", 1, 1, False)]
