@@ -266,3 +266,16 @@ def test_split_leakage_same_and_different_pixels(spark, scratch):
     got = sorted((r.collection, r.image_id, r.train_paths, r.test_paths, r.same_pixels)
                  for r in curation.split_leakage_check(spark, d).collect())
     assert got == [(root, "1_left", 1, 1, True), (root, "2_left", 1, 1, False)]
+
+
+def test_invalid_image_reasons(spark, scratch):
+    import os
+    from retinaspark.plans import curation
+    d = os.path.join(scratch, "tables")
+    os.makedirs(d)
+    short = image_row(f"{D}/short.jpeg")
+    short = (short[0], short[1][:5] + (short[1][5][:-1],))  # pixel bytes cut short on purpose
+    images(spark, [image_row(f"{D}/ok.jpeg"), image_row(f"{D}/m.CSV", h=-1), image_row(f"{D}/broken.jpeg", h=-1),
+                   short]).write.parquet(f"{d}/fundus_images.parquet")
+    got = sorted((r.image_id, r.reason) for r in curation.invalid_image_report(spark, d).collect())
+    assert got == [("broken", "undecodable"), ("m", "manifest"), ("short", "bad_size")]
