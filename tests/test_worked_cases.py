@@ -279,3 +279,13 @@ def test_invalid_image_reasons(spark, scratch):
                    short]).write.parquet(f"{d}/fundus_images.parquet")
     got = sorted((r.image_id, r.reason) for r in curation.invalid_image_report(spark, d).collect())
     assert got == [("broken", "undecodable"), ("m", "manifest"), ("short", "bad_size")]
+
+
+def test_class_folders_match_exactly_and_copies_count_twice(spark):
+    from retinaspark.sources.images import class_folder_images
+    imgs = images(spark, [image_row("file:/x/s/train/l0/1_left.jpeg"), image_row("file:/x/s/Train/l0/2_left.jpeg"),
+                          image_row("file:/x/s/test/tl0/1_left.jpeg"), image_row("file:/x/s/train/l0/bad.jpeg", h=-1)])
+    fl = spark.createDataFrame([("train/l0", 0, "train"), ("test/tl0", 0, "test")],
+                               "folder string, label int, split string")
+    got = sorted((r.image_id, r.split) for r in class_folder_images(imgs, fl).collect())
+    assert got == [("1_left", "test"), ("1_left", "train")]
