@@ -289,3 +289,18 @@ def test_class_folders_match_exactly_and_copies_count_twice(spark):
                                "folder string, label int, split string")
     got = sorted((r.image_id, r.split) for r in class_folder_images(imgs, fl).collect())
     assert got == [("1_left", "test"), ("1_left", "train")]
+
+
+def test_repeated_lines_numbered_and_paths_from_trimmed_keys(spark, scratch):
+    import os
+    from retinaspark.plans import curation
+    d = os.path.join(scratch, "tables")
+    os.makedirs(d)
+    m = "file:/x/b/m.csv"
+    manifest(spark, [(0, m, "a", "1"), (1, m, "a", "1"), (2, m, " b.jpeg ", "1"), (3, m, None, "1"),
+                     (4, m, "c", "2")]).write.parquet(f"{d}/grade_manifest.parquet")
+    rn = sorted((r.seq, r.rn) for r in curation.number_within(spark, d).collect())
+    assert rn == [(0, 1), (1, 2), (2, 3), (4, 1)]
+    paths = dict((r.seq, r.path) for r in curation.image_path(spark, d).collect())
+    assert paths == {0: "file:/x/b/a.jpeg", 1: "file:/x/b/a.jpeg", 2: "file:/x/b/b.jpeg", 4: "file:/x/b/c.jpeg"}
+    assert [r.seq for r in curation.take_first(spark, d, n=3).collect()] == [0, 1, 2]
