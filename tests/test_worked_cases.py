@@ -304,3 +304,20 @@ def test_repeated_lines_numbered_and_paths_from_trimmed_keys(spark, scratch):
     paths = dict((r.seq, r.path) for r in curation.image_path(spark, d).collect())
     assert paths == {0: "file:/x/b/a.jpeg", 1: "file:/x/b/a.jpeg", 2: "file:/x/b/b.jpeg", 4: "file:/x/b/c.jpeg"}
     assert [r.seq for r in curation.take_first(spark, d, n=3).collect()] == [0, 1, 2]
+
+
+def test_control_image_mode_ties_to_smallest_and_copies_count_once(spark, scratch):
+    import datetime as dt
+    import os
+    from retinaspark.plans import score_reports
+    d = os.path.join(scratch, "tables")
+    os.makedirs(d)
+    t = dt.datetime(2026, 1, 5, 10, tzinfo=dt.timezone.utc)
+    ctrl = "ctrl_000001_left"
+    rows = [(1, "m", "live", ctrl, None, 3.0), (2, "m", "live", ctrl, None, 2.0), (3, "m", "test", ctrl, 2, 3.0),
+            (4, "m", "live", ctrl, None, 2.0), (4, "m", "live", ctrl, None, 2.0), (5, "m", "live", "other", None, 0.0)]
+    schema = ("score_id bigint, model string, split string, image_id string, label int, prediction double, "
+              "raw_scores array<double>, probability array<double>, event_time timestamp, ingest_time timestamp")
+    spark.createDataFrame([r + (None, None, t, t) for r in rows], schema).write.parquet(f"{d}/scoring_log.parquet")
+    r = score_reports.control_image_stability(spark, d).first()
+    assert (r.n, r.distinct_predictions, r.modal_prediction, r.agreement) == (4, 2, 2.0, 0.5)
