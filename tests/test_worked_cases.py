@@ -321,3 +321,11 @@ def test_control_image_mode_ties_to_smallest_and_copies_count_once(spark, scratc
     spark.createDataFrame([r + (None, None, t, t) for r in rows], schema).write.parquet(f"{d}/scoring_log.parquet")
     r = score_reports.control_image_stability(spark, d).first()
     assert (r.n, r.distinct_predictions, r.modal_prediction, r.agreement) == (4, 2, 2.0, 0.5)
+
+
+def test_lookup_skips_unusable_lines_and_other_folders(spark):
+    imgs = images(spark, [image_row(f"{D}/a.jpeg"), image_row("file:/x/other/a.jpeg")])
+    man = manifest(spark, [(0, f"{D}/m.csv", "a", "x"), (1, f"{D}/m.csv", "a", "7"), (2, f"{D}/m.csv", "a.png ", "02"),
+                           (3, f"{D}/m.csv", "a", "1")])
+    got = [(r.path, r.label, r.seq) for r in L.lookup_labels(imgs, man).collect()]
+    assert got == [(f"{D}/a.jpeg", 2, 2)]
