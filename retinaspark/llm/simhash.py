@@ -87,7 +87,7 @@ def _link(table: pa.Table) -> pa.Table:
         step += 1
         places = places[places + step < len(cells)]
         places = places[cells[places] == cells[places + step]]
-        near = places[np.bitwise_count(prints[places] ^ prints[places + step]) <= 2]
+        near = places[np.bitwise_count((prints[places] ^ prints[places + step]).view(np.uint64)) <= 2]
         if len(near):
             pairs = np.sort(np.stack([prints[near], prints[near + step]], axis=1), axis=1)
             found.append(np.unique(pairs, axis=0))
