@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table
-from . import mixing, nearest, packing, sharding, simhash, token_counts, token_files, topk, toxicity
+from . import mixing, nearest, packing, repeats, sharding, simhash, token_counts, token_files, topk, toxicity
 from .tokenizing import tokenizer_file
 from .workspace import Workspace
 
@@ -62,7 +62,7 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("row.doc_id", "row.source", "n_tokens", "reading", "position")
 
 
-def _held_out() -> Column:
+def held_out() -> Column:
     """A fifth of the documents, by checksum of their number, from which nothing is learned."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
@@ -73,11 +73,21 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns doc_id, held_out, score and predicted (1 from a score of 0.5).
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    lexicon = toxicity.learn_lexicon(docs, read_table(spark, data_dir, "labels").where(~_held_out()))
-    scored = toxicity.score_toxicity(docs, lexicon)
-    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    lexicon = toxicity.learn_lexicon(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+    scored = docs.select("doc_id", toxicity.toxicity(F.col("text"), lexicon).alias("score"))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents linked by SimHash fingerprints of three-word shingles at most two bits apart."""
     return simhash.near_copies(read_table(spark, data_dir, "documents"), shingle=3)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without passages of 100 bytes that stand earlier in the corpus.
+
+    Returns doc_id, n_bytes, n_removed, n_spans and kept_sha256.
+    """
+    cut = repeats.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cut.select("row.doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans",
+                      F.sha2("kept", 256).alias("kept_sha256"))

@@ -17,7 +17,7 @@ import ahocorasick
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_package
@@ -153,13 +153,14 @@ def _best_cut(rows: DataFrame, lexicon: Lexicon) -> float:
     return float(np.sqrt(edges[best[0]] * edges[best[len(best) // 2]]))
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon, name: str = "score") -> DataFrame:
-    """``docs`` with a column from 0 to 1 after its own; 0.5 and more counts as toxic. Null texts score 0."""
-    ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)  # bounded by most_terms
+def toxicity(text: Column, lexicon: Lexicon) -> Column:
+    """A score from 0 to 1; 0.5 and more counts as toxic. Null and empty texts score 0."""
+    spark = SparkSession.active()
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(lexicon)  # bounded by most_terms
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: shared.value.score(t or "")).astype(float)
+        return texts.map(shared.value.score).astype(float)
 
-    return docs.withColumn(name, score(F.coalesce("text", F.lit(""))))
+    return score(F.coalesce(text, F.lit("")))
