@@ -35,10 +35,13 @@ SPREAD = LENGTH - ANCHOR + 1  # anchors in a window
 
 #: Fragments under one anchor, and in one index.
 CROWDED = 2_000
-INDEXED = 20_000
+INDEXED = 8_000
 
 #: Windows hashed at once, so that a long text takes no more memory than a short one.
-STRETCH = 1 << 18
+STRETCH = 1 << 16
+
+#: Fragments that a task compares among themselves before it passes them on.
+TOGETHER = 200_000
 
 _FACTOR = 0x9E3779B97F4A7C15
 _PLACE = 40  # bits for a position; the text's own hash is above, so that rows sharing a doc_id stay apart
@@ -102,10 +105,14 @@ def _columns(rows: list[tuple]) -> dict[str, np.ndarray]:
 def _text_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = RollingHash(1)
     for batch in batches:
-        rows = []
+        rows, held = [], 0
         for doc, version, text in zip(batch["doc_id"].to_pylist(), batch["version"].to_pylist(), batch["text"]):
             for start, windows, anchor, content in fragments(np.frombuffer(text.as_py().encode(), np.uint8), hashes):
                 rows.append((np.full(len(start), doc), start + (version << _PLACE), windows, anchor, content))
+                held += len(start)
+            if held >= TOGETHER:
+                yield _first_here(_columns(rows))
+                rows, held = [], 0
         yield _first_here(_columns(rows))
 
 
@@ -133,9 +140,9 @@ def _compare(found: DataFrame) -> DataFrame:
 
 def suffix_order(symbols: np.ndarray, longest: int) -> np.ndarray:
     """Sort all suffixes, of which no two agree in more than ``longest`` symbols, by doubling sorted prefixes."""
-    n, span = len(symbols), 4
-    padded = np.concatenate([symbols, np.zeros(3, np.int64)])
-    key = (padded[:n] << 45) | (padded[1 : n + 1] << 30) | (padded[2 : n + 2] << 15) | padded[3:]
+    n, span = len(symbols), 3
+    padded = np.concatenate([symbols, np.zeros(2, np.int64)])
+    key = (padded[:n] << 40) | (padded[1 : n + 1] << 20) | padded[2:]  # symbols stay far below 20 bits
     while True:
         order = np.argsort(key)
         rank = np.empty(n, np.int64)

@@ -36,14 +36,16 @@ def _propagate(linked: DataFrame, room: list[int], rounds: int, work: Workspace)
     for turn in range(rounds):
         held = linked.groupBy("group", "shard").agg(F.count("*").alias("n"))
         most = F.max_by("shard", F.struct("n", F.xxhash64("group", "shard")))
-        drawn = held.groupBy("group").agg(most.alias("target"), (F.sum("n") - F.max("n")).alias("movers"))
-        wanted = {r["target"]: r["movers"] for r in drawn.groupBy("target").agg(F.sum("movers").alias("movers")).collect()}
-        if not sum(wanted.values()):
+        drawn = held.groupBy("group").agg(most.alias("target"), F.count("*").alias("places")).where("places > 1")
+        wishes = held.join(drawn, "group").where("shard <> target").groupBy("shard", "target").agg(F.sum("n").alias("n")).collect()
+        if not wishes:
             break
         load = {r["shard"]: r["count"] for r in linked.groupBy("shard").count().collect()}
-        chance = [max(0, most - load.get(s, 0)) / max(1, wanted.get(s, 0)) for s, most in enumerate(room)]
+        coming, going = ([sum(r["n"] for r in wishes if r[side] == s) for s in range(len(room))] for side in ("target", "shard"))
+        # a full shard takes as many as want to leave it
+        chance = [max(0, most - load.get(s, 0) + going[s]) / max(1, coming[s]) for s, most in enumerate(room)]
         draw = F.pmod(F.xxhash64("group", F.lit(turn)), F.lit(1 << 20)) / float(1 << 20)
-        moved = drawn.where("movers > 0").where(draw < F.get(F.array(*map(F.lit, chance)), F.col("target")))
+        moved = drawn.where(draw < F.get(F.array(*map(F.lit, chance)), F.col("target")))
         after = (linked.join(moved.select("group", "target"), "group", "left")
                  .withColumn("shard", F.coalesce("target", "shard")).drop("target"))
         stored = work.keep(after)
@@ -82,7 +84,7 @@ def shard_rows(rows: DataFrame, shards: int, rounds: int = 4) -> DataFrame:
     starts = [0]
     for s, most in enumerate(room):
         starts.append(starts[-1] + most - taken.get(s, 0))
-    rest = _numbered(rest, F.lit(0), F.xxhash64("doc_id"), columns)
+    rest = _numbered(rest, F.lit(0), F.coalesce("group", F.xxhash64("doc_id")), columns)
     shard = F.size(F.filter(F.array(*map(F.lit, starts[1:])), lambda start: start <= F.col("number")))
     first_free = F.array(*(F.lit(taken.get(s, 0) - starts[s]) for s in range(shards)))
     rest = rest.withColumn("shard", shard).withColumn("slot", F.col("number") + F.get(first_free, F.col("shard")))
