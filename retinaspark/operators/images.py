@@ -38,20 +38,6 @@ def bound_arrow_batches(spark, rows: int) -> None:
         spark.conf.set(key, str(rows))
 
 
-def spread_for_pixels(df, key: str = "path"):
-    """Spread rows over all cores before per-image Python work, when the scan gives too few splits.
-
-    A large collection is read in many splits and is left as it is (no
-    shuffle); a small table stored as one file would otherwise put every
-    image through one Python worker. Hash partitioning on ``key`` keeps the
-    placement the same on every run.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df
-
-
 def _rows(image: pa.Array):
     """Yield (valid, array) per row of an Arrow image struct batch."""
     flat = image.flatten() if isinstance(image, pa.StructArray) else image

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import seeded_hash
 from ..sources.manifests import valid_lines
-from .joins import small_side
 from .ranking import rank_rows
 
 
@@ -35,7 +34,7 @@ def class_quota(manifest: DataFrame, quotas: DataFrame) -> DataFrame:
     """
     lines = valid_lines(manifest)
     ranked = rank_rows(lines, ["manifest", "label"], ["seq"], "rank")
-    q = small_side(quotas.select(F.col("label").cast("int").alias("label"), "quota"))
+    q = quotas.select(F.col("label").cast("int").alias("label"), "quota")
     taken = ranked.join(q, "label").where((F.col("quota") < 0) | (F.col("rank") <= F.col("quota")))
     return taken.select("seq", "manifest", "label", "image_id", "rank")
 
@@ -63,7 +62,7 @@ def next_class_batch(manifest: DataFrame, cursor: DataFrame, quotas: DataFrame)
     pending = (lines.where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
                .withColumn("batch_id", F.coalesce(F.col("cur_batch"), F.lit(0)).cast("bigint") + 1))
     ranked = rank_rows(pending, ["manifest", "label"], ["seq"], "rank")
-    q = small_side(quotas.select(F.col("label").cast("int").alias("label"), "quota"))
+    q = quotas.select(F.col("label").cast("int").alias("label"), "quota")
     taken = ranked.join(q, "label").where((F.col("quota") < 0) | (F.col("rank") <= F.col("quota")))
     return taken.select("seq", "manifest", "label", "batch_id", "image_id")
 

@@ -16,7 +16,6 @@ from ..functions.labels import NUM_CLASSES
 from ..functions.paths import class_folder, collection_of, file_key, file_stem, folder_prefix
 from ..operators import labelling as L
 from ..operators import sampling as S
-from ..operators.joins import small_side
 from ..operators.validation import validate_manifest as validate_lines
 from ..session import job_dir, read_table
 from ..sources.images import (class_folder_images, has_consistent_size, image_keys, image_listing,
@@ -148,7 +147,7 @@ def split_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     read, so only digests are shuffled.
     """
     imgs = _images(spark, data_dir).where(is_valid())
-    fl = small_side(_folders(spark, data_dir).select("folder", "split"))
+    fl = _folders(spark, data_dir).select("folder", "split")
     files = imgs.select(
         collection_of(F.col("path")).alias("collection"), file_key(F.col("path")).alias("image_id"),
         class_folder(F.col("path")).alias("folder"),
@@ -526,8 +525,8 @@ def extraction_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     cursor = (read_table(spark, data_dir, "extract_cursor").groupBy("manifest", "label")
               .agg(F.max("batch_id").alias("batch_id"), F.max_by("last_seq", "batch_id").alias("last_seq"))
               .select("manifest", F.col("label").cast("int").alias("label"), "batch_id", "last_seq"))
-    quotas = small_side(read_table(spark, data_dir, "class_quotas")
-                        .select(F.col("label").cast("int").alias("label"), "quota"))
+    quotas = read_table(spark, data_dir, "class_quotas")
+                        .select(F.col("label").cast("int").alias("label"), "quota")
     per = (lines.join(cursor, ["manifest", "label"], "left")
            .groupBy("manifest", "label")
            .agg(F.count(F.lit(1)).alias("lines"),

@@ -6,11 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.labelling import attach_labels, manifest_labelled
-from ..session import job_dir, path_exists, read_table
+from ..session import input_state, job_dir, path_exists, read_table
 from ..sources.features import current_vectors, merge_latest
 from .sql_common import IMAGES_CTE, LABELLED_CTE, LINES_CTE, with_ctes
 
 
+#: Tables that the labelled feature table is made from.
+FEATURE_INPUT = ("fundus_images", "grade_manifest", "image_features")
+
+
 def labelled_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Manifest-labelled images with their latest usable pooled_cnn_v1 vector: path, image_id, label, features."""
     labelled = manifest_labelled(read_table(spark, data_dir, "fundus_images"),
@@ -28,8 +32,9 @@ def joined_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, data_dir: str, refresh: bool = False) -> DataFrame:
-    """The labelled feature table, computed once and stored for every fit and scoring pass."""
-    target = f"{job_dir(spark, 'features', data_dir)}/labelled"
+    """The labelled feature table, stored for every fit and scoring pass until its input changes."""
+    state = input_state(spark, data_dir, *FEATURE_INPUT)
+    target = f"{job_dir(spark, 'features', data_dir)}/labelled-{state}"
     if refresh or not path_exists(spark, f"{target}/_SUCCESS"):
         labelled_feature_rows(spark, data_dir).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.paths import file_key, parent_folder
 from ..operators.featurizers import deep_features as embed
-from ..operators.images import augment_copies, bound_arrow_batches, pixel_vector, recipe, spread_for_pixels
+from ..operators.images import augment_copies, bound_arrow_batches, pixel_vector, recipe
 from ..operators.sampling import holdout_split, next_class_batch
 from ..session import read_table
 from .training import fit_mlp_report
@@ -29,7 +29,7 @@ def deep_features(spark: SparkSession, data_dir: str, model_path: str | None = N
     network is used so the job can be exercised end to end.
     """
     bound_arrow_batches(spark, 256)
-    imgs = spread_for_pixels(read_table(spark, data_dir, "fundus_images").where(F.col("image.height") > 0))
+    imgs = read_table(spark, data_dir, "fundus_images").where(F.col("image.height") > 0)
     return imgs.select("path", embed(F.col("image"), model_path or sample_network_path()).alias("features"))
 
 
@@ -47,7 +47,7 @@ def curate_and_train_network(spark: SparkSession, data_dir: str, copies: int = 2
     chosen = (batch.select(parent_folder(F.col("manifest")).alias("folder"), "image_id", "seq", "label")
               .groupBy("folder", "image_id").agg(F.min(F.struct("seq", "label")).alias("f"))
               .select("folder", "image_id", F.col("f.label").alias("label")))
-    imgs = spread_for_pixels(read_table(spark, data_dir, "fundus_images").where(F.col("image.height") > 0))
+    imgs = read_table(spark, data_dir, "fundus_images").where(F.col("image.height") > 0)
     small = imgs.select("path", parent_folder(F.col("path")).alias("folder"),
                         file_key(F.col("path")).alias("image_id"),
                         recipe(F.col("image"), size, ()).alias("small"))

@@ -16,21 +16,27 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import seeded_hash
 from ..operators import models as M
-from ..operators.images import bound_arrow_batches, pixel_vector, spread_for_pixels
+from ..operators.images import bound_arrow_batches, pixel_vector
 from ..operators.metrics import accuracy_table, classification_metrics, row_cross_entropy
 from ..operators.sampling import holdout_split
-from ..session import job_dir, path_exists, read_table
+from ..session import input_state, job_dir, path_exists, read_table
 from ..sources.features import FEATURE_WIDTH
 from ..sources.images import class_folder_images, valid_images
 from ..sources.manifests import first_labels
-from .features import feature_table, joined_feature_rows
+from .features import FEATURE_INPUT, feature_table, joined_feature_rows
 from .sql_common import IMAGES_CTE, LABELLED_CTE, LINES_CTE, seeded_hash_sql, with_ctes
 
 TRAIN_SHARE = 0.6
 
 
-def _models_dir(spark, data_dir):
-    return job_dir(spark, "models", data_dir)
+def _models_dir(spark, data_dir, job):
+    """Where ``job`` alone saves its models."""
+    return job_dir(spark, f"{job}/models", data_dir)
+
+
+def _naive_bayes_path(spark, data_dir):
+    """The fitted naive Bayes of the current input; another input has another model."""
+    return f"{_models_dir(spark, data_dir, 'fit_naive_bayes')}/{input_state(spark, data_dir, *FEATURE_INPUT)}"
 
 
 def _train_test(df: DataFrame, seed: int = 0) -> DataFrame:
@@ -44,7 +50,7 @@ def fit_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-vs-rest multinomial naive Bayes on the training rows; parameters per class, saved."""
     rows = _train_test(feature_table(spark, data_dir)).where(F.col("split") == "train")
     params = M.nb_params(M.nb_state(rows), FEATURE_WIDTH)
-    path = f"{_models_dir(spark, data_dir)}/naive_bayes"
+    path = _naive_bayes_path(spark, data_dir)
     M.save_nb(params, path)
     return M.load_nb(spark, path).select("label", "n", "log_prior", "log_likelihood")
 
@@ -70,7 +76,7 @@ FROM cnt JOIN lik ON cnt.label = lik.label
 
 
 def _nb_model(spark, data_dir):
-    path = f"{_models_dir(spark, data_dir)}/naive_bayes"
+    path = _naive_bayes_path(spark, data_dir)
     if not path_exists(spark, f"{path}/_SUCCESS"):
         fit_naive_bayes(spark, data_dir)
     return M.load_nb(spark, path)
@@ -103,19 +109,18 @@ def train_ovr_from_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _train_test(spark.read.parquet(f"{base}/rows"))
     train = rows.where(F.col("split") == "train")
     model = M.fit_pipeline(train, M.stored_vectors(), M.learner("ovr_logreg"))
-    M.save_model(model, f"{_models_dir(spark, data_dir)}/ovr_logreg")
+    M.save_model(model, f"{_models_dir(spark, data_dir, 'train_ovr_from_manifest')}/ovr_logreg")
     scored = model.transform(train)
     return accuracy_table(scored.withColumn("model", F.lit("ovr_logreg")), ["model", "split"])
 
 
 def score_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the saved one-vs-rest logistic model and score the held-out rows; never refits."""
-    path = f"{_models_dir(spark, data_dir)}/ovr_logreg"
-    base = job_dir(spark, "ovr_from_manifest", data_dir)
-    if not path_exists(spark, f"{path}/metadata") or not path_exists(spark, f"{base}/rows/_SUCCESS"):
+    """Load the saved one-vs-rest logistic model and score the held-out rows as the tables now hold them; never refits."""
+    path = f"{_models_dir(spark, data_dir, 'train_ovr_from_manifest')}/ovr_logreg"
+    if not path_exists(spark, f"{path}/metadata"):
         train_ovr_from_manifest(spark, data_dir)
     model = M.load_model(path)
-    rows = _train_test(spark.read.parquet(f"{base}/rows")).where(F.col("split") == "test")
+    rows = _train_test(joined_feature_rows(spark, data_dir)).where(F.col("split") == "test")
     return model.transform(rows).select(F.lit("ovr_logreg").alias("model"), "split", "path", "seq",
                                         "image_id", "label", "prediction")
 
@@ -144,7 +149,7 @@ def compare_learners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven learners fitted on the same training rows; training and test metrics for each; each saved."""
     rows = _train_test(feature_table(spark, data_dir))
     train = rows.where(F.col("split") == "train")
-    models_dir = _models_dir(spark, data_dir)
+    models_dir = _models_dir(spark, data_dir, "compare_learners")
 
     def run(name: str) -> DataFrame:
         model = M.fit_pipeline(train, M.stored_vectors(), M.learner(name))
@@ -166,7 +171,7 @@ def fit_tree_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _train_test(feature_table(spark, data_dir)).withColumn("label_d", F.col("label").cast("double"))
     reg = M.learner("tree_regressor").setLabelCol("label_d")
     model = M.fit_pipeline(rows.where(F.col("split") == "train"), M.stored_vectors(), reg)
-    path = f"{_models_dir(spark, data_dir)}/tree_regressor"
+    path = f"{_models_dir(spark, data_dir, 'fit_tree_regressor')}/tree_regressor"
     M.save_model(model, path)
     train_pred = model.transform(rows.where(F.col("split") == "train"))
     test_pred = M.load_model(path).transform(rows.where(F.col("split") == "test"))
@@ -187,7 +192,7 @@ def _five_class_folder_images(spark, data_dir) -> DataFrame:
 
 
 def folder_model_path(spark: SparkSession, data_dir: str) -> str:
-    return f"{_models_dir(spark, data_dir)}/folder_naive_bayes"
+    return f"{_models_dir(spark, data_dir, 'folder_classifier_train_test')}/folder_naive_bayes"
 
 
 def folder_classifier_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +201,7 @@ def folder_classifier_train_test(spark: SparkSession, data_dir: str) -> DataFram
     The saved unit holds the pixel stage and the learner together.
     """
     bound_arrow_batches(spark, 2048)
-    imgs = spread_for_pixels(_five_class_folder_images(spark, data_dir))
+    imgs = _five_class_folder_images(spark, data_dir)
     nb = M.one_vs_rest(M.NaiveBayes(featuresCol="vec", smoothing=1.0, modelType="multinomial"))
     model = M.fit_pipeline(imgs.where(F.col("split") == "train"), M.GreyPixels(size=16), nb)
     M.save_model(model, folder_model_path(spark, data_dir))
@@ -212,11 +217,11 @@ def binary_folder_demo(spark: SparkSession, data_dir: str) -> DataFrame:
     bound_arrow_batches(spark, 2048)
     fl = read_table(spark, data_dir, "folder_labels").where(
         F.col("folder").isin("training/negative", "training/positive", "test/negative", "test/positive"))
-    imgs = spread_for_pixels(class_folder_images(read_table(spark, data_dir, "fundus_images"), fl,
-                                                 keep_pixels=True))
+    imgs = class_folder_images(read_table(spark, data_dir, "fundus_images"), fl,
+                                                 keep_pixels=True)
     model = M.fit_pipeline(imgs.where(F.col("split") == "train"), M.GreyPixels(size=16),
                            M.logistic(max_iter=20))
-    M.save_model(model, f"{_models_dir(spark, data_dir)}/binary_logreg")
+    M.save_model(model, f"{_models_dir(spark, data_dir, 'binary_folder_demo')}/binary_logreg")
     pred = model.transform(imgs).select("path", "split", "label", "prediction").checkpoint(eager=True)
     pred.where(F.col("split") == "test").select("path", "prediction").write.mode("overwrite").parquet(
         f"{job_dir(spark, 'binary_folder_demo', data_dir)}/test_predictions")
@@ -232,7 +237,7 @@ def manifest_pixel_rows(spark: SparkSession, data_dir: str, size: int = 16) -> D
     """
     imgs = read_table(spark, data_dir, "fundus_images")
     labels = first_labels(read_table(spark, data_dir, "grade_manifest")).select("folder", "image_id", "label")
-    px = spread_for_pixels(valid_images(imgs)).select(
+    px = valid_images(imgs).select(
         "path", "folder", "image_id", pixel_vector(F.col("image"), size).alias("pixels"))
     return px.join(labels, ["folder", "image_id"]).select("path", "image_id", "label", "pixels")
 

@@ -60,6 +60,24 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
+def input_state(spark: SparkSession, data_dir: str, *tables: str) -> str:
+    """A short name for what ``tables`` hold now; any change of a file's path, size or time changes it.
+
+    Jobs put it into the names of what they derive and store, so that later
+    runs reuse a result only while its input is the same.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    seen = []
+    for name in tables:
+        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{name}.parquet")
+        files = path.getFileSystem(conf).listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            seen.append(f"{f.getPath().toString()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(seen)).encode()).hexdigest()[:12]
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -112,6 +112,5 @@ def class_folder_images(images: DataFrame, folder_labels: DataFrame,
         cols.append("image")
     imgs = images.where(is_valid()).select(*cols)
     fl = folder_labels.select("folder", F.col("label").cast("int").alias("label"), "split")
-    from ..operators.joins import small_side
 
-    return imgs.join(small_side(fl), "folder").drop("folder")
+    return imgs.join(fl, "folder").drop("folder")

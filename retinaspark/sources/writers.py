@@ -7,7 +7,7 @@ and renamed, so a retried task overwrites rather than duplicates.
 
 from __future__ import annotations
 
-import os
+import re
 import struct
 import zlib
 from typing import Iterator, Sequence
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package
+from .filesystem import write_file
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "errorifexists",
@@ -68,44 +69,28 @@ def encode_png(data: bytes, height: int, width: int, channels: int) -> bytes:
             + _png_chunk(b"IDAT", zlib.compress(raw.tobytes(), 6)) + _png_chunk(b"IEND", b""))
 
 
-def is_mounted_path(path: str) -> bool:
-    """True for a plain or ``file:`` path, which executors can write with ordinary file calls."""
-    return path.startswith("file:") or "://" not in path
-
-
-def _local_path(path: str) -> str:
-    if not is_mounted_path(path):
-        raise ValueError(f"per-image files need a file system mounted on every executor; got {path}")
-    for prefix in ("file://", "file:"):
-        if path.startswith(prefix):
-            return path[len(prefix):]
-    return path
+def _folder_of(path: str) -> str:
+    """A source file's folder as a relative path, without scheme and leading slashes."""
+    return re.sub("^[a-z0-9]+:/*", "", path).strip("/").rpartition("/")[0]
 
 
 def write_image_files(df: DataFrame, out_dir: str) -> DataFrame:
     """Write one PNG per row to ``out_dir``/<relative folder>/<name>.png; return (path, out_path, n_bytes).
 
     ``df`` needs path, name, height, width, nChannels and data. The input's
-    folder is mirrored below ``out_dir`` so equal names in different folders do
-    not collide. ``out_dir`` must be a file system mounted on every executor.
+    folder is mirrored below ``out_dir``, so equal names in different folders do
+    not collide; names must differ within a folder. ``out_dir`` may lie on any
+    storage that executors reach, such as HDFS, S3 or a mounted disk.
     """
-    root = _local_path(out_dir)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             outs, sizes = [], []
             for p, name, h, w, c, data in zip(b["path"], b["name"], b["height"], b["width"],
                                              b["nChannels"], b["data"]):
-                rel = os.path.dirname(_local_path(p)).lstrip("/")
-                target_dir = os.path.join(root, rel)
-                os.makedirs(target_dir, exist_ok=True)
-                target = os.path.join(target_dir, f"{name}.png")
                 blob = encode_png(bytes(data), int(h), int(w), int(c))
-                tmp = f"{target}.tmp-{os.getpid()}"
-                with open(tmp, "wb") as fh:
-                    fh.write(blob)
-                os.replace(tmp, target)
-                outs.append("file:" + target)
+                outs.append(f"{out_dir}/{_folder_of(p)}/{name}.png")
+                write_file(outs[-1], blob)
                 sizes.append(len(blob))
             yield pd.DataFrame({"path": b["path"], "out_path": outs, "n_bytes": sizes})
 
@@ -115,29 +100,18 @@ def write_image_files(df: DataFrame, out_dir: str) -> DataFrame:
 
 
 def copy_files(df: DataFrame, out_dir: str, group: str = "label") -> DataFrame:
-    """Copy raw files byte for byte to ``out_dir``/<group value>/<base name>; return (path, out_path, n_bytes).
+    """Copy raw files to ``out_dir``/<group value>/<relative folder>/<base name>; return (path, out_path, n_bytes).
 
     ``df`` needs path, content (e.g. from ``images.read_files``) and ``group``.
-    Executors write to a temporary name and rename, so a retried task
-    replaces rather than duplicates. ``out_dir`` must be mounted on every
-    executor.
+    The source folder is mirrored, so equal names from two folders both stay.
     """
-    root = _local_path(out_dir)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            outs, sizes = [], []
-            for p, content, g in zip(b["path"], b["content"], b[group]):
-                target_dir = os.path.join(root, str(g))
-                os.makedirs(target_dir, exist_ok=True)
-                target = os.path.join(target_dir, os.path.basename(_local_path(p)))
-                tmp = f"{target}.tmp-{os.getpid()}"
-                with open(tmp, "wb") as fh:
-                    fh.write(bytes(content))
-                os.replace(tmp, target)
-                outs.append("file:" + target)
-                sizes.append(len(content))
-            yield pd.DataFrame({"path": b["path"], "out_path": outs, "n_bytes": sizes})
+            outs = [f"{out_dir}/{g}/{_folder_of(p)}/{p.rpartition('/')[2]}" for p, g in zip(b["path"], b[group])]
+            for target, content in zip(outs, b["content"]):
+                write_file(target, bytes(content))
+            yield pd.DataFrame({"path": b["path"], "out_path": outs, "n_bytes": b["content"].map(len)})
 
     ship_package(df.sparkSession)
     return df.select("path", "content", group).mapInPandas(write, "path string, out_path string, n_bytes bigint")

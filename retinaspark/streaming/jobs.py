@@ -15,10 +15,11 @@ from ..operators import models as M
 from ..session import job_dir, path_exists, ship_package
 from ..sources.scores import REGRESSOR
 from ..plans.sql_common import LINES_CTE, with_ctes
-from .common import append_files, read_current, table_stream, upsert_stream
+from .common import append_changes, append_files, read_current, table_stream
 
 
-def stream_dedup_scores(spark: SparkSession, data_dir: str, watermark: str | None = None) -> DataFrame:
+def stream_dedup_scores(spark: SparkSession, data_dir: str, watermark: str | None = None,
+        files_per_batch: int | None = None) -> DataFrame:
     """Append each scoring event once to a clean table, dropping repeated deliveries.
 
     Without ``watermark`` the set of seen ids is kept for the life of the job
@@ -27,7 +28,7 @@ def stream_dedup_scores(spark: SparkSession, data_dir: str, watermark: str | Non
     recognised.
     """
     base = job_dir(spark, "stream_dedup_scores", data_dir)
-    src = table_stream(spark, data_dir, "scoring_log")
+    src = table_stream(spark, data_dir, "scoring_log", files_per_batch)
     if watermark:
         clean = src.withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(["score_id"])
     else:
@@ -36,7 +37,8 @@ def stream_dedup_scores(spark: SparkSession, data_dir: str, watermark: str | Non
     return spark.read.parquet(f"{base}/clean")
 
 
-def stream_windowed_accuracy(spark: SparkSession, data_dir: str, lateness: str = "24 hours") -> DataFrame:
+def stream_windowed_accuracy(spark: SparkSession, data_dir: str, lateness: str = "24 hours",
+        files_per_batch: int | None = None) -> DataFrame:
     """Daily accuracy per model from the score stream, accepting rows up to one day late.
 
     Rows whose ingest_time is more than ``lateness`` after event_time are left
@@ -47,7 +49,7 @@ def stream_windowed_accuracy(spark: SparkSession, data_dir: str, lateness: str =
     including the days still open, and is what the job returns.
     """
     base = job_dir(spark, "stream_windowed_accuracy", data_dir)
-    src = table_stream(spark, data_dir, "scoring_log")
+    src = table_stream(spark, data_dir, "scoring_log", files_per_batch)
     rows = src.where((F.col("model") != REGRESSOR) & F.col("split").isin("train", "test")
                      & F.col("label").isNotNull() & F.col("prediction").isNotNull()
                      & (F.col("ingest_time") <= F.col("event_time") + F.expr(f"INTERVAL {lateness}")))
@@ -60,13 +62,14 @@ def stream_windowed_accuracy(spark: SparkSession, data_dir: str, lateness: str =
     # final windows: appended exactly once, when the watermark has passed them
     append_files(out, f"{base}/final_windows", f"{base}/checkpoint_final")
     # current windows: every change, keyed by (model, window_start)
-    upsert_stream(out, f"{base}/windows", f"{base}/checkpoint", keys=["model", "window_start"])
-    cur = read_current(spark, f"{base}/windows", "model string, window_start timestamp, n bigint, correct bigint")
+    append_changes(out, f"{base}/windows", f"{base}/checkpoint")
+    cur = read_current(spark, f"{base}/windows", ["model", "window_start"], "model string, window_start timestamp, n bigint, correct bigint")
     return cur.select("model", "window_start", "n", "correct",
                       (F.col("correct") / F.col("n")).alias("accuracy"))
 
 
-def stream_label_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_label_upsert(spark: SparkSession, data_dir: str,
+        files_per_batch: int | None = None) -> DataFrame:
     """Keep a current label table from arriving manifest lines; quarantine invalid lines.
 
     The first usable line (lowest seq) per manifest and key holds; later
@@ -74,7 +77,7 @@ def stream_label_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     by a second query over the same source.
     """
     base = job_dir(spark, "stream_label_upsert", data_dir)
-    src = table_stream(spark, data_dir, "grade_manifest")
+    src = table_stream(spark, data_dir, "grade_manifest", files_per_batch)
     label = parse_level(F.col("level"))
     typed = src.select("seq", "manifest", line_key(F.col("file_name")).alias("image_id"),
                        label.alias("label"), is_valid_line(F.col("file_name"), label).alias("valid"),
@@ -84,12 +87,13 @@ def stream_label_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     firsts = (typed.where("valid").groupBy("manifest", "image_id")
               .agg(F.min(F.struct("seq", "label")).alias("f"))
               .select("manifest", "image_id", F.col("f.label").alias("label"), F.col("f.seq").alias("seq")))
-    upsert_stream(firsts, f"{base}/labels", f"{base}/checkpoint_labels", keys=["manifest", "image_id"])
-    cur = read_current(spark, f"{base}/labels", "manifest string, image_id string, label int, seq bigint")
+    append_changes(firsts, f"{base}/labels", f"{base}/checkpoint_labels")
+    cur = read_current(spark, f"{base}/labels", ["manifest", "image_id"], "manifest string, image_id string, label int, seq bigint")
     return cur.select("manifest", "image_id", "label", "seq")
 
 
-def stream_score_new_images(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_new_images(spark: SparkSession, data_dir: str,
+        files_per_batch: int | None = None) -> DataFrame:
     """Score arriving image files with the saved folder naive Bayes model; append predictions once each.
 
     The model is loaded, never refitted; if the folder training job has not
@@ -105,15 +109,14 @@ def stream_score_new_images(spark: SparkSession, data_dir: str) -> DataFrame:
     model = M.load_model(path)
     ship_package(spark)
     base = job_dir(spark, "stream_score_new_images", data_dir)
-    src = table_stream(spark, data_dir, "fundus_images").where(F.col("image.height") > 0)
+    src = table_stream(spark, data_dir, "fundus_images", files_per_batch).where(F.col("image.height") > 0)
 
     def score(batch: DataFrame) -> DataFrame:
         return model.transform(batch.select("path", "image")).select(
             "path", file_key(F.col("path")).alias("image_id"), "prediction")
 
-    upsert_stream(src, f"{base}/predictions", f"{base}/checkpoint", keys=["path"], output_mode="append",
-                  transform=score)
-    cur = read_current(spark, f"{base}/predictions", "path string, image_id string, prediction double")
+    append_changes(src, f"{base}/predictions", f"{base}/checkpoint", output_mode="append", transform=score)
+    cur = read_current(spark, f"{base}/predictions", ["path"], "path string, image_id string, prediction double")
     return cur.select("path", "image_id", "prediction")
 
 

@@ -96,17 +96,15 @@ def test_listing_and_byte_copy_of_selected_files(spark, scratch):
     copied = copy_files(chosen, out).collect()
     assert len(copied) == 2
     for name in ("10_left.jpeg", "11_right.png"):
-        assert open(os.path.join(out, "2", name), "rb").read() == blobs[name]
+        assert open(f"{out}/2{d}/{name}", "rb").read() == blobs[name]
 
 
-def test_loose_file_writers_refuse_unmounted_storage(spark):
-    import pytest
-    from retinaspark.sources.writers import is_mounted_path, write_image_files
-    assert is_mounted_path("file:/x") and is_mounted_path("/x") and not is_mounted_path("hdfs://nn/x")
-    df = spark.createDataFrame([("file:/a/x.jpeg", "x", 1, 1, 1, b"\x00")],
-                               "path string, name string, height int, width int, nChannels int, data binary")
-    with pytest.raises(ValueError):
-        write_image_files(df, "hdfs://namenode/out")
+def test_copies_of_equal_names_from_two_folders_both_stay(spark, scratch):
+    from retinaspark.sources.writers import copy_files
+    df = spark.createDataFrame([("file:/a/x.jpeg", b"made-up 1", 0), ("file:/b/x.jpeg", b"made-up 2", 0)],
+                               "path string, content binary, label int")
+    copied = copy_files(df, f"file://{scratch}/out").collect()
+    assert {open(r.out_path.removeprefix("file://"), "rb").read() for r in copied} == {b"made-up 1", b"made-up 2"}
 
 
 def test_manifest_order_survives_many_splits(spark, scratch):

@@ -41,18 +41,18 @@ def test_score_streams_over_many_batches(spark, scratch, job, sql):
     src = f"{data_root()}/sf0.01"
     d = f"{scratch}/data"
     _arriving(src, d, "scoring_log", "ingest_time", 6)
-    first = as_rows(job(spark, d).collect())
+    first = as_rows(job(spark, d, files_per_batch=1).collect())
     assert first == as_rows(duck(src).execute(sql).fetchall())
-    assert as_rows(job(spark, d).collect()) == first  # restart from the checkpoint: no repeats
+    assert as_rows(job(spark, d, files_per_batch=1).collect()) == first  # restart from the checkpoint: no repeats
 
 
 def test_label_stream_over_many_batches(spark, scratch):
     src = f"{data_root()}/odd"
     d = f"{scratch}/data"
     _arriving(src, d, "grade_manifest", "seq", 5)
-    got = as_rows(streams.stream_label_upsert(spark, d).collect())
+    got = as_rows(streams.stream_label_upsert(spark, d, files_per_batch=1).collect())
     assert got == as_rows(duck(src).execute(streams.STREAM_LABEL_UPSERT_SQL).fetchall())
-    assert as_rows(streams.stream_label_upsert(spark, d).collect()) == got
+    assert as_rows(streams.stream_label_upsert(spark, d, files_per_batch=1).collect()) == got
     from retinaspark.plans.sql_common import LINES_CTE, with_ctes
     from retinaspark.session import job_dir
     invalid = {r[0] for r in duck(src).execute(with_ctes(LINES_CTE) + "SELECT seq FROM lines EXCEPT SELECT seq FROM valid")
@@ -65,11 +65,11 @@ def test_image_scoring_stream_over_many_batches(spark, scratch):
     src = f"{data_root()}/sf0.01"
     d = f"{scratch}/data"
     _arriving(src, d, "fundus_images", "path", 4)
-    first = streams.stream_score_new_images(spark, d).collect()
+    first = streams.stream_score_new_images(spark, d, files_per_batch=1).collect()
     valid = {p for (p,) in duck(src).execute("SELECT path FROM fundus_images WHERE image.height > 0").fetchall()}
     assert sorted(r.path for r in first) == sorted(valid)
     assert all(r.prediction in (0.0, 1.0, 2.0, 3.0, 4.0) for r in first)
-    again = streams.stream_score_new_images(spark, d).collect()
+    again = streams.stream_score_new_images(spark, d, files_per_batch=1).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, first))
 
 
@@ -78,10 +78,23 @@ def test_final_windows_are_written_once_and_agree(spark, scratch):
     d = f"{scratch}/data"
     _arriving(src, d, "scoring_log", "ingest_time", 6)
     current = {(r.model, r.window_start): (r.n, r.correct)
-               for r in streams.stream_windowed_accuracy(spark, d).collect()}
+               for r in streams.stream_windowed_accuracy(spark, d, files_per_batch=1).collect()}
     from retinaspark.session import job_dir
     final = spark.read.parquet(f"{job_dir(spark, 'stream_windowed_accuracy', d)}/final_windows").collect()
     keys = [(r.model, r.window_start) for r in final]
     assert final and len(keys) == len(set(keys))
     for r in final:
         assert current[(r.model, r.window_start)] == (r.n, r.correct)
+
+
+def test_image_scoring_survives_a_first_batch_without_valid_images(spark, scratch):
+    src = f"{data_root()}/sf0.001"
+    d = f"{scratch}/data"
+    _arriving(src, d, "fundus_images", "path", 1)
+    rows = pq.read_table(f"{src}/fundus_images.parquet")
+    invalid = rows.filter([h < 0 for h in rows["image"].combine_chunks().field("height").to_pylist()])
+    early = f"{d}/fundus_images.parquet/part-early.parquet"
+    pq.write_table(invalid, early)
+    os.utime(early, (1_600_000_000, 1_600_000_000))  # staged by the test to arrive first
+    scored = streams.stream_score_new_images(spark, d, files_per_batch=1)
+    assert scored.count() == rows.num_rows - invalid.num_rows
