@@ -525,8 +525,7 @@ def extraction_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     cursor = (read_table(spark, data_dir, "extract_cursor").groupBy("manifest", "label")
               .agg(F.max("batch_id").alias("batch_id"), F.max_by("last_seq", "batch_id").alias("last_seq"))
               .select("manifest", F.col("label").cast("int").alias("label"), "batch_id", "last_seq"))
-    quotas = read_table(spark, data_dir, "class_quotas")
-                        .select(F.col("label").cast("int").alias("label"), "quota")
+    quotas = read_table(spark, data_dir, "class_quotas").select(F.col("label").cast("int").alias("label"), "quota")
     per = (lines.join(cursor, ["manifest", "label"], "left")
            .groupBy("manifest", "label")
            .agg(F.count(F.lit(1)).alias("lines"),
