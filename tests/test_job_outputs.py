@@ -82,7 +82,7 @@ def test_saved_units_and_listings(spark):
 
     d = _d()
     training.train_ovr_from_manifest(spark, d)
-    unit = M.load_model(f"{job_dir(spark, 'models', d)}/ovr_logreg")
+    unit = M.load_model(f"{job_dir(spark, 'train_ovr_from_manifest/models', d)}/ovr_logreg")
     assert isinstance(unit.stages[0], M.StoredVectors) and len(unit.stages) == 2
 
     demo = {r.split: r for r in training.binary_folder_demo(spark, d).collect()}
