@@ -11,6 +11,7 @@ Sub-packages:
   operators  -- DataFrame-to-DataFrame building blocks (labels, sampling, pixels, models, metrics)
   plans      -- end-to-end jobs, one function per job taking (spark, data_dir)
   streaming  -- Structured Streaming jobs
+  llm        -- text corpora made ready for language-model training
 """
 
 __version__ = "0.2.0"
@@ -18,4 +19,4 @@ __version__ = "0.2.0"
 #: Version of the on-disk layout of job folders (models, keyed tables, stream
 #: checkpoints); job folders are namespaced by it so a layout change never
 #: resumes from state written in another layout.
-STORAGE_LAYOUT = "3"
+STORAGE_LAYOUT = "4"
