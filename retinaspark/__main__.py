@@ -1,7 +1,7 @@
 """Command line: list the jobs, or run one over a data folder and store its result.
 
     python -m retinaspark list
-    python -m retinaspark run JOB DATA_DIR --out PATH [--format parquet|csv|json] [--show N]
+    python -m retinaspark run JOB DATA_DIR --out PATH [--format parquet|csv|json] [--show N] [--set NAME=VALUE]
 
 Run it with spark-submit (or any launcher) so that the cluster's settings,
 spark.checkpoint.dir among them, reach the session.
@@ -23,6 +23,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="where to write the result (omit to only show it)")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--show", type=int, default=0, help="print the first N rows")
+    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                     help="text argument of the job, such as network=/models/eyes.onnx")
     args = parser.parse_args(argv)
 
     from .jobs import JOBS
@@ -39,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"retinaspark-{args.job}").getOrCreate()
-    df = JOBS[args.job](spark, args.data_dir)
+    df = JOBS[args.job](spark, args.data_dir, **dict(a.split("=", 1) for a in args.set))
     if args.out:
         df.write.mode("errorifexists").format(args.format).save(args.out)
     if args.show:

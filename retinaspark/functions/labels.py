@@ -36,6 +36,9 @@ def is_valid_line(file_name: Column, label: Column) -> Column:
     return file_name.isNotNull() & F.coalesce(label.between(MIN_LEVEL, MAX_LEVEL), F.lit(False))
 
 
-def is_header_line(file_name: Column, level: Column) -> Column:
-    """A repeated CSV header line (``image,level``), case ignored."""
-    return (F.lower(trim_space(file_name)) == "image") & (F.lower(trim_space(level)) == "level")
+def is_header_line(file_name: Column, level: Column, any_case: bool = True) -> Column:
+    """A repeated CSV header line (``image,level``), in any case unless told otherwise."""
+    name, grade = trim_space(file_name), trim_space(level)
+    if any_case:
+        name, grade = F.lower(name), F.lower(grade)
+    return (name == "image") & (grade == "level")

@@ -32,6 +32,12 @@ def file_stem(path: Column) -> Column:
     return F.regexp_replace(base_name(path), r"\.[^.]*$", "")
 
 
+def plain_path(uri: Column) -> Column:
+    """A file's URI as the plain path that listings use: ``file:///x/a%20b`` gives ``file:/x/a b``."""
+    decoded = F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
+    return F.regexp_replace(decoded, "^file:///", "file:/")
+
+
 def parent_folder(path: Column) -> Column:
     """Path up to, not including, its last '/'."""
     return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
@@ -50,8 +56,3 @@ def class_folder(path: Column) -> Column:
 def collection_of(path: Column) -> Column:
     """Path up to the '/' before the last two folder names (the class-folder root)."""
     return F.regexp_extract(path, r"^(.*)/[^/]+/[^/]+/[^/]*$", 1)
-
-
-def image_path(folder: Column, image_id: Column, ext: str = ".jpeg") -> Column:
-    """Expected file path of an image id inside a folder given with its trailing '/'."""
-    return F.concat(folder, image_id, F.lit(ext))

@@ -25,7 +25,7 @@ LUMA_R, LUMA_G, LUMA_B, LUMA_ROUND = 19595, 38470, 7471, 32768
 def as_array(data: bytes | memoryview | np.ndarray, height: int, width: int, channels: int) -> np.ndarray:
     """Pixel bytes as an (height, width, channels) uint8 array (no copy)."""
     buf = data if isinstance(data, np.ndarray) else np.frombuffer(data, dtype=np.uint8)
-    return buf[: height * width * channels].reshape(height, width, channels)
+    return buf.reshape(height, width, channels)
 
 
 def resize_nearest(img: np.ndarray, height: int, width: int) -> np.ndarray:
@@ -56,7 +56,7 @@ def to_colour(img: np.ndarray) -> np.ndarray:
 
 
 def sharpen(grey: np.ndarray) -> np.ndarray:
-    """3x3 sharpening of a grey plane; the border is copied."""
+    """3x3 sharpening of a grey plane, or of each channel of an (h, w, c) array; the border is copied."""
     out = grey.copy()
     if grey.shape[0] < 3 or grey.shape[1] < 3:
         return out
@@ -68,65 +68,69 @@ def sharpen(grey: np.ndarray) -> np.ndarray:
     return out
 
 
-def clahe(grey: np.ndarray, clip_limit: float = 40.0, grid: tuple[int, int] = (8, 8)) -> np.ndarray:
-    """Contrast-limited adaptive histogram equalisation of a grey plane.
+def _tile_weights(size: int, tile: int, tiles: int):
+    """Per pixel of one axis: its two nearest tiles and the second one's weight in units of 1 / (2 * tile)."""
+    u = 2 * np.arange(size, dtype=np.int64) - tile
+    before = u // (2 * tile)
+    return np.clip(before, 0, tiles - 1), np.clip(before + 1, 0, tiles - 1), u - before * 2 * tile
 
-    The plane is reflect-padded to a multiple of the grid. Each tile's
-    256-bin histogram is clipped at max(1, floor(clip_limit * tile_area / 256));
+
+def clahe(grey: np.ndarray, clip_limit: int = 40, grid: tuple[int, int] = (8, 8)) -> np.ndarray:
+    """Contrast-limited adaptive histogram equalisation of a grey plane, in whole numbers throughout.
+
+    The plane is mirrored at the right and bottom to a multiple of the grid.
+    Each tile's 256-bin histogram is clipped at max(1, clip_limit * area div 256);
     the excess is spread evenly (excess div 256 to every bin) and the
     remainder one each to bins 0, s, 2s, ... with s = max(1, 256 div remainder).
-    Tiles map values with round(cdf * 255 / tile_area), and each pixel blends
-    the four nearest tiles' maps bilinearly.
+    Tiles map a value to its cumulative share of 255, and each pixel blends
+    the four nearest tiles' maps bilinearly. Halves round up.
     """
     h, w = grey.shape
     gy, gx = grid
     th, tw = -(-h // gy), -(-w // gx)
-    pad_y, pad_x = th * gy - h, tw * gx - w
-    padded = np.pad(grey, ((0, pad_y), (0, pad_x)), mode="reflect") if (pad_y or pad_x) else grey
     area = th * tw
-    limit = max(1, int(clip_limit * area / 256))
+    padded = np.pad(grey, ((0, th * gy - h), (0, tw * gx - w)), mode="reflect")
     tiles = padded.reshape(gy, th, gx, tw).transpose(0, 2, 1, 3).reshape(gy * gx, area)
     idx = (np.arange(gy * gx)[:, None] * 256 + tiles).ravel()
     hist = np.bincount(idx, minlength=gy * gx * 256).reshape(gy * gx, 256)
+    limit = max(1, clip_limit * area // 256)
     excess = np.maximum(hist - limit, 0).sum(axis=1)
     hist = np.minimum(hist, limit) + (excess // 256)[:, None]
-    remainder = excess % 256
-    for t in np.nonzero(remainder)[0]:
-        step = max(1, 256 // int(remainder[t]))
-        bins = np.arange(0, 256, step)[: int(remainder[t])]
-        hist[t, bins] += 1
-    lut = np.clip(np.round(np.cumsum(hist, axis=1) * 255.0 / area), 0, 255).reshape(gy, gx, 256)
-    ty = (np.arange(h) + 0.5) / th - 0.5
-    tx = (np.arange(w) + 0.5) / tw - 0.5
-    y0 = np.floor(ty).astype(int)
-    x0 = np.floor(tx).astype(int)
-    wy = (ty - y0)[:, None]
-    wx = (tx - x0)[None, :]
-    y1, x1 = np.clip(y0 + 1, 0, gy - 1), np.clip(x0 + 1, 0, gx - 1)
-    y0, x0 = np.clip(y0, 0, gy - 1), np.clip(x0, 0, gx - 1)
-    v = grey.astype(np.int64)
-    top = (1 - wx) * lut[y0[:, None], x0[None, :], v] + wx * lut[y0[:, None], x1[None, :], v]
-    bot = (1 - wx) * lut[y1[:, None], x0[None, :], v] + wx * lut[y1[:, None], x1[None, :], v]
-    return np.clip(np.round((1 - wy) * top + wy * bot), 0, 255).astype(np.uint8)
+    for t, left in enumerate(excess % 256):
+        if left:
+            hist[t, np.arange(left) * max(1, 256 // left)] += 1
+    maps = ((510 * np.cumsum(hist, axis=1) + area) // (2 * area)).reshape(gy, gx, 256)
+    top, bottom, fy = _tile_weights(h, th, gy)
+    left, right, fx = _tile_weights(w, tw, gx)
+    top, bottom, fy = top[:, None], bottom[:, None], fy[:, None]
+    upper = (2 * tw - fx) * maps[top, left, grey] + fx * maps[top, right, grey]
+    lower = (2 * tw - fx) * maps[bottom, left, grey] + fx * maps[bottom, right, grey]
+    whole = 4 * area
+    return ((2 * ((2 * th - fy) * upper + fy * lower) + whole) // (2 * whole)).astype(np.uint8)
+
+
+def fit_within(img: np.ndarray, longest: int) -> np.ndarray:
+    """Scale an image so that its longer side has ``longest`` pixels; its shape stays."""
+    h, w = img.shape[:2]
+    m = max(h, w)
+    return resize_nearest(img, max(1, (2 * longest * h + m) // (2 * m)), max(1, (2 * longest * w + m) // (2 * m)))
 
 
 def affine_warp(img: np.ndarray, angle_deg: float, shift_y: float, shift_x: float,
                 zoom_y: float, zoom_x: float) -> np.ndarray:
-    """Rotate, shift (as a share of the size) and zoom an (h, w, c) image about its centre.
+    """Zoom, shift (in pixels) and turn an (h, w, c) image about its centre.
 
-    Nearest-neighbour sampling; pixels mapped from outside take the nearest edge value.
+    Each output pixel takes the source pixel nearest to its place (halves round
+    up); places outside the image take the nearest edge value.
     """
     h, w = img.shape[:2]
     cy, cx = (h - 1) / 2.0, (w - 1) / 2.0
-    yy, xx = np.meshgrid(np.arange(h, dtype=np.float64), np.arange(w, dtype=np.float64), indexing="ij")
-    a = math.radians(angle_deg)
-    cos, sin = math.cos(a), math.sin(a)
-    dy, dx = yy - cy - shift_y * h, xx - cx - shift_x * w
-    sy = (cos * dy + sin * dx) / zoom_y + cy
-    sx = (-sin * dy + cos * dx) / zoom_x + cx
-    iy = np.clip(np.rint(sy).astype(np.int64), 0, h - 1)
-    ix = np.clip(np.rint(sx).astype(np.int64), 0, w - 1)
-    return img[iy, ix]
+    p = (zoom_y * (np.arange(h) - cy) + shift_y)[:, None]
+    q = (zoom_x * (np.arange(w) - cx) + shift_x)[None, :]
+    cos, sin = math.cos(math.radians(angle_deg)), math.sin(math.radians(angle_deg))
+    rows = np.floor(cy + p * cos - q * sin + 0.5).astype(np.int64)
+    cols = np.floor(cx + p * sin + q * cos + 0.5).astype(np.int64)
+    return img[np.clip(rows, 0, h - 1), np.clip(cols, 0, w - 1)]
 
 
 def conv_weights(seed: int = 0, filters: int = 32, channels: int = 1):

@@ -6,7 +6,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import curation, features, network, preprocessing, score_reports, training
+from .plans import archive, curation, features, ingest, network, preprocessing, score_reports, training
 from .streaming import jobs as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -50,12 +50,16 @@ JOBS: dict[str, Job] = {
     "write_images": curation.write_images,
     "extract_class_subset": curation.extract_class_subset,
     "resume_class_extraction": curation.resume_class_extraction,
+    "extract_until_exhausted": curation.extract_until_exhausted,
     "split_per_class": curation.split_per_class,
     "holdout_split": curation.holdout_split,
     "shuffle_rows": curation.shuffle_rows,
     "epoch_batches": curation.epoch_batches,
     "extraction_progress": curation.extraction_progress,
     "manifest_conflicts": curation.manifest_conflicts,
+    "merge_archive": archive.merge_archive,
+    "duplicate_image_report": archive.duplicate_image_report,
+    "folder_grade_agreement": archive.folder_grade_agreement,
     "delivery_delay_profile": score_reports.delivery_delay_profile,
     "materialize_features": features.materialize_features,
     "latest_features": features.latest_features,
@@ -70,6 +74,8 @@ JOBS: dict[str, Job] = {
     "fit_tree_regressor": training.fit_tree_regressor,
     "folder_classifier_train_test": training.folder_classifier_train_test,
     "binary_folder_demo": training.binary_folder_demo,
+    "retrain_folder_model": training.retrain_folder_model,
+    "screen_patients": training.screen_patients,
     "fit_neural_classifier": training.fit_neural_classifier,
     "pixel_features": preprocessing.pixel_features,
     "network_inputs": preprocessing.network_inputs,
@@ -78,7 +84,12 @@ JOBS: dict[str, Job] = {
     "preprocess_gray_folder": preprocessing.preprocess_gray_folder,
     "preprocess_sharp_folder": preprocessing.preprocess_sharp_folder,
     "preprocess_equalized_folder": preprocessing.preprocess_equalized_folder,
+    "preprocess_undistorted_folder": preprocessing.preprocess_undistorted_folder,
+    "equalize_own_size_folder": preprocessing.equalize_own_size_folder,
+    "augment_training_images": preprocessing.augment_training_images,
     "deep_features": network.deep_features,
+    "train_on_network_features": network.train_on_network_features,
+    "ingest_collection": ingest.ingest_collection,
     "curate_and_train_network": network.curate_and_train_network,
     "stream_dedup_scores": streams.stream_dedup_scores,
     "stream_windowed_accuracy": streams.stream_windowed_accuracy,

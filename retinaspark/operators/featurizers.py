@@ -1,21 +1,27 @@
 """Frozen pretrained image networks applied on the executors.
 
-The user supplies the network as an ONNX file on storage every executor can
-read. Each Python worker loads it once (``predict_batch_udf`` caches the
-predict function) and runs whole Arrow batches through it.
+The user supplies the network as an ONNX file on any storage that the executors
+reach. Each Python worker loads it once (``predict_batch_udf`` caches the
+predict function) and runs whole Arrow batches through it. ``NetworkFeatures``
+puts the network into a pipeline and is saved together with its file.
 """
 
 from typing import Optional, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import predict_batch_udf
+from pyspark import keyword_only
+from pyspark.ml import Transformer
+from pyspark.ml.functions import array_to_vector, predict_batch_udf
+from pyspark.ml.param.shared import HasInputCol, HasOutputCol, Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
 from ..functions import pixels as P
 from ..session import ship_package
+from ..sources.filesystem import read_file, write_file
 from .images import IMAGE_FIELDS, _float_lists, _rows
 
 
@@ -23,14 +29,10 @@ def model_input_shape(model_path: str) -> list:
     """Input tensor shape declared by an ONNX model (symbolic sizes as None)."""
     import onnxruntime as ort
 
-    s = ort.InferenceSession(_local(model_path), providers=["CPUExecutionProvider"])
+    s = ort.InferenceSession(read_file(model_path), providers=["CPUExecutionProvider"])
     return [d if isinstance(d, int) else None for d in s.get_inputs()[0].shape]
 
 
-def _local(path: str) -> str:
-    return path[5:] if path.startswith("file:") and not path.startswith("file://") else path.replace("file://", "")
-
-
 def network_tensor(image: Column, channels: int, height: int, width: int) -> Column:
     """Image as a flat channels x height x width float tensor: RGB order, scaled to [-1, 1]."""
     def run(img: pa.Array) -> pa.Array:
@@ -61,12 +63,11 @@ def deep_features(image: Column, model_path: str, shape: Optional[Sequence[int]]
     declared = model_input_shape(model_path)
     batched = len(declared) == 4
     c, h, w = shape or (declared[1:] if batched else declared)
-    local = _local(model_path)
 
     def make_predict_fn():
         import onnxruntime as ort
 
-        sess = ort.InferenceSession(local, providers=["CPUExecutionProvider"])
+        sess = ort.InferenceSession(read_file(model_path), providers=["CPUExecutionProvider"])
         name = sess.get_inputs()[0].name
 
         def predict(x: np.ndarray) -> np.ndarray:
@@ -82,3 +83,41 @@ def deep_features(image: Column, model_path: str, shape: Optional[Sequence[int]]
     udf = predict_batch_udf(make_predict_fn, return_type=ArrayType(FloatType()), batch_size=batch_size,
                             input_tensor_shapes=[[c * h * w]])
     return udf(network_tensor(image, c, h, w))
+
+
+class _NetworkWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        write_file(f"{path}/network.onnx", read_file(self.instance.getOrDefault("network")))
+
+
+class _NetworkReader(DefaultParamsReader):
+    def load(self, path: str) -> "NetworkFeatures":
+        return super().load(path)._set(network=f"{path}/network.onnx")
+
+
+class NetworkFeatures(Transformer, HasInputCol, HasOutputCol, MLReadable, MLWritable):
+    """Pipeline stage: image struct -> output vector of a frozen ONNX network.
+
+    Saving the stage, alone or in a pipeline, stores a copy of the network
+    with it, so a loaded pipeline takes images and needs no other file.
+    """
+
+    network = Param(Params._dummy(), "network", "path of the ONNX file", typeConverter=TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, network: str | None = None, inputCol: str = "image", outputCol: str = "vec"):
+        super().__init__()
+        self._setDefault(inputCol="image", outputCol="vec")
+        self._set(**self._input_kwargs)
+
+    def write(self) -> _NetworkWriter:
+        return _NetworkWriter(self)
+
+    @classmethod
+    def read(cls) -> _NetworkReader:
+        return _NetworkReader(cls)
+
+    def _transform(self, df):
+        features = deep_features(F.col(self.getInputCol()), self.getOrDefault(self.network))
+        return df.withColumn(self.getOutputCol(), array_to_vector(features)).drop(self.getInputCol())

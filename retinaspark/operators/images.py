@@ -54,7 +54,7 @@ def _rows(image: pa.Array):
             yield False, None
             continue
         buf = data[i].as_buffer()
-        if buf is None or buf.size < h * w * c:
+        if buf is None or buf.size != h * w * c:
             yield False, None
             continue
         yield True, P.as_array(np.frombuffer(buf, dtype=np.uint8), int(h), int(w), int(c))
@@ -109,34 +109,44 @@ def flatten_pixels(image: Column) -> Column:
     return udf(F.struct(*[image.getField(f).alias(f) for f in IMAGE_FIELDS]))
 
 
+#: Folder recipes: the size to start from (None keeps the image's own), steps in order, and the
+#: length that the longer side gets at the end.
 RECIPES = {
-    # name: (size, steps); steps run in order on the resized image
-    "color": (400, ("colour",)),
-    "gray": (400, ("grey", "colour")),
-    "sharp": (200, ("grey", "sharpen", "colour")),
-    "equalized": (200, ("grey", "sharpen", "clahe", "colour")),
+    "color": {"size": 400, "steps": ("colour",)},
+    "gray": {"size": 400, "steps": ("grey", "colour")},
+    "sharp": {"size": 200, "steps": ("grey", "sharpen", "colour")},
+    "equalized": {"size": 200, "steps": ("grey", "sharpen", "clahe", "colour")},
+    "undistorted": {"size": None, "steps": ("colour", "sharpen"), "longest": 200},
+    "equalized_own_size": {"size": None, "steps": ("grey", "clahe", "colour")},
 }
 
+#: Side of a square, (height, width), or None for the image's own size.
+Size = int | tuple[int, int] | None
 
-def apply_steps(a: np.ndarray, size: int, steps, clip_limit: float = 40.0, grid=(8, 8)) -> np.ndarray:
-    """Resize to size x size, then run ``steps`` (grey, sharpen, clahe, colour) in order."""
-    x = P.resize_nearest(a, size, size)
+
+def apply_steps(a: np.ndarray, size: Size, steps, clip_limit: int = 40, grid=(8, 8),
+                longest: int | None = None) -> np.ndarray:
+    """Resize to ``size``, run ``steps`` (grey, sharpen, clahe, colour) in order, then fit within ``longest``."""
+    x = a
+    if size is not None:
+        x = P.resize_nearest(a, *(size if isinstance(size, tuple) else (size, size)))
     for s in steps:
         if s == "grey":
             x = P.to_grey(x)
         elif s == "sharpen":
-            x = P.sharpen(x if x.ndim == 2 else P.to_grey(x))
+            x = P.sharpen(x)
         elif s == "clahe":
             x = P.clahe(x if x.ndim == 2 else P.to_grey(x), clip_limit, grid)
         elif s == "colour":
             x = P.to_colour(x)
         else:
             raise ValueError(f"unknown step {s!r}")
-    return x
+    return x if longest is None else P.fit_within(x, longest)
 
 
-def recipe(image: Column, size: int, steps, clip_limit: float = 40.0, grid=(8, 8)) -> Column:
-    """Processed image struct (height, width, nChannels, mode, data) after resize and ``steps``."""
+def recipe(image: Column, size: Size, steps, clip_limit: int = 40, grid=(8, 8),
+           longest: int | None = None) -> Column:
+    """Processed image struct (height, width, nChannels, mode, data) after ``apply_steps``."""
     def run(img: pa.Array) -> pa.Array:
         hs, ws, cs, ms, ds, mask = [], [], [], [], [], []
         for ok, a in _rows(img):
@@ -144,7 +154,7 @@ def recipe(image: Column, size: int, steps, clip_limit: float = 40.0, grid=(8, 8
                 hs.append(None); ws.append(None); cs.append(None); ms.append(None); ds.append(None)
                 mask.append(True)
                 continue
-            x = apply_steps(a, size, steps, clip_limit, grid)
+            x = apply_steps(a, size, steps, clip_limit, grid, longest)
             if x.ndim == 2:
                 x = x[..., None]
             hs.append(x.shape[0]); ws.append(x.shape[1]); cs.append(x.shape[2])
@@ -207,56 +217,55 @@ def conv_vector(image: Column, size: int = 200, seed: int = 0, filters: int = 32
 # Python pass; chain steps through ``apply_recipe`` rather than calling these
 # one after another, so that a recipe costs a single pass.
 
-def apply_recipe(df, size: int, steps, image: str = "image", clip_limit: float = 40.0, grid=(8, 8)):
-    """Resize ``image`` to size x size and run ``steps`` ('grey', 'sharpen', 'clahe', 'colour')."""
-    return df.withColumn(image, recipe(F.col(image), size, tuple(steps), clip_limit, grid))
+def apply_recipe(df, size: Size, steps, image: str = "image", clip_limit: int = 40, grid=(8, 8),
+                 longest: int | None = None):
+    """Replace ``image`` by the result of ``apply_steps``."""
+    return df.withColumn(image, recipe(F.col(image), size, tuple(steps), clip_limit, grid, longest))
 
 
 def resize(df, width: int, height: int, image: str = "image"):
-    """Nearest-neighbour resize, aspect ratio ignored (square sizes; use ``apply_recipe`` to add steps)."""
-    if width != height:
-        raise ValueError("resize takes square sizes")
-    return apply_recipe(df, width, (), image)
+    """Nearest-neighbour resize to any width and height, aspect ratio ignored."""
+    return apply_recipe(df, (height, width), (), image)
 
 
-def to_grey(df, size: int, image: str = "image"):
-    """Resize and convert to one 8-bit luma channel."""
+def to_grey(df, size: Size = None, image: str = "image"):
+    """One 8-bit luma channel, at the image's own size unless ``size`` names another."""
     return apply_recipe(df, size, ("grey",), image)
 
 
-def to_colour(df, size: int, image: str = "image"):
-    """Resize and make three channels (grey repeated, alpha dropped)."""
+def to_colour(df, size: Size = None, image: str = "image"):
+    """Three channels (grey repeated, alpha dropped), at the image's own size unless ``size`` names another."""
     return apply_recipe(df, size, ("colour",), image)
 
 
-def sharpen(df, size: int, image: str = "image"):
-    """Resize, grey, 3x3 sharpen."""
-    return apply_recipe(df, size, ("grey", "sharpen"), image)
+def sharpen(df, size: Size = None, image: str = "image"):
+    """3x3 sharpening of each channel, at the image's own size unless ``size`` names another."""
+    return apply_recipe(df, size, ("sharpen",), image)
 
 
-def clahe(df, size: int, clip_limit: float = 40.0, grid=(8, 8), image: str = "image"):
-    """Resize, grey, contrast-limited adaptive histogram equalisation."""
+def clahe(df, size: Size = None, clip_limit: int = 40, grid=(8, 8), image: str = "image"):
+    """Grey, contrast-limited adaptive histogram equalisation."""
     return apply_recipe(df, size, ("grey", "clahe"), image, clip_limit, grid)
 
 
 def prep_color(df, image: str = "image"):
     """400x400, three channels."""
-    return apply_recipe(df, *RECIPES["color"], image=image)
+    return apply_recipe(df, **RECIPES["color"], image=image)
 
 
 def prep_gray(df, image: str = "image"):
     """400x400, grey, three equal channels."""
-    return apply_recipe(df, *RECIPES["gray"], image=image)
+    return apply_recipe(df, **RECIPES["gray"], image=image)
 
 
 def prep_sharp(df, image: str = "image"):
     """200x200, grey, sharpen, three equal channels."""
-    return apply_recipe(df, *RECIPES["sharp"], image=image)
+    return apply_recipe(df, **RECIPES["sharp"], image=image)
 
 
 def prep_equalized(df, image: str = "image"):
     """200x200, grey, sharpen, CLAHE, three equal channels."""
-    return apply_recipe(df, *RECIPES["equalized"], image=image)
+    return apply_recipe(df, **RECIPES["equalized"], image=image)
 
 
 def augment_copies(df, copies: int, key: str = "image_id", image: str = "image", rotation: float = 15.0,
@@ -274,8 +283,9 @@ def augment_copies(df, copies: int, key: str = "image_id", image: str = "image",
     def u(i):
         return seeded_hash(seed * 16 + i, tag) * 2 - 1
 
-    params = F.struct((u(1) * rotation).alias("angle"), (u(2) * shift).alias("shift_y"),
-                      (u(3) * shift).alias("shift_x"), (1 + u(4) * zoom).alias("zoom_y"),
+    side = F.col(image).getField
+    params = F.struct((u(1) * rotation).alias("angle"), (u(2) * shift * side("height")).alias("shift_y"),
+                      (u(3) * shift * side("width")).alias("shift_x"), (1 + u(4) * zoom).alias("zoom_y"),
                       (1 + u(5) * zoom).alias("zoom_x"))
     out = df.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(copies))))
     return out.withColumn(image, augment(F.col(image), params))

@@ -25,6 +25,11 @@ def take_first(df: DataFrame, order_by: list[str], n: int = 100) -> DataFrame:
     return df.orderBy(*order_by).limit(n)
 
 
+def _wanted(lines: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Lines of classes that have a quota other than 0, with that quota."""
+    return lines.join(quotas.where("quota <> 0").select(F.col("label").cast("int").alias("label"), "quota"), "label")
+
+
 def class_quota(manifest: DataFrame, quotas: DataFrame) -> DataFrame:
     """Each class's first ``quota`` usable lines per manifest, in file order, all classes in one pass.
 
@@ -32,20 +37,20 @@ def class_quota(manifest: DataFrame, quotas: DataFrame) -> DataFrame:
     it has; repeated lines each use quota. Columns: seq, manifest, label,
     image_id, rank. ``quotas`` is the small per-class table, broadcast after a size check.
     """
-    lines = valid_lines(manifest)
-    ranked = rank_rows(lines, ["manifest", "label"], ["seq"], "rank")
-    q = quotas.select(F.col("label").cast("int").alias("label"), "quota")
-    taken = ranked.join(q, "label").where((F.col("quota") < 0) | (F.col("rank") <= F.col("quota")))
+    ranked = rank_rows(_wanted(valid_lines(manifest), quotas), ["manifest", "label"], ["seq"], "rank")
+    taken = ranked.where((F.col("quota") < 0) | (F.col("rank") <= F.col("quota")))
     return taken.select("seq", "manifest", "label", "image_id", "rank")
 
 
-def next_class_batch(manifest: DataFrame, cursor: DataFrame, quotas: DataFrame) -> DataFrame:
+def next_class_batch(manifest: DataFrame, cursor: DataFrame, quotas: DataFrame,
+                     batches: int | None = 1) -> DataFrame:
     """Resume a per-class extraction after each (manifest, label)'s latest cursor.
 
     The cursor of a pair is its row with the highest batch_id; a pair without
     one starts before the first line with batch_id 0. Returns the next batch:
-    seq, manifest, label, batch_id (cursor's + 1), image_id. A cursor whose
-    last_seq is not a line of its manifest fails the job.
+    seq, manifest, label, batch_id (cursor's + 1), image_id. ``batches`` takes
+    several batches of one quota each in the same pass, None all that are left.
+    A cursor whose last_seq is not a line of its manifest fails the job.
     """
     current = (cursor.groupBy("manifest", "label")
                .agg(F.max_by(F.struct("batch_id", "last_seq"), "batch_id").alias("c"))
@@ -61,10 +66,10 @@ def next_class_batch(manifest: DataFrame, cursor: DataFrame, quotas: DataFrame)
     lines = valid_lines(manifest).join(checked, ["manifest", "label"], "left")
     pending = (lines.where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
                .withColumn("batch_id", F.coalesce(F.col("cur_batch"), F.lit(0)).cast("bigint") + 1))
-    ranked = rank_rows(pending, ["manifest", "label"], ["seq"], "rank")
-    q = quotas.select(F.col("label").cast("int").alias("label"), "quota")
-    taken = ranked.join(q, "label").where((F.col("quota") < 0) | (F.col("rank") <= F.col("quota")))
-    return taken.select("seq", "manifest", "label", "batch_id", "image_id")
+    ranked = rank_rows(_wanted(pending, quotas), ["manifest", "label"], ["seq"], "rank")
+    more = F.when(F.col("quota") < 0, 0).otherwise(F.floor((F.col("rank") - 1) / F.col("quota")))
+    taken = ranked if batches is None else ranked.where(more < batches)
+    return taken.select("seq", "manifest", "label", (F.col("batch_id") + more).alias("batch_id"), "image_id")
 
 
 def new_cursors(batch: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.labels import NUM_CLASSES
-from ..functions.paths import class_folder, collection_of, file_key, file_stem, folder_prefix
+from ..functions.paths import class_folder, collection_of, file_key, file_stem, folder_prefix, parent_folder
 from ..operators import labelling as L
 from ..operators import sampling as S
 from ..operators.validation import validate_manifest as validate_lines
@@ -306,8 +306,8 @@ def missing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 MISSING_FILES_SQL = with_ctes(LINES_CTE, IMAGES_CTE) + r"""
 , named AS (SELECT * FROM lines WHERE file_name IS NOT NULL
               AND regexp_replace(file_name, '^\s+|\s+$', '', 'g') <> ''
-              AND NOT (lower(regexp_replace(file_name, '^\s+|\s+$', '', 'g')) = 'image'
-                       AND lower(COALESCE(regexp_replace(level, '^\s+|\s+$', '', 'g'), '')) = 'level'))
+              AND NOT (regexp_replace(file_name, '^\s+|\s+$', '', 'g') = 'image'
+                       AND COALESCE(regexp_replace(level, '^\s+|\s+$', '', 'g'), '') = 'level'))
 SELECT manifest, key AS image_id, COUNT(*) AS lines, MIN(seq) AS first_seq FROM named n
 WHERE NOT EXISTS (SELECT 1 FROM imgs i WHERE i.folder = n.folder AND i.image_id = n.key)
 GROUP BY manifest, key
@@ -394,29 +394,34 @@ WHERE i.height > 0
 
 # ---------------------------------------------------------------- extraction
 
+def _with_files(taken: DataFrame, images: DataFrame) -> DataFrame:
+    """Add ``folder`` and ``found``: whether the manifest's folder holds a file of that id."""
+    keys = image_keys(images).withColumn("found", F.lit(True))
+    return (taken.withColumn("folder", parent_folder(F.col("manifest"))).join(keys, ["folder", "image_id"], "left")
+            .withColumn("found", F.coalesce("found", F.lit(False))))
+
+
+def _write_extraction(taken: DataFrame, images: DataFrame, base: str) -> None:
+    """Write the taken lines as a manifest, the lines without a file, and a copy of the named images per label."""
+    write_manifest(taken, f"{base}/manifest", mode="overwrite")
+    write_table(taken.where(~F.col("found")).drop("folder"), f"{base}/missing", mode="overwrite")
+    wanted = taken.where("found").select("folder", "image_id", "label").distinct()
+    files = images.select("path", parent_folder(F.col("path")).alias("folder"), file_key(F.col("path")).alias("image_id"),
+                          "image")
+    copy_images(files.join(wanted, ["folder", "image_id"]).select("path", "label", "image"), f"{base}/images",
+                mode="overwrite")
+
+
 def extract_class_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per manifest, each class's first quota lines; writes the output manifest, copies and missing list.
 
     Columns: seq, manifest, image_id, label, found. Missing files still use quota.
     """
-    imgs, man = _images(spark, data_dir), _manifest(spark, data_dir)
-    taken = S.class_quota(man, read_table(spark, data_dir, "class_quotas"))
-    keys = image_keys(imgs).withColumn("found", F.lit(True))
-    folders = man.select("manifest", F.regexp_extract("manifest", r"^(.*)/[^/]*$", 1).alias("folder")).distinct()
-    out = (taken.join(folders, "manifest")
-           .join(keys, ["folder", "image_id"], "left")
-           .select("seq", "manifest", "image_id", "label", F.coalesce("found", F.lit(False)).alias("found"))
-           ).checkpoint(eager=True)
-    base = job_dir(spark, "extract_class_subset", data_dir)
-    write_manifest(out, f"{base}/manifest", mode="overwrite")
-    write_table(out.where(~F.col("found")), f"{base}/missing", mode="overwrite")
-    wanted = (out.where("found").join(folders, "manifest")
-              .select("folder", "image_id", "label").distinct())
-    files = imgs.select("path", F.regexp_extract("path", r"^(.*)/[^/]*$", 1).alias("folder"),
-                        file_key(F.col("path")).alias("image_id"), "image")
-    copy_images(files.join(wanted, ["folder", "image_id"]).select("path", "label", "image"), f"{base}/images",
-                mode="overwrite")
-    return out
+    imgs = _images(spark, data_dir)
+    taken = S.class_quota(_manifest(spark, data_dir), read_table(spark, data_dir, "class_quotas")).drop("rank")
+    out = _with_files(taken, imgs).checkpoint()
+    _write_extraction(out, imgs, job_dir(spark, "extract_class_subset", data_dir))
+    return out.select("seq", "manifest", "image_id", "label", "found")
 
 
 EXTRACT_CLASS_SUBSET_SQL = with_ctes(LINES_CTE, IMAGES_CTE) + r"""
@@ -453,6 +458,50 @@ FROM r JOIN class_quotas q ON r.label = q.label WHERE q.quota < 0 OR r.rk <= q.q
 """
 
 
+def extract_until_exhausted(spark: SparkSession, data_dir: str, batches: int | None = None) -> DataFrame:
+    """Repeat the per-class extraction until nothing is left: every taken line with its batch.
+
+    Each run continues from the cursors that the last one wrote and takes up
+    to ``batches`` quotas per manifest and class; by default all, so that the
+    second run finds nothing. Writes one output manifest, the named images,
+    the lines without a file and the final cursors.
+    """
+    imgs, man, quotas = _images(spark, data_dir), _manifest(spark, data_dir), read_table(spark, data_dir, "class_quotas")
+    base = job_dir(spark, "extract_until_exhausted", data_dir)
+    columns = ["manifest", "label", "batch_id", "last_seq", "last_image_id"]
+    write_table(read_table(spark, data_dir, "extract_cursor").select(*columns), f"{base}/cursors/run=0", mode="overwrite")
+    run = 0
+    while True:
+        cursors = [spark.read.parquet(f"{base}/cursors/run={k}").select(*columns) for k in range(run + 1)]
+        batch = S.next_class_batch(man, L.union_all(*cursors), quotas, batches).checkpoint()
+        if batch.isEmpty():
+            break
+        run += 1
+        write_table(batch, f"{base}/taken/run={run}", mode="overwrite")
+        write_table(S.new_cursors(batch), f"{base}/cursors/run={run}", mode="overwrite")
+    runs = [batch] + [spark.read.parquet(f"{base}/taken/run={k}") for k in range(1, run + 1)]
+    out = _with_files(L.union_all(*runs), imgs).checkpoint()
+    _write_extraction(out, imgs, base)
+    latest = L.union_all(*cursors).groupBy("manifest", "label").agg(
+        F.max_by(F.struct("batch_id", "last_seq", "last_image_id"), "batch_id").alias("c"))
+    write_table(latest.select("manifest", "label", "c.*"), f"{base}/final_cursors", mode="overwrite")
+    return out.select("seq", "manifest", "label", "batch_id", "image_id", "found")
+
+
+EXTRACT_UNTIL_EXHAUSTED_SQL = with_ctes(LINES_CTE, IMAGES_CTE) + r"""
+, cur AS (SELECT manifest, label, MAX(batch_id) AS b, arg_max(last_seq, batch_id) AS ls
+          FROM extract_cursor GROUP BY manifest, label),
+p AS (SELECT v.*, COALESCE(c.b, 0) AS b, q.quota,
+             ROW_NUMBER() OVER (PARTITION BY v.manifest, v.label ORDER BY v.seq) - 1 AS place
+      FROM valid v LEFT JOIN cur c ON v.manifest = c.manifest AND v.label = c.label
+      JOIN class_quotas q ON v.label = q.label WHERE q.quota <> 0 AND (c.ls IS NULL OR v.seq > c.ls)),
+files AS (SELECT DISTINCT folder, image_id FROM imgs)
+SELECT seq, manifest, label, CAST(b + 1 + CASE WHEN quota < 0 THEN 0 ELSE place // quota END AS BIGINT) AS batch_id,
+       key AS image_id, EXISTS (SELECT 1 FROM files WHERE files.folder = p.folder AND files.image_id = key) AS found
+FROM p
+"""
+
+
 # ---------------------------------------------------------------- splits
 
 def _labelled(spark, d):

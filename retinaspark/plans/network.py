@@ -2,35 +2,54 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.paths import file_key, parent_folder
-from ..operators.featurizers import deep_features as embed
+from ..functions.paths import class_folder, file_key, parent_folder
+from ..operators import models as M
+from ..operators.featurizers import NetworkFeatures, deep_features as embed
 from ..operators.images import augment_copies, bound_arrow_batches, pixel_vector, recipe
+from ..operators.metrics import accuracy_table
 from ..operators.sampling import holdout_split, next_class_batch
-from ..session import read_table
+from ..session import job_dir, read_table
+from ..sources.writers import write_table
 from .training import fit_mlp_report
 
 
-def sample_network_path() -> str:
-    """A small ONNX network shipped with onnxruntime, for trying the job without a model of one's own."""
-    import onnxruntime
+def _required(network: str | None) -> str:
+    if not network:
+        raise ValueError("this job needs a pretrained image network: pass the path of an ONNX file as 'network'")
+    return network
 
-    return os.path.join(os.path.dirname(onnxruntime.__file__), "datasets", "sigmoid.onnx")
 
+def deep_features(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
+    """Embed every decodable image with the frozen pretrained ``network`` (an ONNX file): path, features."""
+    _required(network)
+    bound_arrow_batches(spark, 256)
+    imgs = read_table(spark, data_dir, "fundus_images").where(F.col("image.height") > 0)
+    return imgs.select("path", embed(F.col("image"), network).alias("features"))
 
-def deep_features(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Embed every decodable image with a frozen pretrained network: path, features.
 
-    ``model_path`` names the user's ONNX network; without one, a sample
-    network is used so the job can be exercised end to end.
+def train_on_network_features(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
+    """Fit a frozen network and logistic regression as one unit on two-class training folders; score the test folders.
+
+    The saved unit takes images. It is loaded again for scoring, and its test
+    accuracy is written beside it.
     """
+    _required(network)
     bound_arrow_batches(spark, 256)
-    imgs = read_table(spark, data_dir, "fundus_images").where(F.col("image.height") > 0)
-    return imgs.select("path", embed(F.col("image"), model_path or sample_network_path()).alias("features"))
+    images = read_table(spark, data_dir, "fundus_images").where(F.col("image.height") > 0).select(
+        "path", "image", class_folder(F.col("path")).alias("folder"))
+    images = images.withColumn("label", F.col("folder").endswith("positive").cast("int"))
+    unit = M.fit_pipeline(images.where(F.col("folder").isin("training/negative", "training/positive")),
+                          NetworkFeatures(network=network), M.logistic(max_iter=20))
+    base = job_dir(spark, "train_on_network_features", data_dir)
+    M.save_model(unit, f"{base}/unit")
+    test = images.where(F.col("folder").isin("test/negative", "test/positive"))
+    scored = M.load_model(f"{base}/unit").transform(test).select("path", "label", "prediction").checkpoint()
+    report = accuracy_table(scored.withColumn("model", F.lit("network_logreg")), ["model"])
+    write_table(report, f"{base}/test_accuracy", mode="overwrite")
+    return scored
 
 
 def curate_and_train_network(spark: SparkSession, data_dir: str, copies: int = 2, size: int = 16) -> DataFrame:

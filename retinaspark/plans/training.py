@@ -185,10 +185,10 @@ def fit_tree_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- pixel learners
 
-def _five_class_folder_images(spark, data_dir) -> DataFrame:
+def _five_class_folder_images(spark, data_dir, table: str = "fundus_images") -> DataFrame:
     fl = read_table(spark, data_dir, "folder_labels").where(
         ~F.col("folder").endswith("negative") & ~F.col("folder").endswith("positive"))
-    return class_folder_images(read_table(spark, data_dir, "fundus_images"), fl, keep_pixels=True)
+    return class_folder_images(read_table(spark, data_dir, table), fl, keep_pixels=True)
 
 
 def folder_model_path(spark: SparkSession, data_dir: str) -> str:
@@ -209,6 +209,52 @@ def folder_classifier_train_test(spark: SparkSession, data_dir: str) -> DataFram
     return classification_metrics(pred.withColumn("model", F.lit("ovr_naive_bayes")), ["model", "split"])
 
 
+def retrain_folder_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the archive's training folders to a saved naive Bayes model; old and new model on the same test folders.
+
+    Models are kept as class counts and pixel sums, so retraining reads only
+    the new images. Archive images whose id is among the test images stay out.
+    """
+    bound_arrow_batches(spark, 2048)
+
+    def pixels(images: DataFrame) -> DataFrame:
+        return images.select("image_id", "label", pixel_vector(F.col("image"), 16).alias("features"))
+
+    collection = _five_class_folder_images(spark, data_dir)
+    test = collection.where(F.col("split") == "test")
+    archive = _five_class_folder_images(spark, data_dir, "archive_images").where(F.col("split") == "train")
+    more = archive.join(test.select("image_id").distinct(), "image_id", "left_anti")
+    models = _models_dir(spark, data_dir, "retrain_folder_model")
+    M.save_nb(M.nb_params(M.nb_state(pixels(collection.where(F.col("split") == "train"))), 256), f"{models}/saved")
+    state = M.load_nb(spark, f"{models}/saved").select("label", "n", "feature_sums")
+    M.save_nb(M.nb_params(M.nb_add(state, M.nb_state(pixels(more))), 256), f"{models}/retrained")
+
+    params = {name: M.load_nb(spark, f"{models}/{name}").collect() for name in ("saved", "retrained")}
+    hits = [(M.nb_score_columns(rows)[1] == F.col("label")).cast("double").alias(name) for name, rows in params.items()]
+    found = pixels(test).select(*hits).agg(F.count(F.lit(1)).alias("n_test"), *[F.avg(name).alias(name) for name in params])
+    report = F.explode(F.array(*[
+        F.struct(F.lit(name).alias("model"), F.lit(sum(r["n"] for r in rows)).cast("bigint").alias("n_train"), "n_test",
+                 F.col(name).alias("accuracy"), (1 - F.col(name)).alias("error")) for name, rows in params.items()]))
+    return found.select(report.alias("r")).select("r.*")
+
+
+def screen_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether either eye of each held-out person shows disease, by a naive Bayes model of other people's images.
+
+    A person is the image id without its last '_' part. All images of one
+    person are on the same side of the split, so no eye helps to grade its pair.
+    """
+    rows = feature_table(spark, data_dir).select(
+        F.regexp_replace("image_id", "_[^_]*$", "").alias("patient_id"), (F.col("label") > 0).cast("int").alias("label"), "features")
+    training = seeded_hash(0, F.col("patient_id")) < TRAIN_SHARE
+    model = f"{_models_dir(spark, data_dir, 'screen_patients')}/naive_bayes"
+    M.save_nb(M.nb_params(M.nb_state(rows.where(training), classes=2), FEATURE_WIDTH), model)
+    _, positive = M.nb_score_columns(M.load_nb(spark, model).collect())
+    return (rows.where(~training).withColumn("positive", positive.cast("int")).groupBy("patient_id")
+            .agg(F.count(F.lit(1)).alias("images"), F.sum("positive").alias("positive_images"),
+                 F.max("label").alias("label"), F.max("positive").alias("prediction")))
+
+
 def binary_folder_demo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binary logistic regression on 16x16 grey pixels of two-class folders; accuracy per split.
 

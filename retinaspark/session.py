@@ -28,7 +28,9 @@ def shared_dir(spark: SparkSession) -> str:
         )
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(d)
-    return d.rstrip("/")
+    # With its scheme, executors find the folder without knowing the cluster's default storage.
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(d)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
 
 
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.paths import class_folder, file_key, parent_folder
+from ..functions.paths import class_folder, file_key, parent_folder, plain_path
 
 
 def read_image_folder(spark: SparkSession, path: str, drop_invalid: bool = False,
@@ -25,9 +25,7 @@ def read_image_folder(spark: SparkSession, path: str, drop_invalid: bool = False
           .option("dropInvalid", drop_invalid)
           .option("recursiveFileLookup", recursive)
           .load(path))
-    origin = F.col("image.origin")
-    plain = F.regexp_replace(F.url_decode(F.regexp_replace(origin, r"\+", "%2B")), r"^file:///", "file:/")
-    return df.select(plain.alias("path"), "image")
+    return df.select(plain_path(F.col("image.origin")).alias("path"), "image")
 
 
 def list_image_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
@@ -65,7 +63,7 @@ def has_consistent_size(image: str = "image") -> Column:
 def image_listing(images: DataFrame, drop_invalid: bool = False) -> DataFrame:
     """One row per file: path, id, origin, dimensions, byte count and validity.
 
-    Only the pixel length is read from ``data``, never the pixels themselves.
+    The byte count reads the whole pixel column; leave ``n_bytes`` out to spare it.
     """
     out = images.select(
         "path",

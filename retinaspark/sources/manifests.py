@@ -11,22 +11,26 @@ from pyspark.sql import functions as F
 
 from ..functions.labels import (is_header_line, is_valid_line, line_key, parse_level,
                                 trim_space)
-from ..functions.paths import parent_folder
+from ..functions.paths import parent_folder, plain_path
 from ..operators.ranking import rank_rows
 
 
-def read_manifest_csv(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+def read_manifest_csv(spark: SparkSession, path: str, header: bool = True, glob: str | None = None) -> DataFrame:
     """Read label CSVs by column position into a manifest table.
 
     Columns are taken by position whatever the header says. ``seq`` follows
     file order: file path, then byte offset of the split, then the row's place
-    within the split, so it is stable however the files are split.
+    within the split, so it is stable however the files are split. ``glob``
+    takes the files of that name anywhere below ``path``.
     """
-    raw = (spark.read.schema("file_name string, level string")
+    reader = spark.read.schema("file_name string, level string")
+    if glob:
+        reader = reader.option("recursiveFileLookup", True).option("pathGlobFilter", glob)
+    raw = (reader
            .option("header", header).option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False).csv(path)
            .select("file_name", "level",
-                   F.col("_metadata.file_path").alias("manifest"),
+                   plain_path(F.col("_metadata.file_path")).alias("manifest"),
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_mid")))
     ordered = rank_rows(raw, [], ["manifest", "_block", "_mid"], "seq")
@@ -103,4 +107,4 @@ def named_lines(manifest: DataFrame) -> DataFrame:
     """Lines with a non-blank file name that are not header lines."""
     return (manifest
             .where(F.col("file_name").isNotNull() & (trim_space(F.col("file_name")) != ""))
-            .where(~F.coalesce(is_header_line(F.col("file_name"), F.col("level")), F.lit(False))))
+            .where(~F.coalesce(is_header_line(F.col("file_name"), F.col("level"), any_case=False), F.lit(False))))

@@ -36,15 +36,16 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode
 def write_manifest(df: DataFrame, path: str, group: str = "manifest", mode: str = "errorifexists") -> None:
     """Write an output manifest (``image,level`` CSV) per ``group``, one folder each.
 
-    Rows are range-partitioned on (group, seq) and sorted, so each part file
-    holds a contiguous run of lines in file order under a single header line,
-    and a large group is written by many tasks rather than one. Read in name
-    order, the part files of a folder give the lines in file order.
+    Rows are range-partitioned on (group, seq) and sorted, so a large group is
+    written by many tasks. Read in name order, the part files of a folder give
+    the header line once and then the lines in file order.
     """
-    out = (df.select(F.regexp_replace(F.col(group), r"[^A-Za-z0-9_.-]", "_").alias("source"),
-                     "seq", F.col("image_id").alias("image"), F.col("label").alias("level"))
-           .repartitionByRange("source", "seq").sortWithinPartitions("source", "seq").drop("seq"))
-    out.write.mode(mode).partitionBy("source").option("header", True).csv(path)
+    keep_blanks = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    lines = df.select(F.col(group).alias("source"), "seq", F.to_csv(F.struct("image_id", "label"), keep_blanks).alias("value"))
+    header = lines.select("source").distinct().select(
+        "source", F.lit(None).cast("bigint").alias("seq"), F.lit("image,level").alias("value"))  # null sorts first
+    out = lines.unionByName(header).repartitionByRange("source", "seq").sortWithinPartitions("source", "seq")
+    out.drop("seq").write.mode(mode).partitionBy("source").text(path)
 
 
 def copy_images(images: DataFrame, path: str, partition_by: Sequence[str] = ("label",),

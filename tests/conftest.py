@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 TABLES = ["fundus_images", "grade_manifest", "folder_labels", "class_quotas", "extract_cursor",
-          "image_features", "scoring_log"]
+          "image_features", "scoring_log", "archive_images"]
 
 
 def data_root() -> str:

@@ -32,12 +32,11 @@ def test_extraction_writes_manifest_missing_list_and_copies(spark):
     out = curation.extract_class_subset(spark, d).collect()
     base = job_dir(spark, "extract_class_subset", d)
     written = []
-    for dirpath, _, files in os.walk(base.replace("file:", "") + "/manifest"):
-        for f in sorted(files):
-            if f.endswith(".csv"):
-                lines = open(os.path.join(dirpath, f)).read().splitlines()
-                assert lines[0] == "image,level" and lines.count("image,level") == 1
-                written += lines[1:]
+    for folder, _, files in os.walk(base.replace("file:", "") + "/manifest"):
+        lines = [line for f in sorted(files) if f.startswith("part-")
+                 for line in open(os.path.join(folder, f)).read().splitlines()]
+        assert lines.count("image,level") == (1 if lines else 0) and lines[:1] in ([], ["image,level"])
+        written += lines[1:]
     assert sorted(written) == sorted(f"{r.image_id},{r.label}" for r in out)
     missing = spark.read.parquet(f"{base}/missing").collect()
     assert sorted(r.seq for r in missing) == sorted(r.seq for r in out if not r.found)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from retinaspark.plans import curation, features, score_reports, training
+from retinaspark.plans import archive, curation, features, score_reports, training
 from retinaspark.streaming import jobs as streams
 
 from conftest import as_rows, data_root, duck
@@ -42,6 +42,10 @@ CASES = [
     (curation.write_images, curation.WRITE_IMAGES_SQL),
     (curation.extract_class_subset, curation.EXTRACT_CLASS_SUBSET_SQL),
     (curation.resume_class_extraction, curation.RESUME_CLASS_EXTRACTION_SQL),
+    (curation.extract_until_exhausted, curation.EXTRACT_UNTIL_EXHAUSTED_SQL),
+    (archive.merge_archive, archive.MERGE_ARCHIVE_SQL),
+    (archive.duplicate_image_report, archive.DUPLICATE_IMAGE_REPORT_SQL),
+    (archive.folder_grade_agreement, archive.FOLDER_GRADE_AGREEMENT_SQL),
     (curation.split_per_class, curation.SPLIT_PER_CLASS_SQL),
     (curation.holdout_split, curation.HOLDOUT_SPLIT_SQL),
     (curation.shuffle_rows, curation.SHUFFLE_ROWS_SQL),

@@ -25,9 +25,8 @@ def test_recipe_is_one_python_pass(spark):
     d = f"{data_root()}/sf0.01"
     from pyspark.sql import functions as F
     from retinaspark.operators.images import RECIPES, recipe
-    size, steps = RECIPES["equalized"]
     df = spark.read.parquet(f"{d}/fundus_images.parquet").where(F.col("image.height") > 0).select(
-        "path", recipe(F.col("image"), size, steps).alias("o"))
+        "path", recipe(F.col("image"), **RECIPES["equalized"]).alias("o"))
     assert _plan(df).count("ArrowEvalPython") == 1
 
 

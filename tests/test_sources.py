@@ -65,19 +65,14 @@ def test_manifest_csv_keeps_file_order_and_parses_leniently(spark, scratch):
     assert typed[202].label is None
 
 
-def test_output_manifest_has_one_header_per_file(spark, scratch):
+def test_output_manifest_starts_with_its_header(spark, scratch):
     df = spark.createDataFrame([(i, "file:/d/m.csv", f"k{i}", i % 5) for i in range(30)],
                                "seq bigint, manifest string, image_id string, label int")
     out = os.path.join(scratch, "man")
     write_manifest(df.repartition(6), out)
-    files = sorted(os.path.join(dp, f) for dp, _, fs in os.walk(out) for f in fs if f.endswith(".csv"))
-    assert files
-    body = []
-    for f in files:
-        text = open(f).read().splitlines()
-        assert text[0] == "image,level" and text.count("image,level") == 1
-        body += text[1:]
-    assert body == [f"k{i},{i % 5}" for i in range(30)]
+    files = sorted(os.path.join(dp, f) for dp, _, fs in os.walk(out) for f in fs if f.startswith("part-"))
+    text = [line for f in files for line in open(f).read().splitlines()]
+    assert text == ["image,level"] + [f"k{i},{i % 5}" for i in range(30)]
 
 
 def test_listing_and_byte_copy_of_selected_files(spark, scratch):
