@@ -1,18 +1,8 @@
-import math
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["fundus_images", "grade_manifest", "folder_labels", "class_quotas", "extract_cursor",
-          "image_features", "scoring_log", "archive_images"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -30,29 +20,3 @@ def spark():
 @pytest.fixture
 def scratch(tmp_path):
     return str(tmp_path)
-
-
-def duck(folder: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
-    return con
-
-
-def norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    if isinstance(v, (bytes, bytearray, memoryview)):
-        return bytes(v)
-    if hasattr(v, "hour"):
-        return v.replace(tzinfo=None).isoformat()
-    if hasattr(v, "isoformat"):
-        return v.isoformat()
-    return v
-
-
-def as_rows(rows):
-    return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)

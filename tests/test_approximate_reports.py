@@ -6,7 +6,7 @@ import pytest
 
 from retinaspark.plans import score_reports
 
-from conftest import data_root, duck
+from helpers import data_root, duck
 
 
 @pytest.mark.parametrize("folder", ["sf0.1", "odd"])

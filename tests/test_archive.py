@@ -13,8 +13,7 @@ from retinaspark.plans import archive, curation, training
 from retinaspark.session import job_dir
 from retinaspark.sources.writers import write_manifest
 
-from conftest import as_rows, data_root, duck
-from helpers import image_row, images
+from helpers import as_rows, data_root, duck, image_row, images
 
 
 def test_status_of_every_archive_file(spark):

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from retinaspark.plans import training
 from retinaspark.plans.features import feature_table
 
-from conftest import data_root
+from helpers import data_root
 
 
 def test_features_and_models_follow_their_input(spark, scratch):

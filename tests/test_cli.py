@@ -5,7 +5,7 @@ import inspect
 from retinaspark.__main__ import main
 from retinaspark.jobs import JOBS
 
-from conftest import data_root
+from helpers import data_root
 
 
 def test_registry_holds_jobs_of_spark_and_data_dir():

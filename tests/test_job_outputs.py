@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from retinaspark.plans import curation
 from retinaspark.session import job_dir
 
-from conftest import data_root
+from helpers import data_root
 
 
 def _d():

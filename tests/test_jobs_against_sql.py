@@ -5,7 +5,7 @@ import pytest
 from retinaspark.plans import archive, curation, features, score_reports, training
 from retinaspark.streaming import jobs as streams
 
-from conftest import as_rows, data_root, duck
+from helpers import as_rows, data_root, duck
 
 CASES = [
     (score_reports.model_metrics, score_reports.MODEL_METRICS_SQL),

@@ -7,7 +7,7 @@ from retinaspark.operators import models as M
 from retinaspark.plans import training
 from retinaspark.streaming import jobs as streams
 
-from conftest import data_root
+from helpers import data_root
 
 
 def _sf(name="sf0.1"):

@@ -4,7 +4,7 @@ import pytest
 
 from retinaspark.plans import curation, score_reports
 
-from conftest import data_root
+from helpers import data_root
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "MapInArrow", "MapInPandas", "PythonUDF")
 

@@ -8,7 +8,7 @@ import pytest
 
 from retinaspark.streaming import jobs as streams
 
-from conftest import as_rows, data_root, duck
+from helpers import as_rows, data_root, duck
 
 TABLES = ["fundus_images", "grade_manifest", "folder_labels", "class_quotas", "extract_cursor",
           "image_features", "scoring_log"]
