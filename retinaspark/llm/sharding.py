@@ -1,20 +1,22 @@
 """Even shards that keep linked documents together.
 
-Balanced label propagation: documents start in hashed shards; in every round each
-group of linked documents is drawn to the shard that holds most of it, and moves
-there as far as that shard has room. Groups larger than half a shard are divided
-first. Documents without links then fill what is left, so that all shards end
-with the same number of rows.
+Best fit: groups of linked documents go from the largest to the smallest, each
+whole into the fullest shard that still has room for it. Groups of one size move
+together, so this runs over counts per size, of which there are few however many
+documents there are. Groups larger than half a shard are divided, and their pieces
+come after all whole groups. Documents without links then fill what is left, so
+that all shards end with the same number of rows.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .workspace import Workspace
 
-#: Tasks that share the numbering of one shard's documents.
+#: Tasks that share the numbering of one shard's documents or of groups of one size.
 PARTS = 256
 
 
@@ -26,70 +28,72 @@ def _numbered(rows: DataFrame, shard: Column, near: Column, order: list[str]) ->
     sizes = sizes.select("_shard", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
     within = Window.partitionBy("_shard", "_part").orderBy(near, *order)
     keyed = keyed.withColumn("_row", F.row_number().over(within))
-    # at most PARTS rows a shard
+    # at most PARTS rows a shard or size
     return (keyed.join(F.broadcast(sizes), ["_shard", "_part"])
             .withColumn("number", F.col("_before") + F.col("_row") - 1).drop("_shard", "_part", "_before", "_row"))
 
 
-def _propagate(linked: DataFrame, room: list[int], rounds: int, work: Workspace) -> DataFrame:
-    """Move the rows of ``linked`` (group, shard, ...) towards the rest of their group."""
-    for turn in range(rounds):
-        held = linked.groupBy("group", "shard").agg(F.count("*").alias("n"))
-        most = F.max_by("shard", F.struct("n", F.xxhash64("group", "shard")))
-        drawn = held.groupBy("group").agg(most.alias("target"), F.count("*").alias("places")).where("places > 1")
-        wishes = held.join(drawn, "group").where("shard <> target").groupBy("shard", "target").agg(F.sum("n").alias("n")).collect()
-        if not wishes:
-            break
-        load = {r["shard"]: r["count"] for r in linked.groupBy("shard").count().collect()}
-        coming, going = ([sum(r["n"] for r in wishes if r[side] == s) for s in range(len(room))] for side in ("target", "shard"))
-        # a full shard takes as many as want to leave it
-        chance = [max(0, most - load.get(s, 0) + going[s]) / max(1, coming[s]) for s, most in enumerate(room)]
-        draw = F.pmod(F.xxhash64("group", F.lit(turn)), F.lit(1 << 20)) / float(1 << 20)
-        moved = drawn.where(draw < F.get(F.array(*map(F.lit, chance)), F.col("target")))
-        after = (linked.join(moved.select("group", "target"), "group", "left")
-                 .withColumn("shard", F.coalesce("target", "shard")).drop("target"))
-        stored = work.keep(after)
-        if turn:
-            work.drop(linked)
-        linked = stored
-    return linked
-
-
-def shard_rows(rows: DataFrame, shards: int, rounds: int = 4) -> DataFrame:
+def _best_fit(counts: dict[int, int], free: list[int]) -> list[tuple[int, int, int, int]]:
+    """Give groups of equal size to the fullest shards that still hold them whole.
+
+    ``counts`` has the number of groups by size; a negative size marks pieces of
+    a divided group, which come last. Returns size, first, end and shard: groups
+    ``first`` to ``end - 1`` of a size go to the shard. Others fit nowhere. What
+    they use is taken off ``free``, the free slots of every shard.
+    """
+    runs = []
+    for size in sorted(counts, key=lambda size: (size < 0, -abs(size))):
+        first = 0
+        for shard in sorted(range(len(free)), key=free.__getitem__):
+            n = min(counts[size] - first, free[shard] // abs(size))
+            if n:
+                runs.append((size, first, first + n, shard))
+                free[shard] -= n * abs(size)
+                first += n
+    return runs
+
+
+def shard_rows(rows: DataFrame, shards: int) -> DataFrame:
     """Add shard (from 0) and slot (gapless from 0 within the shard) to stored ``rows``.
 
     ``rows`` has doc_id and link; rows of equal link belong together, a null
-    link to none. Row counts of any two shards differ by one at most. Repeated
-    rows are placed one by one; no rows give no rows. A shard is only full
-    after its linked documents and as many others as it still takes.
+    link to none. Row counts of any two shards differ by one at most. A group of
+    up to half a shard is only parted when no shard has room for it beside other
+    such groups. Repeated rows are placed one by one; no rows give no rows.
     """
-    work = Workspace(rows.sparkSession, "sharding")
+    spark = rows.sparkSession
+    work = Workspace(spark, "sharding")
     columns = rows.columns
     total = rows.count()
     room = [total // shards + (s < total % shards) for s in range(shards)]
-    groups = rows.groupBy("link").agg(F.count("*").alias("members")).where("link is not null and members > 1")
-    rows = rows.join(groups, "link", "left")
+    links = rows.groupBy("link").agg(F.count("*").alias("members")).where("link is not null and members > 1")
+    rows = rows.join(links, "link", "left")
     parts = F.ceil(F.col("members") / max(1.0, total / shards / 2))
     group = F.when(F.col("members").isNotNull(), F.xxhash64("link", F.pmod(F.xxhash64("doc_id"), parts)))
-    rows = work.keep(rows.select(*columns, group.alias("group")))
-    first = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
-    linked = _propagate(rows.where("group is not null").withColumn("shard", first), room, rounds, work)
-
-    limits = F.array(*map(F.lit, room))
-    placed = work.keep(_numbered(linked, F.col("shard"), F.col("group"), columns).withColumnRenamed("number", "slot"))
-    fits = F.col("slot") < F.get(limits, F.col("shard"))
-    taken = {r["shard"]: r["count"] for r in placed.where(fits).groupBy("shard").count().collect()}
-    rest = rows.where("group is null").unionByName(placed.where(~fits).drop("shard", "slot"))
+    rows = work.keep(rows.select(*columns, group.alias("group"), F.when(parts > 1, -1).otherwise(1).alias("sign")))
+
+    groups = work.keep(rows.where("group is not null").groupBy("group").agg(F.sum("sign").alias("size")))
+    free = list(room)
+    runs = _best_fit({r["size"]: r["count"] for r in groups.groupBy("size").count().collect()}, free)
+    plan = pa.table(dict(zip(("_size", "first", "end", "shard"), zip(*runs) if runs else [[]] * 4)))
+    plan = spark.createDataFrame(plan.cast(pa.schema([(c, pa.int64()) for c in plan.column_names])))
+    groups = _numbered(groups, F.col("size"), F.col("group"), [])
+    here = (F.col("size") == F.col("_size")) & (F.col("number") >= F.col("first")) & (F.col("number") < F.col("end"))
+    homes = work.keep(groups.join(F.broadcast(plan), here).select("group", "shard"))
+
+    linked = work.keep(rows.where("group is not null").join(homes, "group", "left").select(*columns, "group", "shard"))
+    placed = _numbered(linked.where("shard is not null"), F.col("shard"), F.col("group"), columns).withColumnRenamed("number", "slot")
     # the n-th of the rest takes the n-th free slot, counted shard by shard
     starts = [0]
-    for s, most in enumerate(room):
-        starts.append(starts[-1] + most - taken.get(s, 0))
+    for slots in free:
+        starts.append(starts[-1] + slots)
+    rest = rows.where("group is null").drop("sign").unionByName(linked.where("shard is null").drop("shard"))
     rest = _numbered(rest, F.lit(0), F.coalesce("group", F.xxhash64("doc_id")), columns)
     shard = F.size(F.filter(F.array(*map(F.lit, starts[1:])), lambda start: start <= F.col("number")))
-    first_free = F.array(*(F.lit(taken.get(s, 0) - starts[s]) for s in range(shards)))
+    first_free = F.array(*(F.lit(room[s] - free[s] - starts[s]) for s in range(shards)))
     rest = rest.withColumn("shard", shard).withColumn("slot", F.col("number") + F.get(first_free, F.col("shard")))
     out = [*columns, F.col("shard").cast("int"), F.col("slot").cast("long")]
-    return placed.where(fits).select(*out).unionByName(rest.select(*out))
+    return placed.select(*out).unionByName(rest.select(*out))
 
 
 def shard_documents(docs: DataFrame, shards: int) -> DataFrame:

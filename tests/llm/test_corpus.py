@@ -87,6 +87,15 @@ def test_shards_are_even_and_keep_equal_texts(docs, linked, divided):
     assert (shards > 1).mean() <= divided
 
 
+def test_groups_stay_whole_beside_a_hot_text(docs):
+    """A third of all rows share one text; every other text takes less than half a shard."""
+    texts = ["hot"] * 1333 + [f"large {i % 20}" for i in range(800)] + [f"pair {i // 2}" for i in range(900)]
+    rows = list(enumerate(texts + [f"single {i}" for i in range(4000 - len(texts))]))
+    placed = sharding.shard_documents(docs(*rows), shards=40).toPandas()
+    assert (placed.groupby("shard").slot.agg(lambda s: sorted(s) == list(range(100)))).all() and len(placed) == 4000
+    assert placed.groupby(placed.doc_id.map(dict(rows))).shard.nunique().drop("hot").max() == 1
+
+
 def test_shards_of_odd_and_no_rows(docs):
     assert sorted(r.slot for r in sharding.shard_documents(docs(*ODD), shards=2).collect()) == [0, 0, 1, 1, 2, 2]
     assert sharding.shard_documents(docs(), shards=3).count() == 0
