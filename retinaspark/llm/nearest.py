@@ -77,7 +77,8 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int) -> DataFrame:
     ``vectors`` has vec_id and embedding. ``queries`` chooses the rows that ask;
     all others answer, and ties go to the smaller vec_id. The bounds never drop a
     true neighbour, so the result is exact. Vectors that are null, empty, all
-    zero or hold a null or non-finite component take no part. Other columns are ignored.
+    zero or hold a null or non-finite component take no part. Repeated rows count
+    once; different vectors that share a vec_id each get k results. Other columns are ignored.
     """
     usable = finite_vectors(vectors).where(F.exists("embedding", lambda x: x != 0))
     return best_matches(usable, queries, lambda *sides: search_tiles(*sides, k), k, False, "double")

@@ -54,7 +54,8 @@ def highest_products(vectors: DataFrame, queries: Column, k: int, scale: int) ->
     ``vectors`` has vec_id and embedding; a component x counts as floor(scale * x).
     ``queries`` chooses the rows that ask; all others answer, and ties go to the
     smaller vec_id. Vectors that are null, empty or hold a null or non-finite
-    component take no part. Scores must fit 64 bits. Other columns are ignored.
+    component take no part. Repeated rows count once; different vectors that share
+    a vec_id each get k results. Scores must fit 64 bits. Other columns are ignored.
     """
     whole = finite_vectors(vectors, lambda x: F.floor(x * scale).cast("double"))
     return best_matches(whole, queries, lambda *sides: read_lists(*sides, k), k, True, "long")

@@ -1,5 +1,6 @@
 """Vector searches against brute force, with ties, copies and unusable vectors."""
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from retinaspark.llm import nearest, topk
@@ -34,6 +35,18 @@ def test_nearest_vectors_skip_zero(spark):
     assert np.allclose([r.score for r in sorted(found)], [r[3] for r in near], rtol=1e-12)
 
 
+@pytest.mark.parametrize("search", [lambda t, q: nearest.nearest_vectors(t, q, k=7), lambda t, q: topk.highest_products(t, q, k=7, scale=1024)])
+def test_repeated_rows_count_once(spark, search):
+    table, _ = vectors(spark)
+    asks = F.col("vec_id") % 50 == 0
+    once = sorted(search(table, asks).collect())
+    assert sorted(search(table.union(table), asks).collect()) == once
+    other = spark.createDataFrame([(50, [9.0, 9.0, 9.0], 1, 2.0)], table.schema)
+    shared = search(table.union(other), F.col("vec_id") == 50).collect()
+    assert sorted(r["rank"] for r in shared) == sorted([*range(1, 8)] * 2)
+    assert {r for r in once if r.query_id == 50} < set(shared)
+
+
 def test_few_and_no_vectors(spark):
     table, _ = vectors(spark)
     for search in (lambda t: nearest.nearest_vectors(t, F.lit(True), k=5), lambda t: topk.highest_products(t, F.lit(True), k=5, scale=8)):
