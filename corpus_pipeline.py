@@ -39,7 +39,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, those of small sources up to twice."""
-    return mixing.mix(docs, mixing.spaced_words(), seed=1, max_readings=2.0).select("row.*")
+    return mixing.mix(docs, mixing.estimated_tokens(), seed=1, max_readings=2.0).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

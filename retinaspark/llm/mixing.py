@@ -19,10 +19,17 @@ from .workspace import Workspace
 #: Blocks of a source: its budget is met to half a block.
 BLOCKS = 64
 
+#: Bytes of text that make a token, on average over scripts.
+TOKEN_BYTES = 4
 
-def spaced_words(text: str = "text") -> Column:
-    """Words by counting spaces; a document without text counts as one."""
-    return F.coalesce(F.length(text) - F.length(F.replace(F.col(text), F.lit(" "), F.lit(""))), F.lit(0)).cast("long") + 1
+
+def estimated_tokens(text: str = "text") -> Column:
+    """Tokens by words or by bytes, whichever are more; a document without text counts as one.
+
+    Bytes stand in where white space says little, as in Chinese, Japanese or minified code.
+    """
+    by_bytes = F.ceil(F.octet_length(text) / TOKEN_BYTES).cast("long")
+    return F.greatest(F.regexp_count(text, F.lit(r"\S+")).cast("long"), by_bytes, F.lit(1).cast("long"))
 
 
 def entropy(exponent: float) -> Column:

@@ -58,7 +58,7 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns a row per document and reading: doc_id, source, n_tokens, reading, position.
     """
     docs = read_table(spark, data_dir, "documents")
-    mixed = mixing.mix(docs.select("doc_id", "source", "text"), mixing.spaced_words(), seed=1, max_readings=2.0)
+    mixed = mixing.mix(docs.select("doc_id", "source", "text"), mixing.estimated_tokens(), seed=1, max_readings=2.0)
     return mixed.select("row.doc_id", "row.source", "n_tokens", "reading", "position")
 
 

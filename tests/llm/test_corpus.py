@@ -103,19 +103,29 @@ def test_shards_of_odd_and_no_rows(docs):
 
 def test_mix_reads_small_sources_more_often(docs):
     rows = [(i, "a b c d", "large" if i % 10 else None) for i in range(2000)]
-    mixed = mixing.mix(docs(*rows), mixing.spaced_words(), seed=1, max_readings=3.0)
+    mixed = mixing.mix(docs(*rows), mixing.estimated_tokens(), seed=1, max_readings=3.0)
     tokens = {r.source: r.n for r in mixed.groupBy("row.source").agg(F.sum("n_tokens").alias("n")).collect()}
     assert tokens["large"] == 1800 * 4
     assert tokens[None] == pytest.approx(3 * 200 * 4, rel=0.05)
     assert mixed.where("reading = 0").count() == 2000
     early = mixed.where("position < 0.5 and row.source is null").count()
     assert early == pytest.approx(300, rel=0.1)
-    assert mixing.mix(docs(), mixing.spaced_words(), seed=1, max_readings=3.0).count() == 0
+    assert mixing.mix(docs(), mixing.estimated_tokens(), seed=1, max_readings=3.0).count() == 0
+
+
+def test_mix_weighs_texts_without_spaces(docs):
+    """Two small sources of about equal size, one in words and one without any space, are read equally often."""
+    texts = {"large": "some words " * 40, "small": "some words " * 40, "dense": "\u6587\u5b57" * 73, "lines": "some\nwords\n" * 40}
+    rows = [(i, texts[s], s) for i, s in enumerate(["large"] * 1400 + ["small", "dense", "lines"] * 200)]
+    mixed = mixing.mix(docs(*rows), mixing.estimated_tokens(), seed=1, max_readings=2.0)
+    read = {r.source: r["count"] for r in mixed.groupBy("row.source").count().collect()}
+    assert read.pop("large") == 1400
+    assert list(read.values()) == pytest.approx([400] * 3, rel=0.1)
 
 
 def test_mix_meets_an_entropy(docs):
     rows = [(i, "a b c d", "abcd"[min(i % 16, 3)]) for i in range(3200)]
-    mixed = mixing.mix(docs(*rows), mixing.spaced_words(), seed=1, target_entropy=1.2)
+    mixed = mixing.mix(docs(*rows), mixing.estimated_tokens(), seed=1, target_entropy=1.2)
     share = np.array([r[1] for r in mixed.groupBy("row.source").agg(F.sum("n_tokens")).collect()], float)
     share /= share.sum()
     assert -(share * np.log(share)).sum() == pytest.approx(1.2, abs=0.02)
