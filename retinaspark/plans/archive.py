@@ -43,7 +43,7 @@ def merge_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MERGE_ARCHIVE_SQL = with_ctes(FILES_CTE) + r"""
 SELECT a.path, a.image_id, f.label,
-       CASE WHEN a.height <= 0 OR octet_length(a.data) <> a.height * a.width * a.nChannels THEN 'invalid'
+       CASE WHEN a.height <= 0 OR octet_length(a.data) <> a.height::HUGEINT * a.width * a.nChannels THEN 'invalid'
             WHEN EXISTS (SELECT 1 FROM files c WHERE c.source = 'fundus_images' AND c.height = a.height
                          AND c.width = a.width AND c.nChannels = a.nChannels AND c.data = a.data) THEN 'held'
             WHEN EXISTS (SELECT 1 FROM files c WHERE c.source = 'archive_images' AND c.path < a.path AND c.height = a.height

@@ -101,7 +101,7 @@ INVALID_IMAGE_REPORT_SQL = with_ctes(IMAGES_CTE) + r"""
 SELECT path, image_id,
        CASE WHEN lower(path) LIKE '%.csv' THEN 'manifest' WHEN height <= 0 THEN 'undecodable'
             ELSE 'bad_size' END AS reason
-FROM imgs WHERE height <= 0 OR octet_length(data) <> height * width * nChannels
+FROM imgs WHERE height <= 0 OR octet_length(data) <> height::HUGEINT * width * nChannels
 """
 
 

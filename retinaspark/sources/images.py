@@ -57,7 +57,7 @@ def is_valid(image: str = "image") -> Column:
 def has_consistent_size(image: str = "image") -> Column:
     """Pixel bytes match height * width * nChannels."""
     return (F.length(F.col(f"{image}.data"))
-            == F.col(f"{image}.height") * F.col(f"{image}.width") * F.col(f"{image}.nChannels"))
+            == F.col(f"{image}.height").cast("bigint") * F.col(f"{image}.width") * F.col(f"{image}.nChannels"))
 
 
 def image_listing(images: DataFrame, drop_invalid: bool = False) -> DataFrame:

@@ -27,7 +27,7 @@ def read_manifest_csv(spark: SparkSession, path: str, header: bool = True, glob:
     if glob:
         reader = reader.option("recursiveFileLookup", True).option("pathGlobFilter", glob)
     raw = (reader
-           .option("header", header).option("ignoreLeadingWhiteSpace", False)
+           .option("header", header).option("escape", '"').option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False).csv(path)
            .select("file_name", "level",
                    plain_path(F.col("_metadata.file_path")).alias("manifest"),

@@ -40,8 +40,8 @@ def write_manifest(df: DataFrame, path: str, group: str = "manifest", mode: str
     written by many tasks. Read in name order, the part files of a folder give
     the header line once and then the lines in file order.
     """
-    keep_blanks = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    lines = df.select(F.col(group).alias("source"), "seq", F.to_csv(F.struct("image_id", "label"), keep_blanks).alias("value"))
+    as_typed = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    lines = df.select(F.col(group).alias("source"), "seq", F.to_csv(F.struct("image_id", "label"), as_typed).alias("value"))
     header = lines.select("source").distinct().select(
         "source", F.lit(None).cast("bigint").alias("seq"), F.lit("image,level").alias("value"))  # null sorts first
     out = lines.unionByName(header).repartitionByRange("source", "seq").sortWithinPartitions("source", "seq")

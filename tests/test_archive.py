@@ -23,13 +23,15 @@ def test_status_of_every_archive_file(spark):
         image_row("file:/o/1.png", fill=7), image_row("file:/o/2.png", fill=7), image_row("file:/o/3.png", fill=7),
         image_row("file:/o/4.png", h=4, w=1, fill=7),            # equal bytes in another shape
         image_row("file:/o/5.png", h=-1),
-        ("file:/o/6.png", ("o", 2, 2, 3, 16, bytes(11)))])       # one byte short
+        ("file:/o/6.png", ("o", 2, 2, 3, 16, bytes(11))),        # one byte short
+        ("file:/o/7.png", ("o", 60_000, 60_000, 3, 16, bytes(11)))])  # a size beyond 32-bit numbers
     folders = spark.createDataFrame([("train/l2", 2, "train")], "folder string, label int, split string")
     got = {r.path: (r.image_id, r.label, r.status) for r in archive_status(held, old, folders).collect()}
     assert got == {
         "file:/o/train/l2/x.y.png": ("x", 2, "held"), "file:/o/1.png": ("1", None, "new"),
         "file:/o/2.png": ("2", None, "repeat"), "file:/o/3.png": ("3", None, "repeat"),
-        "file:/o/4.png": ("4", None, "new"), "file:/o/5.png": ("5", None, "invalid"), "file:/o/6.png": ("6", None, "invalid")}
+        "file:/o/4.png": ("4", None, "new"), "file:/o/5.png": ("5", None, "invalid"), "file:/o/6.png": ("6", None, "invalid"),
+        "file:/o/7.png": ("7", None, "invalid")}
 
 
 def test_merging_again_adds_nothing(spark):

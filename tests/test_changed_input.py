@@ -1,4 +1,5 @@
 """Stored features and models follow the tables they were made from."""
+import os
 import shutil
 from pathlib import Path
 
@@ -7,12 +8,19 @@ import pyarrow.parquet as pq
 from retinaspark.plans import training
 from retinaspark.plans.features import feature_table
 
-from helpers import data_root
+from helpers import TABLES, data_root
+
+
+def writable_copy(name: str, target: str) -> str:
+    """A copy of a data folder without the original's permissions."""
+    os.mkdir(target)
+    for table in TABLES:
+        shutil.copyfile(f"{data_root()}/{name}/{table}.parquet", f"{target}/{table}.parquet")
+    return target
 
 
 def test_features_and_models_follow_their_input(spark, scratch):
-    d = f"{scratch}/data"
-    shutil.copytree(f"{data_root()}/sf0.01", d)
+    d = writable_copy("sf0.01", f"{scratch}/data")
     before = feature_table(spark, d).count(), sum(r.n for r in training.fit_naive_bayes(spark, d).collect())
     scored = training.predict(spark, d).count()
     features = pq.read_table(f"{d}/image_features.parquet")
@@ -23,8 +31,7 @@ def test_features_and_models_follow_their_input(spark, scratch):
 
 
 def test_comparing_learners_leaves_the_saved_model_alone(spark, scratch):
-    d = f"{scratch}/data"
-    shutil.copytree(f"{data_root()}/sf0.001", d)
+    d = writable_copy("sf0.001", f"{scratch}/data")
     training.train_ovr_from_manifest(spark, d)
     folder = Path(training._models_dir(spark, d, "train_ovr_from_manifest").removeprefix("file:"))
     saved = {f: f.stat().st_mtime_ns for f in folder.rglob("*")}

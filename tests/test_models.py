@@ -133,4 +133,4 @@ def test_compare_learners_floors_and_saved_models(spark):
         if r.split == "test" and r.n >= 50:
             assert r.accuracy >= (0.7 if r.model == "ovr_tree" else 0.8), r.model
     for name in M.LEARNERS:
-        assert M.load_model(f"{training._models_dir(spark, d)}/{name}") is not None
+        assert M.load_model(f"{training._models_dir(spark, d, 'compare_learners')}/{name}") is not None

@@ -7,10 +7,14 @@ import zlib
 import numpy as np
 from pyspark.sql import functions as F
 
+from retinaspark.plans import preprocessing
+from retinaspark.session import job_dir
 from retinaspark.sources.images import read_image_folder
 from retinaspark.sources.manifests import read_manifest_csv, read_labels
 from retinaspark.sources.writers import encode_png, write_image_files, write_manifest
 
+from helpers import image_row, images
+
 
 def _png(path, pixels_rgb):
     h, w = pixels_rgb.shape[:2]
@@ -119,3 +123,25 @@ def test_manifest_order_survives_many_splits(spark, scratch):
         spark.conf.set(key, old)
     assert [r.seq for r in rows] == list(range(n))
     assert [r.file_name for r in rows] == [f"id{i:05d}" for i in range(n)]
+
+
+def test_manifest_names_with_quotes_survive_reading_and_writing(spark, scratch):
+    source = os.path.join(scratch, "q.csv")
+    # made-up names with the signs that CSV quotes
+    with open(source, "w") as f:
+        f.write('image,level\n"a ""b"".jpeg",2\n"c,d",1\n')
+    names = ['a "b"', "c,d"]
+    m = read_manifest_csv(spark, source)
+    assert [r.image_id for r in read_labels(m).orderBy("seq").collect()] == names
+    out = os.path.join(scratch, "out")
+    write_manifest(read_labels(m), out)
+    again = read_manifest_csv(spark, out, glob="part-*")
+    assert sorted(r.image_id for r in read_labels(again).where("label is not null").collect()) == names
+
+
+def test_every_preprocessed_input_gets_its_own_file(spark, scratch):
+    names = ["x.jpeg", "x_jpeg", "a.b_c", "a_b.c"]
+    images(spark, [image_row(f"file:/d/{n}") for n in names]).write.parquet(f"{scratch}/fundus_images.parquet")
+    preprocessing.preprocess_sharp_folder(spark, scratch).count()
+    written = spark.read.parquet(f"{job_dir(spark, 'preprocess_sharp', scratch)}/files_written").collect()
+    assert sorted(os.path.basename(r.out_path) for r in written) == sorted(f"{n}.png" for n in names)
