@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table
-from . import mixing, nearest, packing, repeats, sharding, simhash, token_counts, token_files, topk, toxicity
+from . import filter_audit, mixing, nearest, packing, repeats, sharding, simhash, token_counts, token_files, topk, toxicity
 from .tokenizing import tokenizer_file
 from .workspace import Workspace
 
@@ -91,3 +91,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = repeats.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     return cut.select("row.doc_id", (F.octet_length("kept") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans",
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, alone and together, in all 120 orders."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
