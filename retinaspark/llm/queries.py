@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table
-from . import filter_audit, mixing, nearest, packing, repeats, sharding, simhash, token_counts, token_files, topk, toxicity
+from . import filter_audit, mixing, nearest, packing, repeats, sharding, simhash, spelling, token_counts, token_files, topk, toxicity
 from .tokenizing import tokenizer_file
 from .workspace import Workspace
 
@@ -96,3 +96,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five text filters remove from each source, alone and together, in all 120 orders."""
     return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words one letter apart, each with the far more frequent word that it probably stands for.
+
+    One in 31 pairs of document and word loses a letter first, so that the result shows how
+    well misspelled words find back.
+    """
+    words = spelling.count_words(read_table(spark, data_dir, "documents"), misspell_every=31)
+    return spelling.group_variants(words)
