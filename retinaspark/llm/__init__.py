@@ -12,6 +12,8 @@ Each module holds one operator that takes DataFrames and parameters:
   sharding      -- linked documents kept together in even shards
   topk          -- exact highest inner products
   nearest       -- nearest vectors by quantised block products
+  combining     -- documents packed by combinations of lengths that fill a sequence
+  spelling      -- words one letter apart, linked to their usual form
   filter_audit  -- what every text filter removes in every order of filters
 
 ``queries`` applies them to the tables of a data folder.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import read_table
-from . import filter_audit, mixing, nearest, packing, repeats, sharding, simhash, spelling, token_counts, token_files, topk, toxicity
+from . import combining, filter_audit, mixing, nearest, packing, repeats, sharding, simhash, spelling, token_counts, token_files, topk, toxicity
 from .tokenizing import tokenizer_file
 from .workspace import Workspace
 
@@ -106,3 +106,12 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     words = spelling.count_words(read_table(spark, data_dir, "documents"), misspell_every=31)
     return spelling.group_variants(words)
+
+
+def combined_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 1024 ids without padding.
+
+    Returns per piece: doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset.
+    """
+    return combining.pack_combined(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                   end_id=0, capacity=1024)

@@ -7,7 +7,6 @@ one token fewer, so the count is the number of first symbols minus the merges.
 
 from __future__ import annotations
 
-import hashlib
 import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
@@ -18,12 +17,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ..session import ship_package
-from .tokenizing import KNOWN_WORDS, LONG_WORD, ship_file
+from .tokenizing import Memory, ship_file
 
 SPACE = "▁"  # stands for a space in the vocabulary
 
-_counters: dict[str, "MergeCounter"] = {}
-
 
 def count_merges(symbols: str, ranks: dict[str, float]) -> tuple[int, list[str]]:
     """Merges that ``symbols`` allow, and the characters that no merge took up.
@@ -53,8 +50,8 @@ def count_merges(symbols: str, ranks: dict[str, float]) -> tuple[int, list[str]]
     return merges, [p for p in parts if p is not None and len(p) == 1]
 
 
-class MergeCounter(dict):
-    """Counts a byte-pair vocabulary's tokens; the mapping holds the counts of words met so far."""
+class MergeCounter(Memory):
+    """Counts a byte-pair vocabulary's tokens; knows the counts of words met so far."""
 
     def __init__(self, model: bytes):
         super().__init__()
@@ -66,25 +63,14 @@ class MergeCounter(dict):
         apart = not any(SPACE in piece.lstrip(SPACE) for piece in self.ranks)
         self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s).+")
 
-    @classmethod
-    def shared(cls, model: bytes) -> "MergeCounter":
-        """The worker's counter for this vocabulary, with the words it already knows."""
-        key = hashlib.sha1(model).hexdigest()
-        if key not in _counters:
-            _counters[key] = cls(model)
-        return _counters[key]
-
     def __missing__(self, word: str) -> int:
         merges, single = count_merges(word, self.ranks)
         # a character outside the vocabulary is spelled out in bytes
         count = len(word) - merges + sum(len(c.encode()) - 1 for c in single if c not in self.ranks)
-        if len(word) <= LONG_WORD:
-            self[word] = count
+        self.remember(word, count)
         return count
 
     def count(self, text: str) -> int:
-        if len(self) > KNOWN_WORDS:
-            self.clear()
         return sum(map(self.__getitem__, self.words.findall(self.library.normalize(text))))
 
 

@@ -5,13 +5,18 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
+from functools import cache
 
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-#: Words a worker remembers, and the longest word worth remembering.
-KNOWN_WORDS = 1_000_000
+#: Memory that a worker spends on words it has met (bytes), what each takes beside
+#: its letters and its value, and the longest word worth remembering.
+KNOWN_BYTES = 64 << 20
+ENTRY_BYTES = 200
 LONG_WORD = 64
 
 #: Words of ASCII and Latin-1 letters, and how a lower-case one splits before byte-pair merging.
@@ -21,7 +26,13 @@ _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-
 #: Separators to ``str.split`` that tokenizers count as ordinary characters.
 _NOT_SPACE = ("\x1c", "\x1d", "\x1e", "\x1f")
 
-_encoders: dict[str, "WordEncoder"] = {}
+#: How byte-level tokenizers split a text before they merge.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+#: Mixes all kinds of characters, to see whether a tokenizer encodes words apart.
+_SAMPLE = "It's  a\n«TÊST», n° 12 (x_y) \t\n z "
+
+_shared: dict[tuple[type, bytes], "Memory"] = {}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -42,13 +53,43 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in printable} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
-class WordEncoder(dict):
+def pack_ids(ids: list[int]) -> bytes:
+    """Token ids as little-endian unsigned 32-bit integers."""
+    return array("I", ids).tobytes()
+
+
+class Memory(dict):
+    """What a worker knows about the words it has met, forgotten when it takes up too much memory."""
+
+    def __init__(self):
+        super().__init__()
+        self.used = 0
+
+    @classmethod
+    def shared(cls, model: bytes):
+        """The worker's instance for this vocabulary, with the words it already knows."""
+        key = cls, hashlib.sha1(model).digest()
+        if key not in _shared:
+            _shared[key] = cls(model)
+        return _shared[key]
+
+    def remember(self, word: str, value, size: int = 0) -> None:
+        if len(word) > LONG_WORD:
+            return
+        self.used += ENTRY_BYTES + len(word) + size
+        if self.used > KNOWN_BYTES:
+            self.clear()
+            self.used = 0
+        self[word] = value
+
+
+class WordEncoder(Memory):
     """Encodes texts with a lower-casing word tokenizer that drops white space, so words encode apart.
 
     Ids are those the tokenizer gives the whole text without special tokens.
-    They come as little-endian unsigned 32-bit integers in one ``bytes``. The
-    mapping holds the words met so far; a plain word goes straight to the
-    tokenizer's merge model, any other through all of its steps.
+    They come as little-endian unsigned 32-bit integers in one ``bytes``. A plain
+    word goes straight to the tokenizer's merge model, any other through all of
+    its steps.
     """
 
     def __init__(self, model: bytes):
@@ -57,39 +98,53 @@ class WordEncoder(dict):
         self.merges = self.tokenizer.model
         self.letters = _byte_letters()
         self.special = tuple(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
-        sample = "It's  a\n«TÊST», n° 12 (x_y) "
-        if b"".join(map(self.__getitem__, sample.split())) != self.whole(sample):
+        if self.encode(_SAMPLE) != self.whole(_SAMPLE):
             raise ValueError("this tokenizer doesn't encode words apart")
 
-    @classmethod
-    def shared(cls, model: bytes) -> "WordEncoder":
-        """The worker's encoder for this vocabulary, with the words it already knows."""
-        key = hashlib.sha1(model).hexdigest()
-        if key not in _encoders:
-            _encoders[key] = cls(model)
-        return _encoders[key]
-
     def __missing__(self, word: str) -> bytes:
-        if _PLAIN.fullmatch(word) and not any(t in word for t in self.special):
-            parts = _PARTS.findall(word.lower())
-            if parts == [word]:
-                letters = word if word.isascii() else "".join([self.letters[b] for b in word.encode()])
-                ids = b"".join([t.id.to_bytes(4, "little") for t in self.merges.tokenize(letters)])
-            else:
-                ids = b"".join([self[p] for p in parts])
-        else:
-            ids = self.whole(word)
-        if len(word) <= LONG_WORD:
-            self[word] = ids
+        ids = self.encode_word(word)
+        self.remember(word, ids, len(ids))
         return ids
 
+    def encode_word(self, word: str) -> bytes:
+        if not _PLAIN.fullmatch(word) or any(t in word for t in self.special):
+            return self.whole(word)
+        parts = _PARTS.findall(word.lower())
+        return self.merge(word) if parts == [word] else b"".join([self[p] for p in parts])
+
+    def merge(self, word: str) -> bytes:
+        letters = word if word.isascii() else "".join([self.letters[b] for b in word.encode()])
+        return pack_ids([t.id for t in self.merges.tokenize(letters)])
+
     def whole(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return b"".join([i.to_bytes(4, "little") for i in ids])
+        return pack_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def encode(self, text: str) -> bytes:
-        if len(self) > KNOWN_WORDS:
-            self.clear()
         if any(c in text for c in _NOT_SPACE):
             return self.whole(text)
         return b"".join(map(self.__getitem__, text.split()))
+
+
+class ByteEncoder:
+    """Encodes texts with a byte-level tokenizer, by its ranks: ids equal those of ``tokenizers``.
+
+    Names of special tokens inside a text become those tokens, as they do there.
+    """
+
+    def __init__(self, model: bytes):
+        tokenizer = Tokenizer.from_buffer(model)
+        byte = {letter: b for b, letter in _byte_letters().items()}
+        ranks = {bytes(byte[c] for c in token): i for token, i in tokenizer.get_vocab(with_added_tokens=False).items()}
+        special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+        self.ranked = Encoding("ranks", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens=special)
+        if self.encode(_SAMPLE) != pack_ids(tokenizer.encode(_SAMPLE, add_special_tokens=False).ids):
+            raise ValueError("this tokenizer doesn't merge by rank")
+
+    @classmethod
+    @cache
+    def shared(cls, model: bytes) -> "ByteEncoder":
+        """The worker's encoder for this vocabulary."""
+        return cls(model)
+
+    def encode(self, text: str) -> bytes:
+        return self.ranked.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
