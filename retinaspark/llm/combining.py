@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from ..operators.ranking import rank_rows
 from ..session import ship_package
 from .tokenizing import ByteEncoder, ship_file
-from .workspace import Workspace
+from .workspace import Workspace, frugal
 
 #: Combinations that join the solution at a time, and how often more may join.
 STEP, ROUNDS = 64, 100
@@ -149,6 +149,7 @@ def tokens_by_document(docs: DataFrame, tokenizer: str, end_id: int, capacity: i
     model, end = ship_file(docs.sparkSession, tokenizer), end_id.to_bytes(4, "little")
     names = ["piece_id", "doc_id", "start", "length", "doc_tokens", "ids_crc32", "ids"]
 
+    @frugal
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, piece_id = ByteEncoder.shared(model.value), TaskContext.get().partitionId() << 40
         for batch in batches:
@@ -184,6 +185,7 @@ def pack_combined(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -
     places = spark.sparkContext.broadcast(Places(counts, capacity))
     names = ["piece_id", "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
+    @frugal
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = places.value
         for batch in batches:

@@ -4,7 +4,8 @@ A source with the share p of all tokens gets a weight in proportion to p ** e.
 The exponent e lies between 1 (shares as they are) and 0 (all sources alike) and is
 narrowed down until the weights reach a wanted entropy, or until no source is
 read more often than allowed. Every source is dealt into blocks; each reading
-goes through them in another order and the last one stops where the budget ends.
+goes through them in another order, with the documents of a block in another
+order too, and the last one stops where the budget ends.
 """
 
 from __future__ import annotations
@@ -85,6 +86,9 @@ def mix(docs: DataFrame, tokens: Column, seed: int, max_readings: float | None =
             .withColumn("begins", F.col("reading") + before / F.col("total"))
             # the first reading is always whole; later ones stop at the budget
             .where((F.col("reading") == 0) | (F.col("begins") + F.col("size") / F.col("total") / 2 <= F.col("readings")))
-            .select("_s", F.col("_block").alias("_b"), "reading", (F.col("begins") / F.col("readings")).alias("position")))
+            .select("_s", F.col("_block").alias("_b"), "reading", "readings", "begins", (F.col("size") / F.col("total")).alias("width")))
+    # within its block a document lies anywhere, so that sources alternate document by document
+    within = F.pmod(F.xxhash64("row.doc_id", "reading", F.lit(~seed)), F.lit(1 << 32)) / float(1 << 32)
+    position = (F.col("begins") + within * F.col("width")) / F.col("readings")
     return (keyed.join(read, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_block") == F.col("_b")))
-            .select("row", "n_tokens", "reading", "position"))
+            .select("row", "n_tokens", "reading", position.alias("position")))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from .tokenizing import WordEncoder, ship_file
-from .workspace import Workspace
+from .workspace import Workspace, frugal
 
 #: Tasks that share the numbering of documents of one length.
 PARTS = 8
@@ -41,6 +41,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) ->
     model = ship_file(docs.sparkSession, tokenizer)
     end = end_id.to_bytes(4, "little")
 
+    @frugal
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder.shared(model.value)
         for batch in batches:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ..session import ship_package
-from .workspace import Workspace
+from .workspace import Workspace, frugal
 
 LENGTH = 100  # bytes of a string that counts as a repeat
 ANCHOR = 32
@@ -35,7 +35,7 @@ SPREAD = LENGTH - ANCHOR + 1  # anchors in a window
 
 #: Fragments under one anchor, and in one index.
 CROWDED = 2_000
-INDEXED = 8_000
+INDEXED = 4_000
 
 #: Windows hashed at once, so that a long text takes no more memory than a short one.
 STRETCH = 1 << 16
@@ -102,6 +102,7 @@ def _columns(rows: list[tuple]) -> dict[str, np.ndarray]:
     return dict(zip(names, (np.concatenate(c) for c in zip(*rows)))) if rows else {n: np.empty(0, np.int64) for n in names}
 
 
+@frugal
 def _text_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = RollingHash(1)
     for batch in batches:
@@ -116,6 +117,7 @@ def _text_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield _first_here(_columns(rows))
 
 
+@frugal
 def _window_fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each window of the given fragments as a fragment of its own, under hashes of all its bytes."""
     hashes = RollingHash(1), RollingHash(2)
@@ -219,6 +221,7 @@ def repeated_windows(docs: DataFrame, work: Workspace) -> DataFrame:
     return repeats.union(indexed).union(crowded.where("repeat").select("doc_id", "place", "windows"))
 
 
+@frugal
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, removed, spans = [], [], []

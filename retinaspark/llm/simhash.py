@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from .components import components
-from .workspace import Workspace
+from .workspace import Workspace, frugal
 
 SEED = 42
 
@@ -51,6 +51,7 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
     """doc_id and fingerprint (as a signed 64-bit number) per row of ``docs`` (doc_id, text)."""
     ship_package(docs.sparkSession)
 
+    @frugal
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([fingerprint(t.as_py() or "", shingle) for t in batch["text"]], np.uint64)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import ship_package
-from .workspace import Workspace
+from .workspace import Workspace, frugal
 
 #: Words that one group may hold; larger groups are divided.
 GROUP = 10_000
@@ -121,6 +121,7 @@ def near_in_group(words: list[str], size: int, start: int, stop: int) -> list[in
     return found
 
 
+@frugal
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []

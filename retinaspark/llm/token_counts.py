@@ -18,6 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from ..session import ship_package
 from .tokenizing import Memory, ship_file
+from .workspace import frugal
 
 SPACE = "▁"  # stands for a space in the vocabulary
 
@@ -84,6 +85,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, limit: int) -> DataFrame:
     ship_package(docs.sparkSession)
     model = ship_file(docs.sparkSession, vocabulary)
 
+    @frugal
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = MergeCounter.shared(model.value)
         for batch in batches:

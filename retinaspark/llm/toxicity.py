@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_package
-from .workspace import Workspace
+from .workspace import Workspace, frugal
 
 #: Letters of other scripts, digits and signs that are written for Latin letters.
 LOOKALIKES = {
@@ -30,6 +30,7 @@ LOOKALIKES = {
 }
 _FOLD = str.maketrans({sign: letter for letter, signs in LOOKALIKES.items() for sign in signs})
 _WORD = re.compile(r"[^\W_]+")
+_PUNCTUATION = re.compile(r"(?<![^\W_])[!|]|[!|](?![^\W_])")  # these stand for an i only inside a word
 
 #: Letters in a term, and bins for the logarithm of scores when the cut is chosen.
 SHORTEST, LONGEST = 4, 8
@@ -38,13 +39,24 @@ BINS = 60
 
 def fold(text: str) -> str:
     """Lower case, with look-alikes replaced; l and i count as one letter."""
-    return text.lower().translate(_FOLD)
+    return _PUNCTUATION.sub(" ", text.lower()).translate(_FOLD)
 
 
 def word_starts(words: set[str]) -> set[str]:
     return {w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)} | {w for w in words if len(w) < SHORTEST}
 
 
+def word_before(text: str, at: int) -> str:
+    """The last word that ends before ``at``."""
+    end = at
+    while end and not text[end - 1].isalnum():
+        end -= 1
+    start = end
+    while start and text[start - 1].isalnum():
+        start -= 1
+    return text[start:end]
+
+
 @dataclass
 class Lexicon:
     terms: dict[str, float]
@@ -68,10 +80,9 @@ class Lexicon:
             start = end - length + 1
             if start and folded[start - 1].isalnum():
                 continue
-            around = folded[max(0, start - 40) : start], _WORD.match(folded, start), folded[end + 1 : end + 80]
-            word, before = around[1].group(), _WORD.findall(around[0])
-            after = _WORD.findall(folded[around[1].end() : around[1].end() + 40])
-            yield weight, (before[-1] if before else "", word), (word, after[0] if after else "")
+            word = _WORD.match(folded, start)
+            after = _WORD.search(folded, word.end())
+            yield weight, (word_before(folded, start), word.group()), (word.group(), after.group() if after else "")
 
     def weigh(self, text: str) -> float:
         """Weight found per hundred words."""
@@ -87,6 +98,7 @@ class Lexicon:
 def _count(rows: DataFrame, things, names: list[str]) -> DataFrame:
     """How many toxic and other documents have each of ``things(text)``; tasks add up before they send."""
 
+    @frugal
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts = Counter(), Counter()
@@ -101,12 +113,11 @@ def _count(rows: DataFrame, things, names: list[str]) -> DataFrame:
     return rows.mapInArrow(count, schema).groupBy(*names).agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = 20_000, most_terms: int = 20_000, least_docs: int = 4) -> Lexicon:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = 20_000, least_docs: int = 4) -> Lexicon:
     """Learn terms, exceptions and the cut from ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0 or 1).
 
     At most ``sample`` labelled documents are used, chosen by a hash of their
-    doc_id, and at most ``most_terms`` terms kept, those of most weight. A term
-    needs ``least_docs`` toxic documents. Null labels and texts are passed over;
+    doc_id, which also bounds the lexicon. A term needs ``least_docs`` toxic documents. Null labels and texts are passed over;
     without toxic documents the lexicon is empty and every score is 0.
     """
     ship_package(docs.sparkSession)
@@ -123,7 +134,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = 20_000, most
     # a share of toxic documents that chance would hardly give to a term this frequent
     rare = F.col("toxic") * F.log(F.lit((toxic + clean) / toxic)) - F.col("clean") * 5
     terms = (counts.withColumn("weight", weight).where((F.col("toxic") >= least_docs) & (F.col("weight") > 1.5) & (rare > 8))
-             .orderBy(F.desc("weight"), "term").limit(most_terms).collect())
+             .collect())
     kept: dict[str, float] = {}
     for row in sorted(terms, key=lambda r: (len(r["term"]), r["term"])):
         if not any(row["term"][:n] in kept for n in range(1, len(row["term"]))):
@@ -132,7 +143,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample: int = 20_000, most
 
     phrases = _count(rows, lambda text: {p for _, *pair in lexicon.matches(fold(text)) for p in pair if all(p)}, ["first", "second"])
     harmless = phrases.where((F.col("clean") >= least_docs) & (F.col("clean") > 9 * F.col("toxic")))
-    lexicon.exceptions = {(r["first"], r["second"]) for r in harmless.orderBy(F.desc("clean"), "first", "second").limit(most_terms).collect()}
+    lexicon.exceptions = {(r["first"], r["second"]) for r in harmless.collect()}
     lexicon.cut = _best_cut(rows, lexicon)
     return lexicon
 
@@ -157,7 +168,7 @@ def toxicity(text: Column, lexicon: Lexicon) -> Column:
     """A score from 0 to 1; 0.5 and more counts as toxic. Null and empty texts score 0."""
     spark = SparkSession.active()
     ship_package(spark)
-    shared = spark.sparkContext.broadcast(lexicon)  # bounded by most_terms
+    shared = spark.sparkContext.broadcast(lexicon)  # bounded by the sample it was learned from
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

@@ -3,13 +3,35 @@
 from __future__ import annotations
 
 import atexit
+import ctypes
+import functools
 import uuid
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import shared_dir
 
 
+def frugal(step: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a step over batches return its memory to the system when it ends.
+
+    Spark keeps Python workers for later stages, where what earlier ones used would count again.
+    """
+    @functools.wraps(step)
+    def run(batches: Iterator) -> Iterator:
+        try:
+            yield from step(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU library alone
+            if trim:
+                trim(0)
+
+    return run
+
+
 class Workspace:
     """Tables that one call of an operator writes, to cut lineage and to compute costly rows once.
 

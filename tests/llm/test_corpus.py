@@ -113,6 +113,19 @@ def test_mix_reads_small_sources_more_often(docs):
     assert mixing.mix(docs(), mixing.estimated_tokens(), seed=1, max_readings=3.0).count() == 0
 
 
+def test_every_stretch_of_a_mix_holds_the_weights(docs):
+    rows = [(i, "a b c d", "abc"[min(i % 8, 2)]) for i in range(8000)]
+    mixed = mixing.mix(docs(*rows), mixing.estimated_tokens(), seed=1, max_readings=2.0).select("row.source", "position").toPandas()
+    mixed = mixed.sort_values("position").reset_index(drop=True)
+    assert mixed.position.between(0, 1).all() and mixed.position.nunique() > 0.99 * len(mixed)
+    weights = mixed.source.value_counts(normalize=True)
+    for at in range(0, len(mixed) - 500, 500):
+        stretch = mixed.source[at : at + 500].value_counts(normalize=True)
+        assert abs(stretch - weights).max() < 0.12
+    runs = (mixed.source != mixed.source.shift()).cumsum().value_counts()
+    assert runs.max() < 60
+
+
 def test_mix_weighs_texts_without_spaces(docs):
     """Two small sources of about equal size, one in words and one without any space, are read equally often."""
     texts = {"large": "some words " * 40, "small": "some words " * 40, "dense": "\u6587\u5b57" * 73, "lines": "some\nwords\n" * 40}
@@ -142,7 +155,9 @@ def test_toxicity_learns_words_and_exceptions(spark, docs):
     learned = toxicity.learn_lexicon(table, spark.createDataFrame([*labels, (None, 1), (5000, None)], "doc_id long, toxic int"))
     assert learned.score(words(900, 30) + " what a F00L") >= 0.5
     assert learned.score(words(901, 30)) < 0.5
-    assert learned.score(words(902, 30) + " a snarfling duck") < 0.5
+    for end in ("", "!", "! ", "|", f" {'very' * 30}"):
+        assert learned.score(words(902, 30) + " a snarfling duck" + end) < 0.5
+    assert learned.score(words(903, 30) + " you snarfl!ng fool!") >= 0.5
     scored = docs(*ODD).select(toxicity.toxicity(F.col("text"), learned).alias("s")).collect()
     assert all(0 <= r.s < 0.5 for r in scored)
     none = toxicity.learn_lexicon(table, spark.createDataFrame([], "doc_id long, toxic int"))
