@@ -24,16 +24,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents linked by their fingerprints, the one with the smallest doc_id; of repeated rows, one."""
-    first = simhash.near_copies(docs, shingle=3).where("doc_id <=> component_id").select(F.col("doc_id").alias("_first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi").dropDuplicates()
+    first = simhash.near_copies(docs, shingle=3).where("doc_id <=> component_id").select(F.col("doc_id").alias("first")).distinct()
+    rows = docs.distinct().select(F.struct("*").alias("row"))  # apart from any column of that name
+    return rows.join(first, F.col("row.doc_id").eqNullSafe(F.col("first")), "left_semi").select("row.*")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without passages that stand earlier; one of which nothing is left goes."""
     cut = repeats.remove_repeats(docs).where("n_removed = 0 or octet_length(kept) > 0")
     text = F.when(F.col("n_removed") > 0, repeats.as_text("kept")).otherwise(F.col("row.text"))
-    cut = cut.select("row", text.alias("_text"))
-    new = {"text": F.col("_text"), "n_chars": F.coalesce(F.length("_text"), F.lit(0)).cast("long")}
+    cut = cut.select("row", text.alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.coalesce(F.length("text"), F.lit(0)).cast("long")}
     return cut.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
