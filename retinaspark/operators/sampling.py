@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.hashing import seeded_hash
 from ..sources.manifests import valid_lines
 from .ranking import rank_rows
+from .selection import first_rows
 
 
 def number_within(df: DataFrame, by: list[str], order_by: list[str], name: str = "rn") -> DataFrame:
@@ -30,16 +31,19 @@ def _wanted(lines: DataFrame, quotas: DataFrame) -> DataFrame:
     return lines.join(quotas.where("quota <> 0").select(F.col("label").cast("int").alias("label"), "quota"), "label")
 
 
-def class_quota(manifest: DataFrame, quotas: DataFrame) -> DataFrame:
+def quota_lines(manifest: DataFrame, quotas: DataFrame) -> DataFrame:
     """Each class's first ``quota`` usable lines per manifest, in file order, all classes in one pass.
 
     quota 0 takes none, a negative quota takes all, a short class gives what
-    it has; repeated lines each use quota. Columns: seq, manifest, label,
-    image_id, rank. ``quotas`` is the small per-class table, broadcast after a size check.
+    it has; repeated lines each use quota. Columns: seq, manifest, label, image_id.
     """
-    ranked = rank_rows(_wanted(valid_lines(manifest), quotas), ["manifest", "label"], ["seq"], "rank")
-    taken = ranked.where((F.col("quota") < 0) | (F.col("rank") <= F.col("quota")))
-    return taken.select("seq", "manifest", "label", "image_id", "rank")
+    lines = _wanted(valid_lines(manifest), quotas)
+    return first_rows(lines, ["manifest", "label"], "seq", "quota").select("seq", "manifest", "label", "image_id")
+
+
+def class_quota(manifest: DataFrame, quotas: DataFrame) -> DataFrame:
+    """The lines of ``quota_lines`` with their ``rank`` among those of their manifest and class; only they are numbered."""
+    return rank_rows(quota_lines(manifest, quotas), ["manifest", "label"], ["seq"], "rank")
 
 
 def next_class_batch(manifest: DataFrame, cursor: DataFrame, quotas: DataFrame,
@@ -66,10 +70,15 @@ def next_class_batch(manifest: DataFrame, cursor: DataFrame, quotas: DataFrame,
     lines = valid_lines(manifest).join(checked, ["manifest", "label"], "left")
     pending = (lines.where(F.col("last_seq").isNull() | (F.col("seq") > F.col("last_seq")))
                .withColumn("batch_id", F.coalesce(F.col("cur_batch"), F.lit(0)).cast("bigint") + 1))
-    ranked = rank_rows(_wanted(pending, quotas), ["manifest", "label"], ["seq"], "rank")
+    wanted, columns = _wanted(pending, quotas), ["seq", "manifest", "label", "batch_id", "image_id"]
+    if batches is not None:
+        most = F.col("quota").cast("bigint") * batches
+        wanted = first_rows(wanted.withColumn("most", most), ["manifest", "label"], "seq", "most")
+    if batches == 1:
+        return wanted.select(columns)
+    ranked = rank_rows(wanted, ["manifest", "label"], ["seq"], "rank")
     more = F.when(F.col("quota") < 0, 0).otherwise(F.floor((F.col("rank") - 1) / F.col("quota")))
-    taken = ranked if batches is None else ranked.where(more < batches)
-    return taken.select("seq", "manifest", "label", (F.col("batch_id") + more).alias("batch_id"), "image_id")
+    return ranked.withColumn("batch_id", F.col("batch_id") + more).select(columns)
 
 
 def new_cursors(batch: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from ..functions.paths import class_folder, file_key
 from ..operators.pictures import archive_status, picture, renamed_copies
 from ..session import job_dir, read_table
 from ..sources.images import is_valid
+from ..sources.late import fetch_late
 from ..sources.manifests import valid_lines
 from ..sources.writers import write_table
 from .sql_common import LINES_CTE, with_ctes
@@ -34,9 +35,9 @@ def merge_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     collection, archive = (read_table(spark, data_dir, name) for name in SOURCES)
     status = archive_status(collection, archive, read_table(spark, data_dir, "folder_labels")).checkpoint()
     base = job_dir(spark, "merge_archive", data_dir)
-    taken = archive.join(status.where("status = 'new'").select("path"), "path", "left_semi")
-    write_table(collection.select("path", "image").unionByName(taken.select("path", "image")),
-                f"{base}/collection", mode="overwrite")
+    write_table(collection.select("path", "image"), f"{base}/collection", mode="overwrite")
+    for part in fetch_late(archive, status.where("status = 'new'").select("path").distinct()):
+        write_table(part.select("path", "image"), f"{base}/collection", mode="append")
     write_table(status.where("status <> 'new'"), f"{base}/not_taken", mode="overwrite")
     return status
 

@@ -20,6 +20,7 @@ from ..operators.validation import validate_manifest as validate_lines
 from ..session import job_dir, read_table
 from ..sources.images import (class_folder_images, has_consistent_size, image_keys, image_listing,
                               is_valid)
+from ..sources.late import fetch_late
 from ..sources.manifests import manifest_lines, read_labels as typed_lines, valid_lines
 from ..sources.writers import copy_images, write_manifest, write_table
 from .sql_common import IMAGES_CTE, LABELLED_CTE, LINES_CTE, seeded_hash_sql, with_ctes
@@ -406,10 +407,10 @@ def _write_extraction(taken: DataFrame, images: DataFrame, base: str) -> None:
     write_manifest(taken, f"{base}/manifest", mode="overwrite")
     write_table(taken.where(~F.col("found")).drop("folder"), f"{base}/missing", mode="overwrite")
     wanted = taken.where("found").select("folder", "image_id", "label").distinct()
-    files = images.select("path", parent_folder(F.col("path")).alias("folder"), file_key(F.col("path")).alias("image_id"),
-                          "image")
-    copy_images(files.join(wanted, ["folder", "image_id"]).select("path", "label", "image"), f"{base}/images",
-                mode="overwrite")
+    files = images.select("path", parent_folder(F.col("path")).alias("folder"), file_key(F.col("path")).alias("image_id")).distinct()
+    chosen = files.join(wanted, ["folder", "image_id"]).select("path", "label")
+    for i, part in enumerate(fetch_late(images, chosen)):
+        copy_images(part.select("path", "label", "image"), f"{base}/images", mode="append" if i else "overwrite")
 
 
 def extract_class_subset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -418,7 +419,7 @@ def extract_class_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: seq, manifest, image_id, label, found. Missing files still use quota.
     """
     imgs = _images(spark, data_dir)
-    taken = S.class_quota(_manifest(spark, data_dir), read_table(spark, data_dir, "class_quotas")).drop("rank")
+    taken = S.quota_lines(_manifest(spark, data_dir), read_table(spark, data_dir, "class_quotas"))
     out = _with_files(taken, imgs).checkpoint()
     _write_extraction(out, imgs, job_dir(spark, "extract_class_subset", data_dir))
     return out.select("seq", "manifest", "image_id", "label", "found")
