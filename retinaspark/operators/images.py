@@ -10,7 +10,7 @@ from typing import Callable, Optional
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import pixels as P
@@ -28,14 +28,18 @@ def _image_structs(hs, ws, cs, ms, ds, mask) -> pa.Array:
     return pa.StructArray.from_arrays(arrays, fields=list(_IMAGE_ARROW), mask=pa.array(mask, pa.bool_()))
 
 
-def bound_arrow_batches(spark, rows: int) -> None:
-    """Cap rows per Arrow batch (a session setting) so batches of large pixel rows fit in a Python worker.
+def small_batches(spark: SparkSession, rows: int) -> SparkSession:
+    """A session like ``spark`` that hands Python at most ``rows`` rows at a time, so that batches of pixels fit in a worker.
 
-    Only ever lowers the setting, never raises it.
+    What is read with it keeps that limit; the caller's session keeps its own.
     """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if int(spark.conf.get(key, "10000")) > rows:
-        spark.conf.set(key, str(rows))
+    session.conf.set(key, str(min(rows, int(session.conf.get(key)))))
+    return session
 
 
 def _rows(image: pa.Array):

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.paths import base_name, class_folder, file_key, parent_folder
 from ..sources.images import image_keys, is_valid, valid_images
+from ..sources.late import fetch_late
 from ..sources.manifests import first_labels, manifest_lines, named_lines, valid_lines
 from .ranking import rank_rows
 
@@ -49,6 +50,15 @@ def manifest_labelled(images: DataFrame, manifest: DataFrame, keep_pixels: bool
     return imgs.join(labels, ["folder", "image_id"]).drop("folder")
 
 
+def labelled_pixels(images: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The stored table ``images``, only rows that ``manifest_labelled`` keeps, with image_id and label.
+
+    Labels are settled on keys; the pixels of chosen images are then read without a shuffle.
+    """
+    chosen = manifest_labelled(images, manifest).select("path", "image_id", "label").distinct()
+    return union_all(*fetch_late(images, chosen)).where(is_valid())
+
+
 def attach_labels(images: DataFrame, manifest: DataFrame) -> DataFrame:
     """Inner join of decodable images to usable lines on id = key, across all manifests.
 

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.paths import class_folder, file_key, parent_folder
+from ..functions.paths import class_folder, parent_folder
 from ..operators import models as M
 from ..operators.featurizers import NetworkFeatures, deep_features as embed
-from ..operators.images import augment_copies, bound_arrow_batches, pixel_vector, recipe
+from ..operators.images import augment_copies, pixel_vector, recipe, small_batches
+from ..operators.labelling import union_all
 from ..operators.metrics import accuracy_table
 from ..operators.sampling import holdout_split, next_class_batch
 from ..session import job_dir, read_table
+from ..sources.images import valid_images
+from ..sources.late import fetch_late
 from ..sources.writers import write_table
 from .training import fit_mlp_report
 
@@ -25,7 +28,7 @@ def _required(network: str | None) -> str:
 def deep_features(spark: SparkSession, data_dir: str, network: str | None = None) -> DataFrame:
     """Embed every decodable image with the frozen pretrained ``network`` (an ONNX file): path, features."""
     _required(network)
-    bound_arrow_batches(spark, 256)
+    spark = small_batches(spark, 256)
     imgs = read_table(spark, data_dir, "fundus_images").where(F.col("image.height") > 0)
     return imgs.select("path", embed(F.col("image"), network).alias("features"))
 
@@ -37,7 +40,7 @@ def train_on_network_features(spark: SparkSession, data_dir: str, network: str |
     accuracy is written beside it.
     """
     _required(network)
-    bound_arrow_batches(spark, 256)
+    spark = small_batches(spark, 256)
     images = read_table(spark, data_dir, "fundus_images").where(F.col("image.height") > 0).select(
         "path", "image", class_folder(F.col("path")).alias("folder"))
     images = images.withColumn("label", F.col("folder").endswith("positive").cast("int"))
@@ -55,22 +58,20 @@ def train_on_network_features(spark: SparkSession, data_dir: str, network: str |
 def curate_and_train_network(spark: SparkSession, data_dir: str, copies: int = 2, size: int = 16) -> DataFrame:
     """Resume extraction, label and hold out the chosen images, augment training images, train, evaluate.
 
-    Images are reduced to size x size where they are read; only those small
-    images meet the label join, and augmentation warps them per copy with
+    Only chosen images are read and reduced to size x size, and augmentation warps them per copy with
     parameters drawn from seeded hashes. Held-out images are never augmented.
     """
-    bound_arrow_batches(spark, 2048)
+    spark = small_batches(spark, 2048)
     man = read_table(spark, data_dir, "grade_manifest")
     batch = next_class_batch(man, read_table(spark, data_dir, "extract_cursor"),
                              read_table(spark, data_dir, "class_quotas"))
     chosen = (batch.select(parent_folder(F.col("manifest")).alias("folder"), "image_id", "seq", "label")
               .groupBy("folder", "image_id").agg(F.min(F.struct("seq", "label")).alias("f"))
               .select("folder", "image_id", F.col("f.label").alias("label")))
-    imgs = read_table(spark, data_dir, "fundus_images").where(F.col("image.height") > 0)
-    small = imgs.select("path", parent_folder(F.col("path")).alias("folder"),
-                        file_key(F.col("path")).alias("image_id"),
-                        recipe(F.col("image"), size, ()).alias("small"))
-    labelled = small.join(chosen, ["folder", "image_id"]).drop("folder")
+    imgs = read_table(spark, data_dir, "fundus_images")
+    keys = valid_images(imgs).select("path", "folder", "image_id").join(chosen, ["folder", "image_id"])
+    found = union_all(*fetch_late(imgs, keys.select("path", "image_id", "label").distinct())).where("image.height > 0")
+    labelled = found.select("path", "image_id", "label", recipe(F.col("image"), size, ()).alias("small"))
     split = holdout_split(labelled, 0.2, seed=4).checkpoint(eager=True)
     train = split.where(F.col("split") == "train")
     copies_df = augment_copies(train, copies, key="image_id", image="small")

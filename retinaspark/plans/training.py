@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import seeded_hash
 from ..operators import models as M
-from ..operators.images import bound_arrow_batches, pixel_vector
+from ..operators.images import pixel_vector, small_batches
+from ..operators.labelling import labelled_pixels
 from ..operators.metrics import accuracy_table, classification_metrics, row_cross_entropy
 from ..operators.sampling import holdout_split
 from ..session import input_state, job_dir, path_exists, read_table
 from ..sources.features import FEATURE_WIDTH
-from ..sources.images import class_folder_images, valid_images
-from ..sources.manifests import first_labels
+from ..sources.images import class_folder_images
 from .features import FEATURE_INPUT, feature_table, joined_feature_rows
 from .sql_common import IMAGES_CTE, LABELLED_CTE, LINES_CTE, seeded_hash_sql, with_ctes
 
@@ -200,7 +200,7 @@ def folder_classifier_train_test(spark: SparkSession, data_dir: str) -> DataFram
 
     The saved unit holds the pixel stage and the learner together.
     """
-    bound_arrow_batches(spark, 2048)
+    spark = small_batches(spark, 2048)
     imgs = _five_class_folder_images(spark, data_dir)
     nb = M.one_vs_rest(M.NaiveBayes(featuresCol="vec", smoothing=1.0, modelType="multinomial"))
     model = M.fit_pipeline(imgs.where(F.col("split") == "train"), M.GreyPixels(size=16), nb)
@@ -215,7 +215,7 @@ def retrain_folder_model(spark: SparkSession, data_dir: str) -> DataFrame:
     Models are kept as class counts and pixel sums, so retraining reads only
     the new images. Archive images whose id is among the test images stay out.
     """
-    bound_arrow_batches(spark, 2048)
+    spark = small_batches(spark, 2048)
 
     def pixels(images: DataFrame) -> DataFrame:
         return images.select("image_id", "label", pixel_vector(F.col("image"), 16).alias("features"))
@@ -260,7 +260,7 @@ def binary_folder_demo(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Test predictions (path, prediction) are written for inspection.
     """
-    bound_arrow_batches(spark, 2048)
+    spark = small_batches(spark, 2048)
     fl = read_table(spark, data_dir, "folder_labels").where(
         F.col("folder").isin("training/negative", "training/positive", "test/negative", "test/positive"))
     imgs = class_folder_images(read_table(spark, data_dir, "fundus_images"), fl,
@@ -277,15 +277,10 @@ def binary_folder_demo(spark: SparkSession, data_dir: str) -> DataFrame:
 def manifest_pixel_rows(spark: SparkSession, data_dir: str, size: int = 16) -> DataFrame:
     """Manifest-labelled images as grey size x size vectors: path, image_id, label, pixels.
 
-    Pixels are reduced where they are read, and the reduced rows meet the
-    first-line labels in a single join on (folder, id): one scan of the image
-    table, and only small vectors cross the network.
+    Only images with a label are reduced, where they are read.
     """
-    imgs = read_table(spark, data_dir, "fundus_images")
-    labels = first_labels(read_table(spark, data_dir, "grade_manifest")).select("folder", "image_id", "label")
-    px = valid_images(imgs).select(
-        "path", "folder", "image_id", pixel_vector(F.col("image"), size).alias("pixels"))
-    return px.join(labels, ["folder", "image_id"]).select("path", "image_id", "label", "pixels")
+    labelled = labelled_pixels(read_table(spark, data_dir, "fundus_images"), read_table(spark, data_dir, "grade_manifest"))
+    return labelled.select("path", "image_id", "label", pixel_vector(F.col("image"), size).alias("pixels"))
 
 
 def fit_mlp_report(rows: DataFrame, model_name: str = "mlp_pixels") -> DataFrame:
@@ -301,6 +296,6 @@ def fit_mlp_report(rows: DataFrame, model_name: str = "mlp_pixels") -> DataFrame
 
 def fit_neural_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perceptron 256-128-5 on 16x16 grey pixels of manifest-labelled images; 20% held out by seeded hash."""
-    bound_arrow_batches(spark, 2048)
+    spark = small_batches(spark, 2048)
     rows = manifest_pixel_rows(spark, data_dir, 16).checkpoint(eager=True)
     return fit_mlp_report(holdout_split(rows, 0.2, seed=4))
