@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .plans import archive, curation, features, ingest, network, preprocessing, score_reports, training
 from .streaming import jobs as streams
+from .streaming import quotas
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -94,5 +95,6 @@ JOBS: dict[str, Job] = {
     "stream_dedup_scores": streams.stream_dedup_scores,
     "stream_windowed_accuracy": streams.stream_windowed_accuracy,
     "stream_label_upsert": streams.stream_label_upsert,
+    "stream_class_extraction": quotas.stream_class_extraction,
     "stream_score_new_images": streams.stream_score_new_images,
 }

@@ -6,7 +6,9 @@ import shutil
 import pyarrow.parquet as pq
 import pytest
 
+from retinaspark.session import job_dir
 from retinaspark.streaming import jobs as streams
+from retinaspark.streaming import quotas
 
 from helpers import as_rows, data_root, duck
 
@@ -46,6 +48,29 @@ def test_score_streams_over_many_batches(spark, scratch, job, sql):
     assert as_rows(job(spark, d, files_per_batch=1).collect()) == first  # restart from the checkpoint: no repeats
 
 
+@pytest.mark.parametrize("parts,late", [(5, 0), (4, 1)])
+def test_quotas_drawn_from_arriving_lines_equal_one_run(spark, scratch, parts, late):
+    """Lines arrive in several batches; ``late`` files come only after a first run has ended."""
+    src, d = f"{data_root()}/sf0.01", f"{scratch}/data"
+    _arriving(src, d, "grade_manifest", "seq", parts)
+    folder = f"{d}/grade_manifest.parquet"
+    held_back = sorted(os.listdir(folder))[parts - late :]
+    for name in held_back:
+        os.rename(f"{folder}/{name}", f"{scratch}/{name}")
+    if late:
+        assert quotas.stream_class_extraction(spark, d, files_per_batch=1).count() > 0
+    for name in held_back:
+        os.rename(f"{scratch}/{name}", f"{folder}/{name}")
+    want = as_rows(duck(src).execute(quotas.STREAM_CLASS_EXTRACTION_SQL).fetchall())
+    for _ in range(2):  # started again, it neither loses nor repeats a line
+        assert as_rows(quotas.stream_class_extraction(spark, d, files_per_batch=1).collect()) == want
+    cursors = spark.read.parquet(f"{job_dir(spark, 'stream_class_extraction', d)}/cursors").collect()
+    last = {}
+    for seq, manifest, label, *_ in sorted(want, key=lambda r: r[0]):
+        last[manifest, label] = seq
+    assert {(c.manifest, c.label): c.last_seq for c in cursors} == last
+
+
 def test_label_stream_over_many_batches(spark, scratch):
     src = f"{data_root()}/odd"
     d = f"{scratch}/data"
