@@ -68,47 +68,62 @@ def sharpen(grey: np.ndarray) -> np.ndarray:
     return out
 
 
-def _tile_weights(size: int, tile: int, tiles: int):
-    """Per pixel of one axis: its two nearest tiles and the second one's weight in units of 1 / (2 * tile)."""
-    u = 2 * np.arange(size, dtype=np.int64) - tile
+def _tile_weights(first: int, size: int, tile: int, tiles: int):
+    """Per pixel ``first`` to ``first + size - 1`` of one axis: its two nearest tiles and the second one's
+    weight in units of 1 / (2 * tile)."""
+    u = 2 * np.arange(first, first + size, dtype=np.int64) - tile
     before = u // (2 * tile)
     return np.clip(before, 0, tiles - 1), np.clip(before + 1, 0, tiles - 1), u - before * 2 * tile
 
 
-def clahe(grey: np.ndarray, clip_limit: int = 40, grid: tuple[int, int] = (8, 8)) -> np.ndarray:
-    """Contrast-limited adaptive histogram equalisation of a grey plane, in whole numbers throughout.
+def tile_maps(counts: np.ndarray, area: int, clip_limit: int = 40) -> np.ndarray:
+    """What each tile maps the 256 grey values to, from its histogram: (tiles, 256) -> (tiles, 256).
 
-    The plane is mirrored at the right and bottom to a multiple of the grid.
-    Each tile's 256-bin histogram is clipped at max(1, clip_limit * area div 256);
-    the excess is spread evenly (excess div 256 to every bin) and the
-    remainder one each to bins 0, s, 2s, ... with s = max(1, 256 div remainder).
-    Tiles map a value to its cumulative share of 255, and each pixel blends
-    the four nearest tiles' maps bilinearly. Halves round up.
+    Histograms are clipped at max(1, clip_limit * area div 256); the excess is
+    spread evenly (excess div 256 to every bin) and the remainder one each to
+    bins 0, s, 2s, ... with s = max(1, 256 div remainder). A value maps to its
+    cumulative share of 255, halves rounded up.
     """
-    h, w = grey.shape
-    gy, gx = grid
-    th, tw = -(-h // gy), -(-w // gx)
-    area = th * tw
-    padded = np.pad(grey, ((0, th * gy - h), (0, tw * gx - w)), mode="reflect")
-    tiles = padded.reshape(gy, th, gx, tw).transpose(0, 2, 1, 3).reshape(gy * gx, area)
-    idx = (np.arange(gy * gx)[:, None] * 256 + tiles).ravel()
-    hist = np.bincount(idx, minlength=gy * gx * 256).reshape(gy * gx, 256)
     limit = max(1, clip_limit * area // 256)
-    excess = np.maximum(hist - limit, 0).sum(axis=1)
-    hist = np.minimum(hist, limit) + (excess // 256)[:, None]
+    excess = np.maximum(counts - limit, 0).sum(axis=1)
+    counts = np.minimum(counts, limit) + (excess // 256)[:, None]
     for t, left in enumerate(excess % 256):
         if left:
-            hist[t, np.arange(left) * max(1, 256 // left)] += 1
-    maps = ((510 * np.cumsum(hist, axis=1) + area) // (2 * area)).reshape(gy, gx, 256)
-    top, bottom, fy = _tile_weights(h, th, gy)
-    left, right, fx = _tile_weights(w, tw, gx)
+            counts[t, np.arange(left) * max(1, 256 // left)] += 1
+    return (510 * np.cumsum(counts, axis=1) + area) // (2 * area)
+
+
+def blend_maps(grey: np.ndarray, maps: np.ndarray, tile: tuple[int, int], at: tuple[int, int] = (0, 0)) -> np.ndarray:
+    """Map each pixel by the bilinear mean of its four nearest tiles' ``maps`` (rows, columns, 256), halves rounded up.
+
+    ``grey`` may be a piece of the whole plane; ``at`` is the row and column where it begins.
+    """
+    th, tw = tile
+    top, bottom, fy = _tile_weights(at[0], grey.shape[0], th, maps.shape[0])
+    left, right, fx = _tile_weights(at[1], grey.shape[1], tw, maps.shape[1])
     top, bottom, fy = top[:, None], bottom[:, None], fy[:, None]
     upper = (2 * tw - fx) * maps[top, left, grey] + fx * maps[top, right, grey]
     lower = (2 * tw - fx) * maps[bottom, left, grey] + fx * maps[bottom, right, grey]
-    whole = 4 * area
+    whole = 4 * th * tw
     return ((2 * ((2 * th - fy) * upper + fy * lower) + whole) // (2 * whole)).astype(np.uint8)
 
 
+def clahe(grey: np.ndarray, clip_limit: int = 40, grid: tuple[int, int] = (8, 8)) -> np.ndarray:
+    """Contrast-limited adaptive histogram equalisation of a grey plane, in whole numbers throughout.
+
+    The plane is mirrored at the right and bottom to a multiple of the grid;
+    see ``tile_maps`` and ``blend_maps`` for the two steps.
+    """
+    h, w = grey.shape
+    gy, gx = grid
+    th, tw = -(-h // gy), -(-w // gx)
+    padded = np.pad(grey, ((0, th * gy - h), (0, tw * gx - w)), mode="reflect")
+    tiles = padded.reshape(gy, th, gx, tw).transpose(0, 2, 1, 3).reshape(gy * gx, th * tw)
+    idx = (np.arange(gy * gx)[:, None] * 256 + tiles).ravel()
+    counts = np.bincount(idx, minlength=gy * gx * 256).reshape(gy * gx, 256)
+    return blend_maps(grey, tile_maps(counts, th * tw, clip_limit).reshape(gy, gx, 256), (th, tw))
+
+
 def fit_within(img: np.ndarray, longest: int) -> np.ndarray:
     """Scale an image so that its longer side has ``longest`` pixels; its shape stays."""
     h, w = img.shape[:2]

@@ -87,6 +87,7 @@ JOBS: dict[str, Job] = {
     "preprocess_equalized_folder": preprocessing.preprocess_equalized_folder,
     "preprocess_undistorted_folder": preprocessing.preprocess_undistorted_folder,
     "equalize_own_size_folder": preprocessing.equalize_own_size_folder,
+    "equalize_large_sheets": preprocessing.equalize_large_sheets,
     "augment_training_images": preprocessing.augment_training_images,
     "deep_features": network.deep_features,
     "train_on_network_features": network.train_on_network_features,
