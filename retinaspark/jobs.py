@@ -78,6 +78,7 @@ JOBS: dict[str, Job] = {
     "retrain_folder_model": training.retrain_folder_model,
     "screen_patients": training.screen_patients,
     "fit_neural_classifier": training.fit_neural_classifier,
+    "train_in_batches": training.train_in_batches,
     "pixel_features": preprocessing.pixel_features,
     "network_inputs": preprocessing.network_inputs,
     "conv_features": preprocessing.conv_features,

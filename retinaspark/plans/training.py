@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import seeded_hash
 from ..operators import models as M
-from ..operators.images import pixel_vector, small_batches
+from ..operators.batch_training import class_probabilities, fit_in_batches
+from ..operators.images import pixel_vector, recipe, small_batches
 from ..operators.labelling import labelled_pixels
 from ..operators.metrics import accuracy_table, classification_metrics, row_cross_entropy
 from ..operators.sampling import holdout_split
@@ -299,3 +300,31 @@ def fit_neural_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     spark = small_batches(spark, 2048)
     rows = manifest_pixel_rows(spark, data_dir, 16).checkpoint(eager=True)
     return fit_mlp_report(holdout_split(rows, 0.2, seed=4))
+
+
+def train_in_batches(spark: SparkSession, data_dir: str, size: int = 16, epochs: int = 3) -> DataFrame:
+    """Softmax classifier trained in shuffled batches of eight; batches, accuracy and cross-entropy after each epoch.
+
+    A tenth of the manifest-labelled images is held out by seeded hash. A run that was
+    stopped goes on after its last saved epoch; after a finished run the next one begins anew.
+    An image whose bytes do not fit its size counts as black.
+    """
+    spark = small_batches(spark, 2048)
+    labelled = labelled_pixels(read_table(spark, data_dir, "fundus_images"), read_table(spark, data_dir, "grade_manifest"))
+    grey = F.coalesce(recipe(F.col("image"), size, ("grey",)).getField("data"), F.lit(bytes(size * size)))
+    rows = holdout_split(labelled.select("path", "image_id", "label", grey.alias("pixels")), 0.1, seed=4).checkpoint()
+    train, test = rows.where("split = 'train'").drop("split"), rows.where("split = 'test'")
+
+    base = f"{_models_dir(spark, data_dir, 'train_in_batches')}/{input_state(spark, data_dir, 'fundus_images', 'grade_manifest')}"
+    run = 0
+    while path_exists(spark, f"{base}/run-{run}/epoch-{epochs - 1}/_SUCCESS"):
+        run += 1
+    after = fit_in_batches(train, f"{base}/run-{run}", size * size, epochs)
+
+    graded = F.explode(F.array(*[
+        F.struct(F.lit(epoch).alias("epoch"), class_probabilities("pixels", weights).alias("p")) for epoch, weights in enumerate(after)]))
+    graded = test.select("label", graded.alias("g")).select("label", "g.*")
+    hit = F.array_position("p", F.array_max("p")) == F.col("label") + 1
+    return graded.groupBy("epoch").agg(
+        F.lit(train.count() // 8).cast("bigint").alias("batches"), F.count(F.lit(1)).alias("n_test"),
+        F.avg(hit.cast("double")).alias("accuracy"), F.avg(row_cross_entropy("p", "label")).alias("cross_entropy"))
