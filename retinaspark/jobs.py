@@ -6,7 +6,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import archive, curation, features, ingest, network, preprocessing, score_reports, training
+from .plans import archive, curation, features, grading, ingest, network, preprocessing, score_reports, training
 from .streaming import jobs as streams
 from .streaming import quotas
 
@@ -62,6 +62,9 @@ JOBS: dict[str, Job] = {
     "duplicate_image_report": archive.duplicate_image_report,
     "folder_grade_agreement": archive.folder_grade_agreement,
     "delivery_delay_profile": score_reports.delivery_delay_profile,
+    "calibrate_ovr_scores": grading.calibrate_ovr_scores,
+    "suspect_grades": grading.suspect_grades,
+    "nightly_model_releases": grading.nightly_model_releases,
     "materialize_features": features.materialize_features,
     "latest_features": features.latest_features,
     "feature_drift": features.feature_drift,

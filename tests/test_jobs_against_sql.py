@@ -2,7 +2,7 @@
 
 import pytest
 
-from retinaspark.plans import archive, curation, features, score_reports, training
+from retinaspark.plans import archive, curation, features, grading, score_reports, training
 from retinaspark.streaming import jobs as streams
 
 from helpers import as_rows, data_root, duck
@@ -53,6 +53,8 @@ CASES = [
     (curation.extraction_progress, curation.EXTRACTION_PROGRESS_SQL),
     (curation.manifest_conflicts, curation.MANIFEST_CONFLICTS_SQL),
     (score_reports.delivery_delay_profile, score_reports.DELIVERY_DELAY_PROFILE_SQL),
+    (grading.suspect_grades, grading.SUSPECT_GRADES_SQL),
+    (grading.nightly_model_releases, grading.NIGHTLY_MODEL_RELEASES_SQL),
     (features.materialize_features, features.MATERIALIZE_FEATURES_SQL),
     (features.latest_features, features.LATEST_FEATURES_SQL),
     (features.feature_drift, features.FEATURE_DRIFT_SQL),
