@@ -1,15 +1,22 @@
 """Even shards that keep linked documents together.
 
-Best fit: groups of linked documents go from the largest to the smallest, each
-whole into the fullest shard that still has room for it. Groups of one size move
-together, so this runs over counts per size, of which there are few however many
-documents there are. Groups larger than half a shard are divided, and their pieces
-come after all whole groups. Documents without links then fill what is left, so
-that all shards end with the same number of rows.
+Balanced label propagation: every document starts in a shard drawn by hash. In
+each round, linked documents vote for the shard where most of them are, weighted by
+the shard's free space; the group moves there if the shard's quota has room for all of
+it, larger groups first. Refused groups vote again, as long as some shard has room.
+All members of a group have the same neighbours, so votes are counts per group and
+shard. Large groups move before small ones, which would fill the gaps they need.
+What is left after a few rounds goes to the fullest shard that still holds it.
+
+Groups larger than half a shard are divided, and their pieces move after all whole
+groups. Documents without links fill what is left, so that all shards end with
+the same number of rows.
 """
 
 from __future__ import annotations
 
+import functools
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +26,9 @@ from .workspace import Workspace
 #: Tasks that share the numbering of one shard's documents or of groups of one size.
 PARTS = 256
 
+#: Rounds of votes for groups of one range of sizes, each range a quarter of the one before.
+ROUNDS = 4
+
 
 def _numbered(rows: DataFrame, shard: Column, near: Column, order: list[str]) -> DataFrame:
     """Add ``number``: from 0 within ``shard``, with rows of equal ``near`` next to each other."""
@@ -53,6 +63,70 @@ def _best_fit(counts: dict[int, int], free: list[int]) -> list[tuple[int, int, i
     return runs
 
 
+def _most_votes(free: list[int]) -> Column:
+    """The shard that a group's members prefer among those with room for all; null if there is none."""
+    size = F.abs("size")
+
+    def weight(shard: int) -> Column:
+        # a draw below one vote spreads groups whose members are equally many, or none, in several shards
+        draw = F.pmod(F.xxhash64("group", F.lit(shard)), F.lit(1024)) / 1024
+        votes = F.coalesce(F.try_element_at("votes", F.lit(shard)), F.lit(0)) + draw
+        return F.struct((votes * free[shard]).alias("weight"), F.lit(shard).alias("shard"))
+
+    open_shards = [F.when(size <= free[s], weight(s)) for s in range(len(free)) if free[s]]
+    return F.array_max(F.array(*open_shards))["shard"] if open_shards else F.lit(None).cast("int")
+
+
+def _settle(work: Workspace, groups: DataFrame, free: list[int], vote: bool) -> tuple[DataFrame, int]:
+    """One round: add ``shard`` to stored ``groups`` that get a home, null for others; and how many got one.
+
+    Quotas are taken off ``free``. Without ``vote``, groups go where they fit best.
+    """
+    target = _most_votes(free) if vote else F.lit(-1)
+    asked = work.keep(groups.withColumn("target", F.coalesce(target, F.lit(-2))))
+    runs = []
+    counts: dict[int, dict[int, int]] = {}
+    for r in asked.where("target > -2").groupBy("target", "size").count().collect():  # shards times sizes
+        counts.setdefault(r["target"], {})[r["size"]] = r["count"]
+    for at, sizes in counts.items():
+        room = free if at < 0 else [free[at]]
+        runs += [(at, size, first, end, shard if at < 0 else at) for size, first, end, shard in _best_fit(sizes, room)]
+        if at >= 0:
+            free[at] = room[0]
+    names = ["_target", "_size", "first", "end", "shard"]
+    plan = pa.table(dict(zip(names, zip(*runs) if runs else [[]] * 5))).cast(pa.schema([(c, pa.int64()) for c in names]))
+    plan = work.spark.createDataFrame(plan)
+    numbered = _numbered(asked, F.struct("target", "size"), F.col("group"), [])
+    here = ((F.col("target") == F.col("_target")) & (F.col("size") == F.col("_size"))
+            & (F.col("number") >= F.col("first")) & (F.col("number") < F.col("end")))
+    placed = numbered.join(F.broadcast(plan), here, "left").select("group", "size", "votes", "shard")
+    return work.keep(placed), sum(end - first for _, _, first, end, _ in runs)
+
+
+def _homes(work: Workspace, groups: DataFrame, free: list[int]) -> DataFrame:
+    """group and shard of all stored ``groups`` (group, size, votes) that some shard has room for."""
+    counts = {r["size"]: r["count"] for r in groups.groupBy("size").count().collect()}
+    homes = [groups.select("group", F.lit(0).cast("long").alias("shard")).limit(0)]
+
+    def move(waiting: DataFrame, left: int) -> None:
+        for n in range(ROUNDS + 1):
+            if not left:
+                return
+            decided, moved = _settle(work, waiting, free, vote=n < ROUNDS)
+            if not moved:
+                return
+            homes.append(decided.where("shard is not null").select("group", "shard"))
+            waiting, left = decided.where("shard is null").drop("shard"), left - moved
+
+    most = max(counts, default=0)
+    while most > 0:
+        least = most // 4
+        move(groups.where(F.col("size").between(least + 1, most)), sum(n for size, n in counts.items() if least < size <= most))
+        most = max((size for size in counts if 0 < size <= least), default=0)
+    move(groups.where("size < 0"), sum(n for size, n in counts.items() if size < 0))
+    return functools.reduce(DataFrame.unionByName, homes)
+
+
 def shard_rows(rows: DataFrame, shards: int) -> DataFrame:
     """Add shard (from 0) and slot (gapless from 0 within the shard) to stored ``rows``.
 
@@ -61,8 +135,7 @@ def shard_rows(rows: DataFrame, shards: int) -> DataFrame:
     up to half a shard is only parted when no shard has room for it beside other
     such groups. Repeated rows are placed one by one; no rows give no rows.
     """
-    spark = rows.sparkSession
-    work = Workspace(spark, "sharding")
+    work = Workspace(rows.sparkSession, "sharding")
     columns = rows.columns
     total = rows.count()
     room = [total // shards + (s < total % shards) for s in range(shards)]
@@ -72,14 +145,12 @@ def shard_rows(rows: DataFrame, shards: int) -> DataFrame:
     group = F.when(F.col("members").isNotNull(), F.xxhash64("link", F.pmod(F.xxhash64("doc_id"), parts)))
     rows = work.keep(rows.select(*columns, group.alias("group"), F.when(parts > 1, -1).otherwise(1).alias("sign")))
 
-    groups = work.keep(rows.where("group is not null").groupBy("group").agg(F.sum("sign").alias("size")))
+    start = F.pmod(F.hash("doc_id"), F.lit(shards)).alias("start")
+    votes = rows.where("group is not null").groupBy("group", "sign", start).agg(F.count("*").alias("n"))
+    groups = votes.groupBy("group").agg(  # at most one entry a shard
+        F.sum(F.col("sign") * F.col("n")).alias("size"), F.map_from_entries(F.collect_list(F.struct("start", "n"))).alias("votes"))
     free = list(room)
-    runs = _best_fit({r["size"]: r["count"] for r in groups.groupBy("size").count().collect()}, free)
-    plan = pa.table(dict(zip(("_size", "first", "end", "shard"), zip(*runs) if runs else [[]] * 4)))
-    plan = spark.createDataFrame(plan.cast(pa.schema([(c, pa.int64()) for c in plan.column_names])))
-    groups = _numbered(groups, F.col("size"), F.col("group"), [])
-    here = (F.col("size") == F.col("_size")) & (F.col("number") >= F.col("first")) & (F.col("number") < F.col("end"))
-    homes = work.keep(groups.join(F.broadcast(plan), here).select("group", "shard"))
+    homes = _homes(work, work.keep(groups), free)
 
     linked = work.keep(rows.where("group is not null").join(homes, "group", "left").select(*columns, "group", "shard"))
     placed = _numbered(linked.where("shard is not null"), F.col("shard"), F.col("group"), columns).withColumnRenamed("number", "slot")

@@ -1,4 +1,6 @@
 """Near-copies, repeats, sharding, mixing and toxicity on small made-up documents."""
+import functools
+import itertools
 import random
 
 import numpy as np
@@ -96,6 +98,25 @@ def test_groups_stay_whole_beside_a_hot_text(docs):
     assert placed.groupby(placed.doc_id.map(dict(rows))).shard.nunique().drop("hot").max() == 1
 
 
+@pytest.mark.parametrize("sizes", [[3, 3, 3, 3, 2, 2, 1, 1], [2] * 7 + [1], [3, 3, 2, 2, 2, 2, 1, 1, 1, 1]])
+def test_no_split_cuts_fewer_links(docs, sizes):
+    """Groups of up to half a shard in three shards, against the best of all possible splits."""
+    texts = [t for t, n in enumerate(sizes) for _ in range(n)]
+
+    @functools.cache
+    def best(t, free):
+        """Fewest cut links when texts from ``t`` on share the ``free`` places."""
+        if t == len(sizes):
+            return 0
+        ways = [w for w in itertools.product(*(range(f + 1) for f in free)) if sum(w) == sizes[t]]
+        return min((sizes[t] ** 2 - sum(n * n for n in w)) // 2 + best(t + 1, tuple(f - n for f, n in zip(free, w))) for w in ways)
+
+    placed = sharding.shard_documents(docs(*((i, f"text {t}") for i, t in enumerate(texts))), shards=3).collect()
+    shard = {r.doc_id: r.shard for r in placed}
+    cut = sum(texts[i] == texts[j] and shard[i] != shard[j] for i, j in itertools.combinations(shard, 2))
+    assert cut == best(0, (len(texts) // 3,) * 3)
+
+
 def test_shards_of_odd_and_no_rows(docs):
     assert sorted(r.slot for r in sharding.shard_documents(docs(*ODD), shards=2).collect()) == [0, 0, 1, 1, 2, 2]
     assert sharding.shard_documents(docs(), shards=3).count() == 0
