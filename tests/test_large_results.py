@@ -1,8 +1,12 @@
 """Jobs whose results hold far more bytes than their images. All pixels are made up for the tests."""
 
+import numpy as np
 import pytest
 
+from retinaspark.functions import pixels as P
+from retinaspark.operators import images as I
 from retinaspark.plans import preprocessing
+from retinaspark.sources.writers import encode_png
 
 from helpers import image_row, images
 
@@ -19,3 +23,20 @@ def test_stored_results_are_read_back_in_small_batches(spark, scratch, job):
     row = out.first()
     assert most_rows_at_once(out) * len(row.data) < 32 << 20
     assert most_rows_at_once(spark.range(1)) == 4096
+
+
+def test_images_travel_with_no_more_bytes_than_they_have(spark):
+    rng = np.random.default_rng(1)
+    for h, w in [(3, 5), (30, 5), (30, 41), (9, 64)]:
+        data = rng.integers(0, 256, h * w * 3, np.uint8).tobytes()
+        df = images(spark, [("p", ("p", h, w, 3, 16, data))])
+        small = df.select(I.shrink(df.image, 10).alias("image"))
+        sent = small.first().image
+        assert (sent.height, sent.width) == (min(h, 10), min(w, 10))
+        expected = P.resize_nearest(P.as_array(data, h, w, 3), 10, 10).tobytes()
+        assert bytes(small.select(I.recipe(small.image, 10, ()).alias("o")).first().o.data) == expected
+
+
+def test_files_of_enlarged_images_are_small():
+    rows = np.repeat(np.random.default_rng(2).integers(0, 256, (20, 600), np.uint8), 10, axis=0)
+    assert len(encode_png(rows.tobytes(), 200, 200, 3)) < 14_000  # 12,000 different bytes
