@@ -1,6 +1,10 @@
 """Jobs whose results hold far more bytes than their images. All pixels are made up for the tests."""
 
+import glob
+import os
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from retinaspark.functions import pixels as P
@@ -40,3 +44,11 @@ def test_images_travel_with_no_more_bytes_than_they_have(spark):
 def test_files_of_enlarged_images_are_small():
     rows = np.repeat(np.random.default_rng(2).integers(0, 256, (20, 600), np.uint8), 10, axis=0)
     assert len(encode_png(rows.tobytes(), 200, 200, 3)) < 14_000  # 12,000 different bytes
+
+
+def test_written_results_are_packed_tightly(spark, scratch):
+    images(spark, [image_row("file:/x/a.png", 4, 6)]).write.parquet(f"{scratch}/fundus_images.parquet")
+    preprocessing.conv_features(spark, scratch, size=20).write.parquet(f"{scratch}/features")
+    for folder in (f"{scratch}/features",):
+        found = [pq.ParquetFile(f).metadata for f in glob.glob(os.path.join(folder, "*.parquet"))]
+        assert {m.row_group(0).column(0).compression for m in found if m.num_rows} == {"ZSTD"}
