@@ -10,6 +10,7 @@ import pytest
 from retinaspark.functions import pixels as P
 from retinaspark.operators import images as I
 from retinaspark.plans import preprocessing
+from retinaspark.session import job_dir
 from retinaspark.sources.writers import encode_png
 
 from helpers import image_row, images
@@ -48,7 +49,8 @@ def test_files_of_enlarged_images_are_small():
 
 def test_written_results_are_packed_tightly(spark, scratch):
     images(spark, [image_row("file:/x/a.png", 4, 6)]).write.parquet(f"{scratch}/fundus_images.parquet")
+    preprocessing.preprocess_equalized_folder(spark, scratch)
     preprocessing.conv_features(spark, scratch, size=20).write.parquet(f"{scratch}/features")
-    for folder in (f"{scratch}/features",):
+    for folder in (f"{job_dir(spark, 'preprocess_equalized', scratch)}/table".removeprefix("file:"), f"{scratch}/features"):
         found = [pq.ParquetFile(f).metadata for f in glob.glob(os.path.join(folder, "*.parquet"))]
         assert {m.row_group(0).column(0).compression for m in found if m.num_rows} == {"ZSTD"}
