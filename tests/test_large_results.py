@@ -21,7 +21,8 @@ def most_rows_at_once(df):
     return int(df.sparkSession.conf.get("spark.sql.parquet.columnarReaderBatchSize"))
 
 
-@pytest.mark.parametrize("job", [preprocessing.preprocess_gray_folder, preprocessing.preprocess_sharp_folder])
+@pytest.mark.parametrize("job", [preprocessing.preprocess_gray_folder, preprocessing.preprocess_sharp_folder,
+                                 preprocessing.preprocess_undistorted_folder])
 def test_stored_results_are_read_back_in_small_batches(spark, scratch, job):
     images(spark, [image_row("file:/x/a.png", 4, 6)]).write.parquet(f"{scratch}/fundus_images.parquet")
     out = job(spark, scratch)
