@@ -4,8 +4,10 @@ import glob
 import os
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from retinaspark.functions import pixels as P
 from retinaspark.operators import images as I
@@ -31,6 +33,15 @@ def test_stored_results_are_read_back_in_small_batches(spark, scratch, job):
     assert most_rows_at_once(spark.range(1)) == 4096
 
 
+def test_large_images_reach_python_few_at_a_time(spark, scratch):
+    photo = F.expr("cast(repeat('x', 6000000) as binary)").alias("data")
+    spark.range(0, 24, 1, 1).select("id", photo).write.parquet(f"{scratch}/photos")
+    rows_in_batch = F.arrow_udf(lambda data: pa.array([len(data)] * len(data), pa.int32()), "int")
+    for session, most in [(I.small_batches(spark, 64), 6), (I.small_batches(spark, 2), 2)]:
+        seen = session.read.parquet(f"{scratch}/photos").select(rows_in_batch("data").alias("n"))
+        assert 1 < seen.agg(F.max("n")).first()[0] <= most
+
+
 def test_images_travel_with_no_more_bytes_than_they_have(spark):
     rng = np.random.default_rng(1)
     for h, w in [(3, 5), (30, 5), (30, 41), (9, 64)]:
