@@ -42,6 +42,14 @@ def test_large_images_reach_python_few_at_a_time(spark, scratch):
         assert 1 < seen.agg(F.max("n")).first()[0] <= most
 
 
+def test_results_are_read_one_by_one_whatever_their_size(spark, scratch):
+    images(spark, [image_row("file:/x/a.png", 4, 6)]).write.parquet(f"{scratch}/fundus_images.parquet")
+    out = preprocessing.preprocess_undistorted_folder(spark, scratch)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan parquet" in plan and "Batched: false" in plan
+    assert "Batched: true" in spark.read.parquet(f"{scratch}/fundus_images.parquet")._jdf.queryExecution().executedPlan().toString()
+
+
 def test_images_travel_with_no_more_bytes_than_they_have(spark):
     rng = np.random.default_rng(1)
     for h, w in [(3, 5), (30, 5), (30, 41), (9, 64)]:
