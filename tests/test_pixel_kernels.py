@@ -1,5 +1,7 @@
 """Worked cases for the per-image kernels (no Spark needed)."""
 
+import tracemalloc
+
 import numpy as np
 
 from retinaspark.functions import pixels as P
@@ -36,6 +38,25 @@ def test_sharpen_centre_and_border():
         assert (out[border] == 100).all()
 
 
+def test_sharpen_follows_its_definition_in_every_row():
+    img = np.random.default_rng(3).integers(0, 256, (150, 6, 3), np.uint8)
+    out = P.sharpen(img)
+    for y, x, c in np.ndindex(148, 4, 3):
+        around = img[y:y + 3, x:x + 3, c].astype(int)
+        centre = around[1, 1]
+        value = (32 * centre - 2 * (around.sum() - centre) + 8) // 16
+        assert out[y + 1, x + 1, c] == min(max(value, 0), 255)
+
+
+def test_sharpening_a_photograph_takes_little_more_memory_than_its_result():
+    photo = np.full((2000, 1500, 3), 90, np.uint8)
+    tracemalloc.start()
+    P.sharpen(photo)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 2 * photo.nbytes
+
+
 def test_clahe_flat_plane():
     g = np.full((200, 200), 100, np.uint8)
     assert (P.clahe(g) == 125).all()
